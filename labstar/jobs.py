@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labstar.operators import rules as rule_ops
+from labstar.plans import ingest as ingest_plan
 from labstar.plans import patients as patient_plans
 from labstar.plans import reporting
 from labstar.plans import warehouse as wh
 from labstar.session import apply_defaults, fresh_dir
+from labstar.sources import store
 from labstar.sources.tables import Tables
 
 
@@ -137,3 +140,60 @@ def patient_biomarker_history(spark: SparkSession, base: str) -> DataFrame:
 def top_red_flag_patients(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return patient_plans.top_red_flag_patients(t.biomarker_results, t.analysis_reports, t.patients)
+
+
+# --- ingest ----------------------------------------------------------------
+
+
+
+def _plan_ingest(t: Tables) -> ingest_plan.IngestPlan:
+    return ingest_plan.plan_ingest(
+        t.submissions, t.biomarker_thresholds, t.red_flag_thresholds, t.patients, t.analysis_reports
+    )
+
+
+def ingest_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest all submissions into a fresh published run; returns the receipts."""
+    t = _tables(spark, base)
+    run = store.new_run(fresh_dir(spark, "ingest"))
+    written = ingest_plan.ingest_to_run(spark, _plan_ingest(t), run)
+    return written["receipts"]
+
+
+def submission_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Every rejected submission and measurement with its reason, written as its own table."""
+    t = _tables(spark, base)
+    plan = _plan_ingest(t)
+    out = f"{fresh_dir(spark, 'quarantine')}/quarantine"
+    plan.quarantine.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def register_new_patients(spark: SparkSession, base: str) -> DataFrame:
+    """Subjects first seen in submissions, appended to a copy of patients in a fresh run."""
+    t = _tables(spark, base)
+    rows = ingest_plan.new_patient_rows(t.submissions, t.patients)
+    run = store.new_run(fresh_dir(spark, "patients"))
+    rows.write.parquet(f"{run}/patients_added")
+    store.publish(spark, run)
+    added = spark.read.parquet(f"{run}/patients_added")
+    return added.select("id", "pseudonym", "age", "sex", "segment")
+
+
+def attach_rules(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return rule_ops.attach_rules(t.submissions, t.biomarker_thresholds, t.red_flag_thresholds)
+
+
+def rule_lookup(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return rule_ops.rule_lookup(t.biomarker_thresholds, t.red_flag_thresholds)
+
+
+def duplicate_submissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ingest_plan.duplicate_submissions(t.submissions, t.analysis_reports)
+
+
+def submission_lateness(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_plan.submission_lateness(_tables(spark, base).submissions)
