@@ -15,6 +15,7 @@ from labstar.operators import rules as rule_ops
 from labstar.plans import ingest as ingest_plan
 from labstar.plans import patients as patient_plans
 from labstar.plans import reporting
+from labstar.plans import results as result_plans
 from labstar.plans import warehouse as wh
 from labstar.session import apply_defaults, fresh_dir
 from labstar.sources import store
@@ -197,3 +198,58 @@ def duplicate_submissions(spark: SparkSession, base: str) -> DataFrame:
 
 def submission_lateness(spark: SparkSession, base: str) -> DataFrame:
     return ingest_plan.submission_lateness(_tables(spark, base).submissions)
+
+
+# --- stored results ----------------------------------------------------------
+
+
+def report_scores(spark: SparkSession, base: str) -> DataFrame:
+    return result_plans.report_scores(_tables(spark, base).biomarker_results)
+
+
+def reclassify_results(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return result_plans.reclassify_results(t.biomarker_results, t.biomarker_thresholds, t.red_flag_thresholds)
+
+
+def classify_lab_status(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return result_plans.classify_lab_status(t.biomarker_results, t.biomarker_thresholds, t.red_flag_thresholds)
+
+
+def stored_status_drift(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return result_plans.stored_status_drift(t.biomarker_results, t.biomarker_thresholds, t.red_flag_thresholds)
+
+
+def unit_mismatch_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return result_plans.unit_mismatch_report(t.biomarker_results, t.biomarker_thresholds)
+
+
+def rule_coverage(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return result_plans.rule_coverage(t.biomarker_results, t.biomarker_thresholds, t.red_flag_thresholds)
+
+
+def header_result_consistency(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return result_plans.header_result_consistency(t.analysis_reports, t.biomarker_results)
+
+
+def match_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return result_plans.match_recommendations(t.biomarker_results, t.biomarker_thresholds, t.recommendations)
+
+
+def referral_list(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return result_plans.referral_list(t.biomarker_results, t.analysis_reports, t.patients, t.red_flag_thresholds)
+
+
+def biomarker_cooccurrence_deficiency(spark: SparkSession, base: str) -> DataFrame:
+    return result_plans.biomarker_cooccurrence_deficiency(_tables(spark, base).biomarker_results)
+
+
+def biomarker_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return result_plans.biomarker_value_quantiles(_tables(spark, base).biomarker_results)
