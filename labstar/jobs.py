@@ -9,6 +9,8 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labstar.operators import rules as rule_ops
@@ -16,6 +18,7 @@ from labstar.plans import ingest as ingest_plan
 from labstar.plans import patients as patient_plans
 from labstar.plans import reporting
 from labstar.plans import results as result_plans
+from labstar.plans import telemetry
 from labstar.plans import warehouse as wh
 from labstar.session import apply_defaults, fresh_dir
 from labstar.sources import store
@@ -253,3 +256,68 @@ def biomarker_cooccurrence_deficiency(spark: SparkSession, base: str) -> DataFra
 
 def biomarker_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return result_plans.biomarker_value_quantiles(_tables(spark, base).biomarker_results)
+
+
+# --- telemetry -----------------------------------------------------------------
+
+# Range of the dashboard's stat panels over the sample tables.
+GAUGE_START = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+GAUGE_END = dt.datetime(2026, 6, 8, tzinfo=dt.timezone.utc)
+
+
+def request_counts(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.request_counts(_tables(spark, base).request_log)
+
+
+def latency_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.latency_histogram(_tables(spark, base).request_log)
+
+
+def request_rate(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.request_rate(_tables(spark, base).request_log)
+
+
+def latency_quantile(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.latency_quantile(_tables(spark, base).request_log)
+
+
+def error_rate_by_path(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.error_rate_by_path(_tables(spark, base).request_log)
+
+
+def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.approx_latency_quantiles(_tables(spark, base).request_log)
+
+
+def late_log_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.late_log_arrivals(_tables(spark, base).request_log)
+
+
+def counter_rate(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.counter_rate(_tables(spark, base).metric_samples)
+
+
+def scraped_latency_quantile(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.scraped_latency_quantile(_tables(spark, base).metric_samples)
+
+
+def latest_gauge(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.latest_gauge(_tables(spark, base).metric_samples, GAUGE_START, GAUGE_END)
+
+
+def threshold_status(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.threshold_status(_tables(spark, base).metric_samples)
+
+
+def instance_restarts(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.instance_restarts(_tables(spark, base).metric_samples)
+
+
+def ingestion_counters(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return telemetry.ingestion_counters(t.analysis_reports, t.biomarker_results)
+
+
+def volume_over_time(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return telemetry.volume_over_time(t.analysis_reports, t.biomarker_results)
