@@ -12,10 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labstar.operators import rules as rule_ops
+from labstar.plans import catalog
 from labstar.plans import ingest as ingest_plan
+from labstar.plans import lifecycle
 from labstar.plans import patients as patient_plans
+from labstar.plans import quality
 from labstar.plans import reporting
 from labstar.plans import results as result_plans
 from labstar.plans import telemetry
@@ -321,3 +325,143 @@ def ingestion_counters(spark: SparkSession, base: str) -> DataFrame:
 def volume_over_time(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return telemetry.volume_over_time(t.analysis_reports, t.biomarker_results)
+
+
+# --- data quality ----------------------------------------------------------------
+
+OPERATIONAL = ["patients", "analysis_reports", "biomarker_results", "biomarker_thresholds", "red_flag_thresholds", "recommendations"]
+
+
+def _operational(t: Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in OPERATIONAL}
+
+
+def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_constraints(_operational(_tables(spark, base)))
+
+
+def check_unique_keys(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_unique_keys(_operational(_tables(spark, base)))
+
+
+def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_foreign_keys(_operational(_tables(spark, base)))
+
+
+# --- lifecycle -------------------------------------------------------------------
+
+# Fixed evaluation time of the update and retention jobs over the sample tables.
+AS_OF = dt.datetime(2026, 6, 8, tzinfo=dt.timezone.utc)
+PSEUDONYM_SALT = "lab-salt-01"
+
+
+def cascade_delete_patients(spark: SparkSession, base: str) -> DataFrame:
+    """Erase requested patients with their reports and results into a fresh run; returns per-table counts."""
+    t = _tables(spark, base)
+    kept, summary = lifecycle.cascade_delete(t.patient_updates, t.patients, t.analysis_reports, t.biomarker_results)
+    run = store.new_run(fresh_dir(spark, "erasure"))
+    store.write_tables(run, kept)
+    summary.write.parquet(f"{run}/_summary")
+    store.publish(spark, run)
+    return spark.read.parquet(f"{run}/_summary")
+
+
+def update_patients_with_touch(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    out = f"{fresh_dir(spark, 'patients')}/patients"
+    lifecycle.update_patients(t.patient_updates, t.patients, AS_OF).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def update_thresholds_with_touch(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    out = f"{fresh_dir(spark, 'thresholds')}/biomarker_thresholds"
+    lifecycle.update_thresholds(t.rule_sheet, t.biomarker_thresholds, AS_OF).write.parquet(out)
+    return spark.read.parquet(out).select(
+        "id", "name", "unit", "category", "optimal_min", "optimal_max", "lab_ref_min", "lab_ref_max", "priority", "is_active", "updated_at"
+    )
+
+
+def retention_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Objects split into kept and expired, written as two outputs."""
+    t = _tables(spark, base)
+    swept = lifecycle.retention_sweep(t.object_manifest, AS_OF, days=1)
+    run = fresh_dir(spark, "retention")
+    swept.write.partitionBy("expired").parquet(run)
+    kept = spark.read.parquet(f"{run}/expired=false").withColumn("expired", F.lit(False))
+    gone = spark.read.parquet(f"{run}/expired=true").withColumn("expired", F.lit(True))
+    return kept.unionByName(gone)
+
+
+def pseudonymise_patients(spark: SparkSession, base: str) -> DataFrame:
+    return lifecycle.pseudonymise_patients(_tables(spark, base).patients, PSEUDONYM_SALT)
+
+
+# --- rule catalogue ----------------------------------------------------------------
+
+
+def merge_rule_sheet_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return catalog.merge_rule_sheet_thresholds(t.rule_sheet, t.biomarker_thresholds, AS_OF)
+
+
+def merge_rule_sheet_red_flags(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return catalog.merge_rule_sheet_red_flags(t.rule_sheet, t.red_flag_thresholds, AS_OF)
+
+
+def default_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return catalog.default_recommendations(t.biomarker_thresholds, t.recommendations, AS_OF).select(
+        "biomarker_id", "type", "condition", "is_active", "description", "product_name"
+    )
+
+
+def refresh_rule_catalog(
+    spark: SparkSession,
+    sheet: DataFrame,
+    thresholds: DataFrame,
+    red_flags: DataFrame,
+    recommendations: DataFrame,
+    out_base: str,
+    now: dt.datetime = AS_OF,
+) -> tuple[str, DataFrame]:
+    """Merge the sheet into all three rule tables and publish them together.
+
+    Returns the run folder and rows inserted per table. Running it again on
+    the published tables inserts nothing.
+    """
+    new_rules = catalog.new_threshold_rows(sheet, thresholds, now)
+    merged_rules = thresholds.unionByName(new_rules)
+    new_flags = catalog.new_red_flag_rows(sheet, red_flags, now)
+    new_recs = catalog.default_recommendations(merged_rules, recommendations, now)
+    run = store.new_run(out_base)
+    store.write_tables(
+        run,
+        {
+            "biomarker_thresholds": merged_rules,
+            "red_flag_thresholds": red_flags.unionByName(new_flags),
+            "recommendations": recommendations.unionByName(new_recs),
+        },
+    )
+    written = {n: spark.read.parquet(f"{run}/{n}") for n in ("biomarker_thresholds", "red_flag_thresholds", "recommendations")}
+    inserted = spark.range(1).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("biomarker_thresholds").alias("table_name"), (written["biomarker_thresholds"].select(F.count(F.lit(1))).scalar() - thresholds.select(F.count(F.lit(1))).scalar()).alias("rows_inserted")),
+                F.struct(F.lit("red_flag_thresholds").alias("table_name"), (written["red_flag_thresholds"].select(F.count(F.lit(1))).scalar() - red_flags.select(F.count(F.lit(1))).scalar()).alias("rows_inserted")),
+                F.struct(F.lit("recommendations").alias("table_name"), (written["recommendations"].select(F.count(F.lit(1))).scalar() - recommendations.select(F.count(F.lit(1))).scalar()).alias("rows_inserted")),
+            )
+        )
+    )
+    inserted.write.parquet(f"{run}/_inserted")
+    store.publish(spark, run)
+    return run, spark.read.parquet(f"{run}/_inserted")
+
+
+def rule_catalog_refresh(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    _, inserted = refresh_rule_catalog(
+        spark, t.rule_sheet, t.biomarker_thresholds, t.red_flag_thresholds, t.recommendations, fresh_dir(spark, "rules")
+    )
+    return inserted
