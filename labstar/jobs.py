@@ -26,7 +26,11 @@ from labstar.plans import telemetry
 from labstar.plans import warehouse as wh
 from labstar.session import apply_defaults, fresh_dir
 from labstar.sources import store
-from labstar.sources.tables import Tables
+from labstar.sources.tables import Tables, read_stream
+from labstar.streaming import counters as stream_counters
+from labstar.streaming import ingest as stream_ingest
+from labstar.streaming import requests as stream_requests
+from labstar.streaming import sink
 
 
 def _tables(spark: SparkSession, base: str) -> Tables:
@@ -465,3 +469,62 @@ def rule_catalog_refresh(spark: SparkSession, base: str) -> DataFrame:
         spark, t.rule_sheet, t.biomarker_thresholds, t.red_flag_thresholds, t.recommendations, fresh_dir(spark, "rules")
     )
     return inserted
+
+
+# --- streams ---------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = fresh_dir(spark, label)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def ingest_submissions_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the submissions read as a file stream; returns the receipts committed by all micro-batches."""
+    apply_defaults(spark)
+    out, checkpoint = _stream_dirs(spark, "ingest-stream")
+    stream_ingest.run_ingest_stream(spark, read_stream(spark, base, "submissions"), base, base, out, checkpoint)
+    return stream_ingest.stream_receipts(spark, out)
+
+
+def _complete(spark: SparkSession, query: DataFrame, label: str, transform=None) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, label)
+    sink.run_to_completion(query, checkpoint, sink.batch_writer(out, transform), "complete")
+    return sink.read_last_batch(spark, out)
+
+
+def _updates(spark: SparkSession, query: DataFrame, label: str, keys: list[str]) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, label)
+    sink.run_to_completion(query, checkpoint, sink.batch_writer(out), "update")
+    return sink.read_latest_per_key(spark, out, keys)
+
+
+def request_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    apply_defaults(spark)
+    return _complete(spark, stream_requests.request_counts_stream(read_stream(spark, base, "request_log")), "request-counts")
+
+
+def latency_histogram_stream(spark: SparkSession, base: str) -> DataFrame:
+    apply_defaults(spark)
+    query = stream_requests.latency_histogram_stream(read_stream(spark, base, "request_log"))
+    return _complete(spark, query, "latency-histogram", stream_requests.explode_histogram)
+
+
+def request_rate_stream(spark: SparkSession, base: str) -> DataFrame:
+    apply_defaults(spark)
+    query = stream_requests.request_rate_stream(read_stream(spark, base, "request_log"))
+    return _updates(spark, query, "request-rate", ["window_start", "path"])
+
+
+def latency_quantile_stream(spark: SparkSession, base: str) -> DataFrame:
+    apply_defaults(spark)
+    query = stream_requests.latency_quantile_stream(read_stream(spark, base, "request_log"))
+    return _updates(spark, query, "latency-quantile", ["window_start", "path"])
+
+
+def ingestion_counters_stream(spark: SparkSession, base: str) -> DataFrame:
+    apply_defaults(spark)
+    query = stream_counters.ingestion_counters_stream(
+        read_stream(spark, base, "analysis_reports"), read_stream(spark, base, "biomarker_results")
+    )
+    return _complete(spark, query, "ingestion-counters")

@@ -21,6 +21,7 @@ a replayed submission produces identical rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -268,24 +269,30 @@ def plan_ingest(
     )
 
 
-def write_ingest(spark: SparkSession, plan: IngestPlan, run: str, mode: str = "errorifexists") -> dict[str, DataFrame]:
+INGEST_TABLES = ("biomarker_results", "analysis_reports", "receipts", "patients", "quarantine")
+
+
+def write_ingest(
+    spark: SparkSession, plan: IngestPlan, path_for: Callable[[str], str], mode: str = "errorifexists"
+) -> dict[str, DataFrame]:
     """Writes results first, then headers and receipts derived from the *written*
     results (no recomputation of the explode and rule join), then new patients
-    and the quarantine. Returns the written tables read back."""
-    plan.results.write.mode(mode).parquet(f"{run}/biomarker_results")
-    results = spark.read.parquet(f"{run}/biomarker_results")
+    whose report was accepted, and the quarantine. ``path_for(table)`` names
+    each output folder. Returns the written tables read back."""
+    plan.results.write.mode(mode).parquet(path_for("biomarker_results"))
+    results = spark.read.parquet(path_for("biomarker_results"))
     reports = report_rows(plan.accepted, report_totals(results))
-    reports.write.mode(mode).parquet(f"{run}/analysis_reports")
-    stored = spark.read.parquet(f"{run}/analysis_reports")
-    receipts(stored).write.mode(mode).parquet(f"{run}/receipts")
+    reports.write.mode(mode).parquet(path_for("analysis_reports"))
+    stored = spark.read.parquet(path_for("analysis_reports"))
+    receipts(stored).write.mode(mode).parquet(path_for("receipts"))
     newcomers = plan.new_patients.join(stored.select(F.col("patient_id").alias("id")).distinct(), "id", "left_semi")
-    newcomers.write.mode(mode).parquet(f"{run}/patients")
-    plan.quarantine.write.mode(mode).parquet(f"{run}/quarantine")
-    return {name: spark.read.parquet(f"{run}/{name}") for name in ("biomarker_results", "analysis_reports", "receipts", "patients", "quarantine")}
+    newcomers.write.mode(mode).parquet(path_for("patients"))
+    plan.quarantine.write.mode(mode).parquet(path_for("quarantine"))
+    return {name: spark.read.parquet(path_for(name)) for name in INGEST_TABLES}
 
 
 def ingest_to_run(spark: SparkSession, plan: IngestPlan, run: str) -> dict[str, DataFrame]:
-    written = write_ingest(spark, plan, run)
+    written = write_ingest(spark, plan, lambda name: f"{run}/{name}")
     store.publish(spark, run)
     return written
 
