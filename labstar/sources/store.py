@@ -60,12 +60,13 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
         return None
     fs, hpath = _fs(spark, base)
     names = sorted(
-        (status.getPath().toString() for status in fs.listStatus(hpath) if status.isDirectory()),
+        (status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()),
         reverse=True,
     )
     for name in names:
-        if name.rsplit("/", 1)[-1].startswith("run-") and is_published(spark, name):
-            return name
+        run = f"{base.rstrip('/')}/{name}"
+        if name.startswith("run-") and is_published(spark, run):
+            return run
     return None
 
 

@@ -11,9 +11,11 @@ from tests.oracle import assert_same_rows, run_sql
 ORDERED = {"deficiency_frequency", "top_red_flag_patients"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    cols, want = run_sql(sf001, reference_sql(name))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    base = f"{data_root}/{folder}"
+    df = getattr(jobs, name)(spark, base)
+    cols, want = run_sql(base, reference_sql(name))
     assert df.columns == cols
     assert_same_rows(df.collect(), want, ordered=name in ORDERED)
