@@ -46,10 +46,19 @@ def _warehouse(t: Tables) -> wh.Warehouse:
 
 
 def deficiency_frequency(spark: SparkSession, base: str) -> DataFrame:
-    """Which biomarkers are most often below optimal, from the star schema built over the tables."""
+    """Which biomarkers are most often below optimal, from the measurement facts built over the tables."""
     t = _tables(spark, base)
-    w = _warehouse(t)
-    return reporting.deficiency_frequency(w.measurement_rows, w.dim_biomarker)
+    facts = wh.measurement_fact_counts(t.biomarker_results, t.analysis_reports, t.patients)
+    return reporting.deficiency_frequency(facts, t.biomarker_thresholds)
+
+
+def deficiency_frequency_published(spark: SparkSession, warehouse_base: str) -> DataFrame:
+    """The same report read from the newest published warehouse run under ``warehouse_base``."""
+    apply_defaults(spark)
+    tables = wh.read_published(spark, warehouse_base)
+    if tables is None:
+        raise FileNotFoundError(f"no published warehouse run under {warehouse_base}")
+    return reporting.deficiency_frequency_from_star(tables["fact_biomarker_measurement"], tables["dim_biomarker"], tables["dim_biomarker"])
 
 
 def dim_date_build(spark: SparkSession, base: str) -> DataFrame:

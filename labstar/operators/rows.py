@@ -28,21 +28,31 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def once_per_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row per id; used where rows sharing an id are exact copies.
-
-    The aggregate combines map-side first, so many copies of one id never
-    travel to a single reducer.
+    """One row per id, for tables where rows sharing an id are exact copies.
+
+    Because copies agree in every column, a plain ``distinct`` over the
+    (already projected) columns keeps exactly one row per id. It runs as a hash
+    aggregate on its grouping keys, combining map-side, so many copies of one
+    id never travel to a single reducer; ``dropDuplicates([id])`` would need a
+    sort-based aggregate to carry the other string columns. Project first:
+    every column passed in is part of the grouping key.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} must be among the columns to de-duplicate")
+    return df.distinct()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, bound_by: DataFrame | None = None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast-hint ``df`` only after checking its size bound.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side gets no hint and
-    joins by shuffle.
+    ``bound_by`` is a raw table with at least as many rows as ``df`` (for
+    instance the rule table a rule lookup is built from); counting it is a
+    cheap scan, while counting ``df`` itself would run its whole plan. The
+    check reads at most ``max_rows + 1`` rows. A larger side gets no hint and
+    joins by shuffle, or by AQE's runtime choice from measured sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    source = df if bound_by is None else bound_by
+    if source.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -61,7 +61,7 @@ def classification_rules(thresholds: DataFrame, red_flags: DataFrame) -> DataFra
         F.min(F.struct("id", "unit", "category", "optimal_min", "optimal_max", "lab_ref_min", "lab_ref_max")).alias("r")
     )
     lo, hi = effective_band(F.col("r.optimal_min"), F.col("r.optimal_max"))
-    return one.join(red_flag_bounds(red_flags), "name", "left").select(
+    lookup = one.join(red_flag_bounds(red_flags), "name", "left").select(
         "name",
         F.col("r.id").alias("rule_id"),
         F.col("r.unit").alias("rule_unit"),
@@ -75,6 +75,8 @@ def classification_rules(thresholds: DataFrame, red_flags: DataFrame) -> DataFra
         "red_flag_low",
         "red_flag_high",
     )
+    # At most one row per catalogue rule: the raw rule table bounds its size.
+    return broadcast_if_small(lookup, bound_by=thresholds)
 
 
 def explode_measurements(submissions: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from labstar.functions.classify import MEASURE, OPTIMAL, VALUE_LIMIT, optimality_status, red_flag
 from labstar.functions.numeric import percent_half_even
-from labstar.operators.rows import broadcast_if_small, distinct_rows
+from labstar.operators.rows import distinct_rows
 from labstar.operators.rules import active_rules, classification_rules, explode_measurements
 from labstar.sources import store
 
@@ -68,7 +68,7 @@ def classified_measurements(submissions: DataFrame, rules: DataFrame) -> DataFra
     """Every measurement with its rule, keep decision, reject reason and classification."""
     measured = explode_measurements(submissions)
     matched = measured.join(
-        broadcast_if_small(rules.withColumnRenamed("name", "biomarker_name").withColumn("has_rule", F.lit(True))),
+        rules.withColumnRenamed("name", "biomarker_name").withColumn("has_rule", F.lit(True)),
         "biomarker_name",
         "left",
     )
@@ -203,7 +203,7 @@ def _quarantine_rows(tagged: DataFrame, rules: DataFrame) -> DataFrame:
         "report_id", "row_tag", "stored", "patient_id", "known_patient", "subject_ok",
         F.posexplode("measurements").alias("position", "m"),
     )
-    r = broadcast_if_small(rules.select(F.col("name").alias("rule_name")).distinct().withColumn("has_rule", F.lit(True)))
+    r = rules.select(F.col("name").alias("rule_name")).withColumn("has_rule", F.lit(True))
     judged = exploded.join(r, F.col("m.biomarker_name") == F.col("rule_name"), "left")
     name = F.col("m.biomarker_name")
     value = F.col("m.value")

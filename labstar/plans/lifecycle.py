@@ -28,13 +28,14 @@ def cascade_delete(
     """Kept rows of patients, reports and results after erasure, and per-table counts.
 
     Reports go with their patient and results with their report; reports with
-    a NULL or unknown patient stay. The erased-id sets are broadcast only when
-    a row-count check shows they are small; otherwise they join by shuffle.
+    a NULL or unknown patient stay. Erased patient ids are broadcast when the
+    request table is small enough; erased report ids come from the data and
+    are left to AQE's runtime join choice.
     """
-    erased = broadcast_if_small(erased_patient_ids(updates, patients).withColumn("erased", F.lit(True)))
+    erased = broadcast_if_small(erased_patient_ids(updates, patients).withColumn("erased", F.lit(True)), bound_by=updates)
     flagged_patients = patients.join(erased, "id", "left")
     flagged_reports = reports.join(erased.withColumnRenamed("id", "patient_id"), "patient_id", "left")
-    gone_reports = broadcast_if_small(
+    gone_reports = (
         flagged_reports.filter(F.col("erased").isNotNull()).select(F.col("id").alias("report_id")).distinct().withColumn("erased", F.lit(True))
     )
     flagged_results = results.join(gone_reports, "report_id", "left")
@@ -99,7 +100,7 @@ def update_thresholds(sheet: DataFrame, thresholds: DataFrame, now: dt.datetime)
         F.max(F.struct("line_no", "unit", "category", "optimal_min", "optimal_max", "lab_min", "lab_max", "priority")).alias("s")
     )
     accepted = last.filter(F.col("s.priority").isNull() | F.col("s.priority").between(1, 5))
-    joined = thresholds.join(broadcast_if_small(accepted), "name", "left")
+    joined = thresholds.join(broadcast_if_small(accepted, bound_by=sheet), "name", "left")
     m = F.col("s").isNotNull()
 
     def pick(new: F.Column, old: str) -> F.Column:

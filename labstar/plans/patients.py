@@ -68,7 +68,9 @@ def patient_biomarker_history(results: DataFrame, reports: DataFrame, patients:
     reduced in parallel.
     """
     rows = (
-        _results_with_patient(results.filter(F.col("value").isNotNull()), reports, patients)
+        _results_with_patient(
+            results.filter(F.col("value").isNotNull()).select("id", "report_id", "biomarker_name", "value", "created_at"), reports, patients
+        )
         .filter(F.col("report_date").isNotNull())
         .select("patient_id", "biomarker_name", "value", F.struct("report_date", "created_at", "id").alias("pos"))
     )
@@ -98,7 +100,7 @@ def top_red_flag_patients(results: DataFrame, reports: DataFrame, patients: Data
     The per-patient counts are partial aggregates; the top-k is a distributed
     take-ordered, and only ``limit`` rows are ranked at the end.
     """
-    flagged = _results_with_patient(results.filter(is_true(F.col("is_red_flag"))), reports, patients)
+    flagged = _results_with_patient(results.filter(is_true(F.col("is_red_flag"))).select("id", "report_id"), reports, patients)
     per_patient = flagged.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("red_flags"), F.count_distinct("report_id").alias("reports")
     )

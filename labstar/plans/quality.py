@@ -133,7 +133,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for child, column, parent in FOREIGN_KEYS:
         parents = tables[parent].select(F.col("id").alias(column)).distinct()
         if parent in ("biomarker_thresholds",):
-            parents = broadcast_if_small(parents)
+            parents = broadcast_if_small(parents, bound_by=tables[parent])
         frames.append(
             tables[child]
             .filter(F.col(column).isNotNull())

@@ -18,33 +18,53 @@ from labstar.operators.rows import broadcast_if_small, once_per_id
 from labstar.plans.warehouse import known_reports
 
 
-def deficiency_frequency(measurement_facts: DataFrame, dim_biomarker: DataFrame) -> DataFrame:
+def _deficiency_shares(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
+        "biomarker",
+        "category",
+        "measurements",
+        "below_optimal",
+        percent_half_up(F.col("below_optimal"), F.col("measurements"), 1, 4).alias("pct_below_optimal"),
+        "red_flags",
+    ).orderBy(F.col("pct_below_optimal").desc_nulls_first(), F.col("biomarker").asc())
+
+
+def deficiency_frequency(fact_counts: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per (biomarker, category): measurements, below-optimal count and share, red flags.
 
-    Aggregates the measurement fact by biomarker key first (map-side partial
-    aggregation, so hot keys collapse before the shuffle), then attaches names
-    from the small, checked-size biomarker dimension. Highest share first,
+    ``fact_counts`` holds measurement-fact measures per (report, biomarker name)
+    (see ``warehouse.measurement_fact_counts``); names attach from the rule
+    catalogue, active or not, broadcast after a size check. Highest share first,
     then name. The share is rounded half-up: 1 of 16 gives 6.3.
     """
+    per_name = fact_counts.groupBy("biomarker_name").agg(
+        F.sum("measurements").alias("n"), F.sum("is_below_optimal").alias("below"), F.sum("is_red_flag").alias("red")
+    )
+    names = broadcast_if_small(
+        thresholds.select(F.col("name").alias("biomarker_name"), F.col("name").alias("biomarker"), "category"), bound_by=thresholds
+    )
+    grouped = per_name.join(names, "biomarker_name").groupBy("biomarker", "category").agg(
+        F.sum("n").cast("bigint").alias("measurements"),
+        F.sum("below").cast("bigint").alias("below_optimal"),
+        F.sum("red").cast("bigint").alias("red_flags"),
+    )
+    return _deficiency_shares(grouped)
+
+
+def deficiency_frequency_from_star(measurement_facts: DataFrame, dim_biomarker: DataFrame, rules_bound: DataFrame | None = None) -> DataFrame:
+    """The same report over a built or published star: fact rows joined to the biomarker dimension."""
     per_key = measurement_facts.groupBy("biomarker_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("is_below_optimal").alias("below"),
         F.sum("is_red_flag").alias("red"),
     )
-    names = broadcast_if_small(dim_biomarker.select("biomarker_key", F.col("name").alias("biomarker"), "category"))
+    names = broadcast_if_small(dim_biomarker.select("biomarker_key", F.col("name").alias("biomarker"), "category"), bound_by=rules_bound)
     grouped = per_key.join(names, "biomarker_key").groupBy("biomarker", "category").agg(
         F.sum("n").cast("bigint").alias("measurements"),
         F.sum("below").cast("bigint").alias("below_optimal"),
         F.sum("red").cast("bigint").alias("red_flags"),
     )
-    return grouped.select(
-        "biomarker",
-        "category",
-        "measurements",
-        "below_optimal",
-        percent_half_up(F.col("below_optimal"), F.col("measurements"), 1, 4).alias("pct_below_optimal"),
-        "red_flags",
-    ).orderBy(F.col("pct_below_optimal").desc_nulls_first(), F.col("biomarker").asc())
+    return _deficiency_shares(grouped)
 
 
 def red_flag_rate(reports: DataFrame) -> DataFrame:
@@ -91,7 +111,7 @@ def warehouse_row_counts(
     facts = (
         once_per_id(results.select("id", "report_id", "biomarker_name"))
         .join(kept.select(F.col("id").alias("report_id")), "report_id", "left_semi")
-        .join(broadcast_if_small(thresholds.select(F.col("name").alias("biomarker_name")).distinct()), "biomarker_name", "left_semi")
+        .join(broadcast_if_small(thresholds.select(F.col("name").alias("biomarker_name")).distinct(), bound_by=thresholds), "biomarker_name", "left_semi")
     )
     return spark.range(1).select(
         reports.select(F.count_distinct("report_date")).scalar().alias("dim_date"),

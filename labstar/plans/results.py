@@ -30,7 +30,7 @@ from labstar.operators.rules import active_rules, classification_rules
 
 def report_scores(results: DataFrame) -> DataFrame:
     """Per report id of the results: totals, optimal count, red flags and the half-even score."""
-    per_report = once_per_id(results).groupBy("report_id").agg(
+    per_report = once_per_id(results.select("id", "report_id", "optimality_status", "is_red_flag")).groupBy("report_id").agg(
         F.count(F.lit(1)).alias("total_biomarkers"),
         F.count_if(F.col("optimality_status") == OPTIMAL).alias("optimal"),
         F.count_if(is_true(F.col("is_red_flag"))).alias("red_flag_count"),
@@ -46,8 +46,9 @@ def report_scores(results: DataFrame) -> DataFrame:
 
 
 def _with_rules(results: DataFrame, thresholds: DataFrame, red_flags: DataFrame) -> DataFrame:
-    rules = broadcast_if_small(classification_rules(thresholds, red_flags).withColumnRenamed("name", "biomarker_name"))
-    return once_per_id(results).join(rules, "biomarker_name")
+    rules = classification_rules(thresholds, red_flags).withColumnRenamed("name", "biomarker_name")
+    stored = results.select("id", "report_id", "biomarker_name", "value", "optimality_status")
+    return once_per_id(stored).join(rules, "biomarker_name")
 
 
 def reclassify_results(results: DataFrame, thresholds: DataFrame, red_flags: DataFrame) -> DataFrame:
@@ -106,9 +107,12 @@ def rule_coverage(results: DataFrame, thresholds: DataFrame, red_flags: DataFram
     rules = broadcast_if_small(
         thresholds.groupBy(F.col("name").alias("biomarker_name")).agg(
             F.lit(True).alias("has_rule"), F.bool_or(is_true(F.col("is_active"))).alias("active_rule")
-        )
+        ),
+        bound_by=thresholds,
+    )
+    flags = broadcast_if_small(
+        red_flags.select("biomarker_name").distinct().withColumn("has_red_flag_row", F.lit(True)), bound_by=red_flags
     )
-    flags = broadcast_if_small(red_flags.select("biomarker_name").distinct().withColumn("has_red_flag_row", F.lit(True)))
     return counts.join(rules, "biomarker_name", "left").join(flags, "biomarker_name", "left").select(
         "biomarker_name",
         "results",
@@ -152,10 +156,11 @@ def match_recommendations(results: DataFrame, thresholds: DataFrame, recommendat
         thresholds.select(F.col("id").alias("biomarker_id"), F.col("name").alias("biomarker_name")), "biomarker_id"
     )
     recs = broadcast_if_small(
-        recs.select("biomarker_name", F.col("id").alias("recommendation_id"), "type", "description", "product_name", "condition")
+        recs.select("biomarker_name", F.col("id").alias("recommendation_id"), "type", "description", "product_name", "condition"),
+        bound_by=recommendations,
     )
     status = F.col("optimality_status")
-    candidates = once_per_id(results).filter(status.isin(BELOW, ABOVE))
+    candidates = once_per_id(results.select("id", "report_id", "biomarker_name", "optimality_status")).filter(status.isin(BELOW, ABOVE))
     joined = candidates.join(
         recs,
         (candidates["biomarker_name"] == recs["biomarker_name"]) & ((recs["condition"] == status) | (recs["condition"] == "BOTH")),
@@ -174,7 +179,9 @@ def match_recommendations(results: DataFrame, thresholds: DataFrame, recommendat
 
 def referral_list(results: DataFrame, reports: DataFrame, patients: DataFrame, red_flags: DataFrame) -> DataFrame:
     """Red-flagged results of stored reports, with patient pseudonym and the safety rule's urgency and message."""
-    flagged = once_per_id(results.filter(is_true(F.col("is_red_flag"))))
+    flagged = once_per_id(
+        results.filter(is_true(F.col("is_red_flag"))).select("id", "report_id", "biomarker_name", "value")
+    )
     owners = reports.select(F.col("id").alias("report_id"), "report_date", "patient_id")
     names = patients.select(F.col("id").alias("patient_id"), "pseudonym")
     rules = broadcast_if_small(

@@ -59,8 +59,14 @@ def known_reports(reports: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def report_keys(reports: DataFrame, dim_patient_df: DataFrame, dim_lab_df: DataFrame) -> DataFrame:
-    """Report-grain rows of known patients with date, patient and lab keys and stored measures."""
-    labs = broadcast_if_small(dim_lab_df)
+    """Report-grain rows of known patients with date, patient and lab keys and stored measures.
+
+    The inner join with the patient dimension is what drops reports of a NULL
+    or unknown patient.
+    """
+    # Lab names come from the data, so no size is proven: AQE picks a broadcast
+    # from the measured size at run time, or keeps the shuffle join.
+    labs = dim_lab_df
     return (
         reports.join(dim_patient_df.select(F.col("patient_uuid").alias("patient_id"), "patient_key"), "patient_id")
         .join(labs, "lab_name", "left")
@@ -98,20 +104,23 @@ def fact_analysis(report_rows: DataFrame) -> DataFrame:
     )
 
 
-def measurement_rows(results: DataFrame, report_rows: DataFrame, dim_biomarker_df: DataFrame) -> DataFrame:
+def measurement_rows(
+    results: DataFrame, report_rows: DataFrame, dim_biomarker_df: DataFrame, rules_bound: DataFrame | None = None
+) -> DataFrame:
     """Measurement-grain rows before key assignment: one per stored result (once per id)
     of a known report and a catalogue name, with current-band gap and stored flags."""
     biomarkers = broadcast_if_small(
         dim_biomarker_df.select(
             F.col("name").alias("biomarker_name"), "biomarker_key", F.col("optimal_min").alias("band_min"), F.col("optimal_max").alias("band_max")
-        )
+        ),
+        bound_by=rules_bound,
     )
     reports = report_rows.select(
         F.col("analysis_uuid").alias("report_id"), "date_key", "patient_key", "lab_key", "report_month"
     )
     status = F.col("optimality_status")
     return (
-        once_per_id(results)
+        once_per_id(results.select("id", "report_id", "biomarker_name", "value", "optimality_status", "is_red_flag"))
         .join(reports, "report_id")
         .join(biomarkers, "biomarker_name")
         .select(
@@ -132,6 +141,29 @@ def measurement_rows(results: DataFrame, report_rows: DataFrame, dim_biomarker_d
     )
 
 
+def measurement_fact_counts(results: DataFrame, reports: DataFrame, patients: DataFrame) -> DataFrame:
+    """The additive measures of the measurement fact, summed per (report, biomarker name).
+
+    Same inclusion rules as ``measurement_rows`` (results once per id, reports of
+    a known patient), but results are aggregated per report and name *before*
+    the report join: a report holding a large share of all results (one
+    biomarker, many readings) collapses map-side to a few rows, so the join
+    shuffle carries no hot key. The name filter against the catalogue is left
+    to the caller's dimension join.
+    """
+    stored = once_per_id(results.select("id", "report_id", "biomarker_name", "optimality_status", "is_red_flag"))
+    status = F.col("optimality_status")
+    per_pair = stored.groupBy("report_id", "biomarker_name").agg(
+        F.count(F.lit(1)).alias("measurements"),
+        F.count_if(status == BELOW).alias("is_below_optimal"),
+        F.count_if(status == ABOVE).alias("is_above_optimal"),
+        F.count_if(status == OPTIMAL).alias("is_optimal"),
+        F.count_if(F.coalesce(F.col("is_red_flag"), F.lit(False))).alias("is_red_flag"),
+    )
+    kept = known_reports(reports, patients).select(F.col("id").alias("report_id"))
+    return per_pair.join(kept, "report_id", "left_semi")
+
+
 def fact_measurement(rows: DataFrame) -> DataFrame:
     keyed = surrogate_keys(rows, ["result_id"], "measurement_key", "bigint", FACT_BUCKETS)
     return keyed.select(
@@ -177,8 +209,8 @@ def build_warehouse(reports: DataFrame, results: DataFrame, patients: DataFrame,
     d_lab = dim_lab(reports)
     d_patient = dim_patient(patients)
     d_biomarker = dim_biomarker(thresholds)
-    rows = report_keys(known_reports(reports, patients), d_patient, d_lab)
-    m_rows = measurement_rows(results, rows, d_biomarker)
+    rows = report_keys(reports, d_patient, d_lab)
+    m_rows = measurement_rows(results, rows, d_biomarker, rules_bound=thresholds)
     return Warehouse(
         dim_date=dim_date(reports),
         dim_lab=d_lab,
@@ -219,7 +251,7 @@ def full_refresh(
     }
     store.write_tables(run, dims)
     d = {name: store.read_run_table(spark, run, name) for name in dims}
-    rows = report_keys(known_reports(reports, patients), d["dim_patient"], d["dim_lab"])
+    rows = report_keys(reports, d["dim_patient"], d["dim_lab"])
     facts = {"fact_analysis": fact_analysis(rows)}
     store.write_tables(run, facts, FACT_PARTITIONS)
     written_reports = store.read_run_table(spark, run, "fact_analysis").select(

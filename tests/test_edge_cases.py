@@ -143,7 +143,9 @@ def test_warehouse_load_rules(spark, rules):
     assert (r2["optimality_gap"], r2["is_optimal"], r2["lab_key"]) == (D("5.0000"), 1, None)
     null_row = facts["r2None"]
     assert (null_row["optimality_gap"], null_row["is_below_optimal"], null_row["is_above_optimal"], null_row["is_optimal"], null_row["is_red_flag"]) == (D("0.0000"), 0, 0, 0, 0)
-    freq = {r["biomarker"]: tuple(r)[2:] for r in reporting.deficiency_frequency(w.measurement_rows, w.dim_biomarker).collect()}
+    freq = {r["biomarker"]: tuple(r)[2:] for r in reporting.deficiency_frequency(wh.measurement_fact_counts(stored, reports, patients), thresholds).collect()}
+    star = {r["biomarker"]: tuple(r)[2:] for r in reporting.deficiency_frequency_from_star(w.measurement_rows, w.dim_biomarker).collect()}
+    assert star == freq
     assert freq["Vitamin D"] == (3, 1, D("33.3"), 1)
     assert freq["Fasting Glucose"] == (1, 0, D("0.0"), 0)
     assert reporting.red_flag_rate(reports).collect()[0][0] == pytest.approx(1 / 3)
@@ -206,8 +208,7 @@ def test_rounding_ties(spark, rules):
     thresholds, _ = rules
     one_in_16 = result_frame(spark, [(f"b{i}", "r1", "Vitamin D", "60", "BELOW_OPTIMAL" if i == 0 else "OPTIMAL", False) for i in range(16)])
     patients, reports, _ = _warehouse_inputs(spark)
-    w = wh.build_warehouse(reports, one_in_16, patients, thresholds)
-    row = reporting.deficiency_frequency(w.measurement_rows, w.dim_biomarker).collect()[0]
+    row = reporting.deficiency_frequency(wh.measurement_fact_counts(one_in_16, reports, patients), thresholds).collect()[0]
     assert row["pct_below_optimal"] == D("6.3")
 
 
@@ -216,8 +217,7 @@ def test_empty_reports(spark, rules):
     empty_reports = spark.createDataFrame([], ANALYSIS_REPORTS)
     assert reporting.red_flag_rate(empty_reports).collect()[0][0] == 0.0
     patients, _, stored = _warehouse_inputs(spark)
-    w = wh.build_warehouse(empty_reports, stored, patients, thresholds)
-    assert reporting.deficiency_frequency(w.measurement_rows, w.dim_biomarker).count() == 0
+    assert reporting.deficiency_frequency(wh.measurement_fact_counts(stored, empty_reports, patients), thresholds).count() == 0
 
 
 def test_constraint_boundaries(spark, rules):
