@@ -269,7 +269,7 @@ def plan_ingest(
     )
 
 
-INGEST_TABLES = ("biomarker_results", "analysis_reports", "receipts", "patients", "quarantine")
+INGEST_TABLES = ("biomarker_results", "analysis_reports", "patients", "quarantine")
 
 
 def write_ingest(
@@ -278,17 +278,19 @@ def write_ingest(
     """Writes results first, then headers and receipts derived from the *written*
     results (no recomputation of the explode and rule join), then new patients
     whose report was accepted, and the quarantine. ``path_for(table)`` names
-    each output folder. Returns the written tables read back."""
+    each output folder. Returns the written tables read back, plus the
+    receipts, which are a projection of the stored headers."""
     plan.results.write.mode(mode).parquet(path_for("biomarker_results"))
     results = spark.read.parquet(path_for("biomarker_results"))
     reports = report_rows(plan.accepted, report_totals(results))
     reports.write.mode(mode).parquet(path_for("analysis_reports"))
     stored = spark.read.parquet(path_for("analysis_reports"))
-    receipts(stored).write.mode(mode).parquet(path_for("receipts"))
     newcomers = plan.new_patients.join(stored.select(F.col("patient_id").alias("id")).distinct(), "id", "left_semi")
     newcomers.write.mode(mode).parquet(path_for("patients"))
     plan.quarantine.write.mode(mode).parquet(path_for("quarantine"))
-    return {name: spark.read.parquet(path_for(name)) for name in INGEST_TABLES}
+    written = {name: spark.read.parquet(path_for(name)) for name in INGEST_TABLES}
+    written["receipts"] = receipts(written["analysis_reports"])
+    return written
 
 
 def ingest_to_run(spark: SparkSession, plan: IngestPlan, run: str) -> dict[str, DataFrame]:

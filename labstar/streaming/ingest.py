@@ -60,10 +60,11 @@ def run_ingest_stream(
 
 
 def stream_receipts(spark: SparkSession, out: str) -> DataFrame:
-    rows = sink.read_committed(spark, out, "receipts")
+    """Receipts of every report stored by committed micro-batches."""
+    rows = sink.read_committed(spark, out, "analysis_reports")
     if rows is None:
         return spark.createDataFrame([], "report_id string, lab_name string, optimality_score decimal(5,2), biological_age decimal(5,2), red_flags int, biomarkers int")
-    return rows.drop("batch")
+    return ingest_plan.receipts(rows.drop("batch"))
 
 
 def stream_table(spark: SparkSession, out: str, name: str) -> DataFrame | None:
