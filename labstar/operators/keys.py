@@ -24,13 +24,17 @@ def surrogate_keys(
     key_type: str = "int",
     buckets: int = DIMENSION_BUCKETS,
 ) -> DataFrame:
+    """Adds ``key_name`` numbering the rows 1..N, ordered by bucket, then natural key.
+
+    Two passes read ``df``: the per-bucket counts (after pruning, only the key
+    columns) and the ranking. When ``df`` is an expensive plan, stage it first
+    (see ``warehouse.full_refresh``) so both passes read stored rows.
+    """
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in natural_key]), F.lit(buckets)).cast("int")
     tagged = df.withColumn("__bucket", bucket)
     counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "__bucket", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset")
-    )
+    offsets = counts.select("__bucket", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
     within = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in natural_key])
     ranked = tagged.withColumn("__rank", F.row_number().over(within))
     keyed = ranked.join(F.broadcast(offsets), "__bucket")

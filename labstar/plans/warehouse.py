@@ -240,9 +240,16 @@ def audit_counts(spark: SparkSession, run: str) -> DataFrame:
 def full_refresh(
     spark: SparkSession, reports: DataFrame, results: DataFrame, patients: DataFrame, thresholds: DataFrame, base: str
 ) -> tuple[str, DataFrame]:
-    """Discard-and-rebuild refresh: dimensions, then facts keyed against the written
-    dimensions, then the publish marker. Returns (run folder, audit counts)."""
+    """Discard-and-rebuild refresh into a fresh run folder under ``base``.
+
+    Order: dimensions; report-grain fact rows keyed against the *written*
+    dimensions; measurement rows keyed against the written report fact and
+    biomarker dimension; then the publish marker. Fact rows are staged once
+    before key assignment, so the two passes of the dense-key build read
+    stored rows instead of re-running the joins. Returns (run folder, audit).
+    """
     run = store.new_run(base)
+    staging = f"{run}/_staging"
     dims = {
         "dim_date": dim_date(reports),
         "dim_lab": dim_lab(reports),
@@ -251,14 +258,22 @@ def full_refresh(
     }
     store.write_tables(run, dims)
     d = {name: store.read_run_table(spark, run, name) for name in dims}
-    rows = report_keys(reports, d["dim_patient"], d["dim_lab"])
-    facts = {"fact_analysis": fact_analysis(rows)}
-    store.write_tables(run, facts, FACT_PARTITIONS)
-    written_reports = store.read_run_table(spark, run, "fact_analysis").select(
+
+    report_rows = report_keys(reports, d["dim_patient"], d["dim_lab"])
+    report_rows.write.parquet(f"{staging}/fact_analysis")
+    staged_reports = spark.read.parquet(f"{staging}/fact_analysis")
+    store.write_tables(run, {"fact_analysis": fact_analysis(staged_reports)}, FACT_PARTITIONS)
+
+    keys = store.read_run_table(spark, run, "fact_analysis").select(
         "analysis_uuid", "date_key", "patient_key", "lab_key", "report_month"
     )
-    m_rows = measurement_rows(results, written_reports, d["dim_biomarker"])
-    store.write_tables(run, {"fact_biomarker_measurement": fact_measurement(m_rows)}, FACT_PARTITIONS)
+    measurement_rows(results, keys, d["dim_biomarker"], rules_bound=thresholds).write.parquet(
+        f"{staging}/fact_biomarker_measurement"
+    )
+    staged = spark.read.parquet(f"{staging}/fact_biomarker_measurement")
+    store.write_tables(run, {"fact_biomarker_measurement": fact_measurement(staged)}, FACT_PARTITIONS)
+    store.remove_own(spark, staging)
+
     audit = audit_counts(spark, run)
     counts = {r["table_name"]: r["rows"] for r in audit.collect()}
     store.publish(spark, run, {"rows": counts})

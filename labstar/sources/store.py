@@ -30,6 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def new_run(base: str) -> str:
     """Name of a new run folder; names sort by creation time."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
