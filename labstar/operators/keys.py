@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSION_BUCKETS = 4096
-FACT_BUCKETS = 65536
+FACT_BUCKETS = 16384
 
 
 def surrogate_keys(

@@ -31,6 +31,7 @@ from labstar.functions.classify import MEASURE, OPTIMAL, VALUE_LIMIT, optimality
 from labstar.functions.numeric import percent_half_even
 from labstar.operators.rows import distinct_rows
 from labstar.operators.rules import active_rules, classification_rules, explode_measurements
+from labstar.plans.quality import check_constraints, require_valid
 from labstar.sources import store
 
 SUBMISSION_COLUMNS = [
@@ -293,7 +294,20 @@ def write_ingest(
     return written
 
 
-def ingest_to_run(spark: SparkSession, plan: IngestPlan, run: str) -> dict[str, DataFrame]:
+def ingest_to_run(spark: SparkSession, plan: IngestPlan, run: str, strict: bool = False) -> dict[str, DataFrame]:
+    """Write one ingest as a published run. In strict mode the rows about to be
+    stored are checked against the declared constraints first, and any
+    violation fails the ingest before anything is written."""
+    if strict:
+        require_valid(
+            check_constraints(
+                {
+                    "analysis_reports": report_rows(plan.accepted, report_totals(plan.results)),
+                    "biomarker_results": plan.results,
+                    "patients": plan.new_patients,
+                }
+            )
+        )
     written = write_ingest(spark, plan, lambda name: f"{run}/{name}")
     store.publish(spark, run)
     return written
