@@ -14,17 +14,17 @@ BROADCAST_ROW_LIMIT = 200_000
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows identical in all columns count once.
 
-    Map columns cannot be grouping keys, so they are compared through their
-    key-sorted entry arrays.
+    Map columns cannot be grouping keys, so each map is replaced by its
+    key-sorted entry array for the de-duplication (a hash aggregate over
+    all columns) and rebuilt afterwards.
     """
     maps = [f.name for f in df.schema.fields if isinstance(f.dataType, MapType)]
     if not maps:
         return df.dropDuplicates()
-    keyed = df
-    for name in maps:
-        keyed = keyed.withColumn(f"__entries_{name}", F.array_sort(F.map_entries(F.col(name))))
-    key_cols = [c for c in keyed.columns if c not in maps]
-    return keyed.dropDuplicates(key_cols).drop(*[f"__entries_{m}" for m in maps])
+    as_entries = df.select(
+        *[F.array_sort(F.map_entries(F.col(c))).alias(c) if c in maps else F.col(c) for c in df.columns]
+    ).distinct()
+    return as_entries.select(*[F.map_from_entries(F.col(c)).alias(c) if c in maps else F.col(c) for c in df.columns])
 
 
 def once_per_id(df: DataFrame, id_col: str = "id") -> DataFrame:

@@ -175,20 +175,22 @@ def valid_samples(samples: DataFrame, metric: str | list[str]) -> DataFrame:
     return samples.filter(F.col("metric").isin(*metrics) & F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _windowed_increases(samples: DataFrame, size_seconds: int, slide_seconds: int) -> DataFrame:
+def _windowed_increases(samples: DataFrame, size_seconds: int, slide_seconds: int, label_keys: list[str]) -> DataFrame:
     """Per (window start, series): reset-corrected increase, first and last sample time, sample count.
 
     Each sample is copied into the few windows that contain it; ordering then
     happens inside (series, window) partitions of a handful of samples each.
+    The requested label values ride along as grouping keys (a series fixes
+    them), so the aggregate stays hash-based.
     """
+    labels = [F.col("labels")[k].alias(k) for k in label_keys]
     keyed = samples.select(
-        series_key().alias("series"), "labels", "ts", "value", _micros_slot(F.col("ts"), slide_seconds).alias("slot")
-    ).select("series", "labels", "ts", "value", _fan_out(F.col("slot"), slide_seconds, size_seconds).alias("start"))
+        series_key().alias("series"), *labels, "ts", "value", _micros_slot(F.col("ts"), slide_seconds).alias("slot")
+    ).select("series", *label_keys, "ts", "value", _fan_out(F.col("slot"), slide_seconds, size_seconds).alias("start"))
     order = Window.partitionBy("series", "start").orderBy("ts", "value")
     stepped = keyed.withColumn("prev", F.lag("value").over(order))
     inc = F.when(F.col("prev").isNull(), F.lit(0.0)).otherwise(reset_corrected_increase(F.col("prev"), F.col("value")))
-    return stepped.groupBy("start", "series").agg(
-        F.first("labels").alias("labels"),
+    return stepped.groupBy("start", "series", *label_keys).agg(
         F.count(F.lit(1)).alias("samples"),
         F.sum(inc).alias("increase"),
         F.min("ts").alias("first_ts"),
@@ -204,11 +206,11 @@ def counter_rate(
     A series needs two samples in the window; its rate is increase / (last - first), with no
     extrapolation to the window edges.
     """
-    per_series = _windowed_increases(valid_samples(samples, metric), size_seconds, slide_seconds)
+    per_series = _windowed_increases(valid_samples(samples, metric), size_seconds, slide_seconds, [by])
     span = (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1_000_000.0)
     return (
         per_series.withColumn("rate", F.try_divide(F.col("increase"), span))
-        .groupBy(F.timestamp_seconds("start").alias("window_start"), F.col("labels")[by].alias(by))
+        .groupBy(F.timestamp_seconds("start").alias("window_start"), F.col(by))
         .agg(F.count(F.lit(1)).alias("series"), F.sum("increase").alias("increase"), F.sum("rate").alias("rate"))
     )
 
@@ -230,8 +232,8 @@ def scraped_latency_quantile(
     le) over instances, then interpolated across the le bounds of the window.
     The per-window bucket list is bounded by the number of configured bounds.
     """
-    per_series = _windowed_increases(valid_samples(samples, metric), size_seconds, slide_seconds)
-    per_le = per_series.groupBy("start", F.col("labels")["path"].alias("path"), _le_value(F.col("labels")["le"]).alias("le")).agg(
+    per_series = _windowed_increases(valid_samples(samples, metric), size_seconds, slide_seconds, ["path", "le"])
+    per_le = per_series.groupBy("start", "path", _le_value(F.col("le")).alias("le")).agg(
         F.sum("increase").alias("c")
     ).filter(F.col("le").isNotNull())
     hist = per_le.groupBy("start", "path").agg(F.array_sort(F.collect_list(F.struct("le", "c"))).alias("h"))
