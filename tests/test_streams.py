@@ -118,3 +118,26 @@ def test_ingest_fails_without_active_rules(spark, sf0001):
     except ValueError:
         return
     raise AssertionError("ingest without active rules must fail")
+
+
+def test_ingest_stream_resumes_after_stop(spark, sf001):
+    src, root = _scratch(), _scratch()
+    subs = read_table(spark, sf001, "submissions")
+    ranked = subs.withColumn("part", F.ntile(3).over(Window.orderBy("received_at", "report_id")))
+    parts = [ranked.filter(F.col("part") == i + 1).drop("part") for i in range(3)]
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{src}/part{i}")
+    out, checkpoint = f"{root}/out", f"{root}/ck"
+
+    def run():
+        stream = spark.readStream.schema(SUBMISSIONS).option("maxFilesPerTrigger", "1").parquet(f"{src}/*")
+        stream_ingest.run_ingest_stream(spark, stream, sf001, sf001, out, checkpoint)
+
+    run()
+    assert len(sink.committed_batches(spark, out)) == 2
+    parts[2].coalesce(1).write.parquet(f"{src}/part2")
+    run()
+    assert len(sink.committed_batches(spark, out)) == 3
+    got = stream_ingest.stream_receipts(spark, out).collect()
+    want = [tuple(r) for r in jobs.ingest_submissions(spark, sf001).collect()]
+    assert_same_rows(got, want)
