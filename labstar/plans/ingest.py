@@ -231,13 +231,22 @@ def _quarantine_rows(tagged: DataFrame, rules: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestPlan:
-    """Lazy frames of one ingest; ``write`` stores them as one published run."""
+    """Lazy frames of one ingest; results, headers and new patients derive from
+    the accepted submissions, so a writer can stage those once and rebuild the
+    rest on top of the staged rows (``with_accepted``)."""
 
     accepted: DataFrame
-    results: DataFrame
-    new_patients: DataFrame
-    quarantine: DataFrame
     rules: DataFrame
+    patients: DataFrame
+    quarantine: DataFrame
+
+    @property
+    def results(self) -> DataFrame:
+        return result_rows(self.accepted, self.rules)
+
+    @property
+    def new_patients(self) -> DataFrame:
+        return new_patient_rows(self.accepted, self.patients)
 
     @property
     def reports(self) -> DataFrame:
@@ -247,6 +256,9 @@ class IngestPlan:
     def receipts(self) -> DataFrame:
         return receipts(self.reports)
 
+    def with_accepted(self, accepted: DataFrame) -> "IngestPlan":
+        return IngestPlan(accepted=accepted, rules=self.rules, patients=self.patients, quarantine=self.quarantine)
+
 
 def plan_ingest(
     submissions: DataFrame, thresholds: DataFrame, red_flags: DataFrame, patients: DataFrame, stored_reports: DataFrame
@@ -257,16 +269,12 @@ def plan_ingest(
     rules = classification_rules(thresholds, red_flags)
     stored_ids = stored_reports.select(F.col("id").alias("report_id")).distinct()
     fresh = first_per_report(submissions).join(stored_ids, "report_id", "left_anti")
-    checked = with_subject_check(fresh, patients)
-    accepted = checked.filter("subject_ok").select(*SUBMISSION_COLUMNS)
-    results = result_rows(accepted, rules)
-    newcomers = new_patient_rows(accepted, patients)
+    accepted = with_subject_check(fresh, patients).filter("subject_ok").select(*SUBMISSION_COLUMNS)
     return IngestPlan(
         accepted=accepted,
-        results=results,
-        new_patients=newcomers,
-        quarantine=quarantine(submissions, rules, patients, stored_reports),
         rules=rules,
+        patients=patients,
+        quarantine=quarantine(submissions, rules, patients, stored_reports),
     )
 
 
@@ -276,19 +284,24 @@ INGEST_TABLES = ("biomarker_results", "analysis_reports", "patients", "quarantin
 def write_ingest(
     spark: SparkSession, plan: IngestPlan, path_for: Callable[[str], str], mode: str = "errorifexists"
 ) -> dict[str, DataFrame]:
-    """Writes results first, then headers and receipts derived from the *written*
-    results (no recomputation of the explode and rule join), then new patients
-    whose report was accepted, and the quarantine. ``path_for(table)`` names
-    each output folder. Returns the written tables read back, plus the
+    """Write one ingest. The accepted submissions are staged first (one pass of
+    the per-report pick, stored-id and subject joins); results, headers and new
+    patients are then built on the staged rows, headers from the *written*
+    results. ``path_for(table)`` names each output folder; the staging folder
+    is removed at the end. Returns the written tables read back, plus the
     receipts, which are a projection of the stored headers."""
-    plan.results.write.mode(mode).parquet(path_for("biomarker_results"))
+    staging = path_for("_staging")
+    plan.accepted.write.mode("overwrite").parquet(staging)
+    staged = plan.with_accepted(spark.read.parquet(staging))
+    staged.results.write.mode(mode).parquet(path_for("biomarker_results"))
     results = spark.read.parquet(path_for("biomarker_results"))
-    reports = report_rows(plan.accepted, report_totals(results))
+    reports = report_rows(staged.accepted, report_totals(results))
     reports.write.mode(mode).parquet(path_for("analysis_reports"))
     stored = spark.read.parquet(path_for("analysis_reports"))
-    newcomers = plan.new_patients.join(stored.select(F.col("patient_id").alias("id")).distinct(), "id", "left_semi")
+    newcomers = staged.new_patients.join(stored.select(F.col("patient_id").alias("id")).distinct(), "id", "left_semi")
     newcomers.write.mode(mode).parquet(path_for("patients"))
     plan.quarantine.write.mode(mode).parquet(path_for("quarantine"))
+    store.remove_own(spark, staging)
     written = {name: spark.read.parquet(path_for(name)) for name in INGEST_TABLES}
     written["receipts"] = receipts(written["analysis_reports"])
     return written
@@ -299,15 +312,7 @@ def ingest_to_run(spark: SparkSession, plan: IngestPlan, run: str, strict: bool
     stored are checked against the declared constraints first, and any
     violation fails the ingest before anything is written."""
     if strict:
-        require_valid(
-            check_constraints(
-                {
-                    "analysis_reports": report_rows(plan.accepted, report_totals(plan.results)),
-                    "biomarker_results": plan.results,
-                    "patients": plan.new_patients,
-                }
-            )
-        )
+        require_valid(check_constraints({"analysis_reports": plan.reports, "biomarker_results": plan.results, "patients": plan.new_patients}))
     written = write_ingest(spark, plan, lambda name: f"{run}/{name}")
     store.publish(spark, run)
     return written
