@@ -76,7 +76,7 @@ def classify_lab_status(results: DataFrame, thresholds: DataFrame, red_flags: Da
 
 
 def stored_status_drift(results: DataFrame, thresholds: DataFrame, red_flags: DataFrame) -> DataFrame:
-    """Results whose stored status is NULL or differs from the current rule's verdict."""
+    """Results whose stored status is NULL or differs from the current rule's classification."""
     current = optimality_status(F.col("value"), F.col("effective_min"), F.col("effective_max"))
     rows = _with_rules(results.filter(F.col("value").isNotNull()), thresholds, red_flags).select(
         F.col("id").alias("result_id"),

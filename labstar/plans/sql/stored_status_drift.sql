@@ -1,4 +1,4 @@
--- Stored statuses that differ from the current rule's verdict.
+-- Stored statuses that differ from the current rule's classification.
 WITH r AS (SELECT DISTINCT ON (id) * FROM biomarker_results),
 c AS (
   SELECT r.id AS result_id, r.biomarker_name, r.value, r.optimality_status AS stored_status,
