@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 
 def _quotient(numerator: Column, denominator: Column) -> tuple[Column, Column]:
+    # A non-positive denominator becomes NULL, so nothing below can divide by zero.
+    denominator = F.when(denominator > 0, denominator)
     remainder = F.pmod(numerator, denominator)
     quotient = ((numerator - remainder) / denominator).cast("long")
     return quotient, remainder

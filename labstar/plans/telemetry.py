@@ -105,7 +105,7 @@ def interpolated_quantile(bounds: Column, cumulative: Column, q: float) -> Colum
     return (
         F.when((total.isNull()) | (total <= 0) | (idx < 1), F.lit(None).cast("double"))
         .when(b == F.lit(INF), largest_finite.cast("double"))
-        .otherwise(pb + (b - pb) * (rank - pc) / (c - pc))
+        .otherwise(pb + F.try_divide((b - pb) * (rank - pc), c - pc))
     )
 
 
