@@ -537,3 +537,19 @@ def ingestion_counters_stream(spark: SparkSession, base: str) -> DataFrame:
         read_stream(spark, base, "analysis_reports"), read_stream(spark, base, "biomarker_results")
     )
     return _complete(spark, query, "ingestion-counters")
+
+
+# --- further analyses --------------------------------------------------------------
+
+
+def biomarker_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly results, mean value and below-optimal share per biomarker, for trend charts."""
+    t = _tables(spark, base)
+    return reporting.biomarker_monthly_trend(t.biomarker_results, t.analysis_reports)
+
+
+def deficiency_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Below-optimal share per biomarker within each age band and sex, from the measurement facts."""
+    t = _tables(spark, base)
+    facts = wh.measurement_fact_counts(t.biomarker_results, t.analysis_reports, t.patients)
+    return reporting.deficiency_by_cohort(facts, t.analysis_reports, t.patients, t.biomarker_thresholds)

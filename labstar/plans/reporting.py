@@ -176,3 +176,59 @@ def cohort_optimality(reports: DataFrame, patients: DataFrame) -> DataFrame:
         ratio(F.col("score_sum"), F.col("scored")).alias("mean_score"),
         ratio(F.col("flagged"), F.col("reports")).alias("red_flag_share"),
     )
+
+
+def biomarker_monthly_trend(results: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per biomarker and report month: results, mean stored value, below-optimal count and share.
+
+    Results are summed per (report, biomarker) before the report join, so a
+    report with very many readings reaches the join as one row.
+    """
+    stored = once_per_id(results.select("id", "report_id", "biomarker_name", "value", "optimality_status"))
+    per_pair = stored.groupBy("report_id", "biomarker_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("value").alias("valued"),
+        F.sum(F.col("value").cast("decimal(38,4)")).alias("total"),
+        F.count_if(F.col("optimality_status") == "BELOW_OPTIMAL").alias("below"),
+    )
+    months = reports.filter(F.col("report_date").isNotNull()).select(
+        F.col("id").alias("report_id"), month_start(F.col("report_date")).alias("month")
+    )
+    grouped = per_pair.join(months, "report_id").groupBy("biomarker_name", "month").agg(
+        F.sum("n").alias("results"), F.sum("valued").alias("valued"), F.sum("total").alias("total"), F.sum("below").alias("below_optimal")
+    )
+    return grouped.select(
+        "biomarker_name",
+        "month",
+        F.col("results").cast("bigint").alias("results"),
+        ratio(F.col("total"), F.col("valued")).alias("mean_value"),
+        F.col("below_optimal").cast("bigint").alias("below_optimal"),
+        ratio(F.col("below_optimal"), F.col("results")).alias("below_share"),
+    )
+
+
+def deficiency_by_cohort(fact_counts: DataFrame, reports: DataFrame, patients: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Below-optimal share per biomarker, age band and sex over the measurement facts.
+
+    ``fact_counts`` are measurement-fact measures per (report, biomarker name);
+    reports attach their patient, patients their cohort, and the catalogue
+    restricts to rule names, as the fact does.
+    """
+    owners = reports.select(F.col("id").alias("report_id"), "patient_id")
+    people = patients.select(F.col("id").alias("patient_id"), age_band(F.col("age")).alias("age_band"), "sex")
+    names = broadcast_if_small(thresholds.select(F.col("name").alias("biomarker_name")).distinct(), bound_by=thresholds)
+    grouped = (
+        fact_counts.join(owners, "report_id")
+        .join(people, "patient_id")
+        .join(names, "biomarker_name", "left_semi")
+        .groupBy(F.col("biomarker_name").alias("biomarker"), "age_band", "sex")
+        .agg(F.sum("measurements").cast("bigint").alias("measurements"), F.sum("is_below_optimal").cast("bigint").alias("below_optimal"))
+    )
+    return grouped.select(
+        "biomarker",
+        "age_band",
+        "sex",
+        "measurements",
+        "below_optimal",
+        percent_half_up(F.col("below_optimal"), F.col("measurements"), 1, 4).alias("pct_below_optimal"),
+    )

@@ -58,15 +58,24 @@ def normalise(rows, places: int = 6) -> list[tuple]:
 
 
 def sort_key(row):
-    return tuple((v is None, str(v)) for v in row)
+    return tuple((v is None, str(round(v, 3)) if isinstance(v, float) else str(v)) for v in row)
 
 
-def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, places: int = 6):
-    got = normalise([tuple(r) for r in spark_rows], places)
-    want = normalise(duck_rows, places)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
+    """Same rows (as a multiset unless ``ordered``); floats compare with a relative tolerance."""
+    got = normalise([tuple(r) for r in spark_rows], 12)
+    want = normalise(duck_rows, 12)
     if not ordered:
         got = sorted(got, key=sort_key)
         want = sorted(want, key=sort_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert _close(g, w), f"row {i}: {g} != {w}"
