@@ -42,6 +42,44 @@ def once_per_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     return df.distinct()
 
 
+_PROVEN: dict[tuple, bool] = {}
+
+
+def _file_stamps(df: DataFrame) -> tuple | None:
+    """(path, length, modification time) of every input file, or None when unknown."""
+    try:
+        files = sorted(df.inputFiles())
+        if not files:
+            return None
+        jvm = df.sparkSession.sparkContext._jvm
+        conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        stamps = []
+        for f in files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            status = path.getFileSystem(conf).getFileStatus(path)
+            stamps.append((f, int(status.getLen()), int(status.getModificationTime())))
+        return tuple(stamps)
+    except Exception:
+        return None
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading at most ``max_rows + 1``.
+
+    The answer is remembered for the same plan over the same, unchanged input
+    files (same length and modification time), so a static table is counted
+    once per session rather than once per join.
+    """
+    stamps = _file_stamps(df)
+    key = None if stamps is None else (df.semanticHash(), stamps, max_rows)
+    if key is not None and key in _PROVEN:
+        return _PROVEN[key]
+    answer = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _PROVEN[key] = answer
+    return answer
+
+
 def broadcast_if_small(df: DataFrame, bound_by: DataFrame | None = None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast-hint ``df`` only after checking its size bound.
 
@@ -51,8 +89,7 @@ def broadcast_if_small(df: DataFrame, bound_by: DataFrame | None = None, max_row
     check reads at most ``max_rows + 1`` rows. A larger side gets no hint and
     joins by shuffle, or by AQE's runtime choice from measured sizes.
     """
-    source = df if bound_by is None else bound_by
-    if source.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(df if bound_by is None else bound_by, max_rows):
         return F.broadcast(df)
     return df
 

@@ -264,7 +264,7 @@ def plan_ingest(
     submissions: DataFrame, thresholds: DataFrame, red_flags: DataFrame, patients: DataFrame, stored_reports: DataFrame
 ) -> IngestPlan:
     """Builds the ingest of a batch of submissions; fails when no rule is active."""
-    if active_rules(thresholds).limit(1).count() == 0:
+    if not active_rules(thresholds).take(1):
         raise ValueError("no active biomarker rule: refusing to ingest")
     rules = classification_rules(thresholds, red_flags)
     stored_ids = stored_reports.select(F.col("id").alias("report_id")).distinct()
