@@ -88,7 +88,9 @@ FACT_MEASUREMENT_COLUMNS = [
 
 
 def fact_analysis_build(spark: SparkSession, base: str) -> DataFrame:
-    return _warehouse(_tables(spark, base)).fact_analysis.select(*FACT_ANALYSIS_COLUMNS)
+    t = _tables(spark, base)
+    rows = wh.report_keys(t.analysis_reports, wh.dim_patient(t.patients), wh.dim_lab(t.analysis_reports))
+    return wh.fact_analysis(rows).select(*FACT_ANALYSIS_COLUMNS)
 
 
 def fact_measurement_build(spark: SparkSession, base: str) -> DataFrame:

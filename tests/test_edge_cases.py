@@ -321,3 +321,57 @@ def test_restarts_across_time_chunks(spark):
     rows = [("ingestions_total", labels, T0 + dt.timedelta(minutes=25 * i), v) for i, v in enumerate(values)]
     out = telemetry.instance_restarts(spark.createDataFrame(rows, METRIC_SAMPLES), chunk_seconds=3600).collect()[0]
     assert (out["samples"], out["restarts"]) == (6, 2)
+
+
+def test_published_star_gives_the_same_flagship(spark, sf001):
+    import tempfile
+
+    from labstar import jobs
+    from labstar.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    base = tempfile.mkdtemp(prefix="labstar-star-")
+    wh.full_refresh(spark, t.analysis_reports, t.biomarker_results, t.patients, t.biomarker_thresholds, base)
+    from_star = [tuple(r) for r in jobs.deficiency_frequency_published(spark, base).collect()]
+    direct = [tuple(r) for r in jobs.deficiency_frequency(spark, sf001).collect()]
+    assert from_star == direct
+
+
+def test_fact_builds_match_sql_apart_from_keys(spark, sf001):
+    from labstar import jobs
+    from tests.oracle import assert_same_rows, run_sql
+
+    fa = jobs.fact_analysis_build(spark, sf001)
+    dp, dl = jobs.dim_patient_build(spark, sf001), jobs.dim_lab_build(spark, sf001)
+    resolved = (
+        fa.join(dp.select("patient_key", "patient_uuid"), "patient_key", "left")
+        .join(dl, "lab_key", "left")
+        .select("analysis_uuid", "date_key", "patient_uuid", "lab_name", "optimality_score", "biological_age",
+                "total_biomarkers", "red_flag_count", "has_red_flags", "extraction_confidence")
+    )
+    _, want = run_sql(
+        sf001,
+        "SELECT a.id, CAST(year(report_date) * 10000 + month(report_date) * 100 + day(report_date) AS INTEGER), a.patient_id, a.lab_name, "
+        "optimality_score, biological_age, total_biomarkers, red_flag_count, has_red_flags, extraction_confidence "
+        "FROM analysis_reports a WHERE patient_id IN (SELECT id FROM patients)",
+    )
+    assert_same_rows(resolved.collect(), want)
+
+    fm = jobs.fact_measurement_build(spark, sf001)
+    db = jobs.dim_biomarker_build(spark, sf001)
+    measured = fm.join(db.select("biomarker_key", "name"), "biomarker_key").select(
+        "analysis_uuid", "name", "value", "optimality_gap", "is_below_optimal", "is_above_optimal", "is_optimal", "is_red_flag"
+    )
+    _, want = run_sql(
+        sf001,
+        "WITH r AS (SELECT DISTINCT ON (id) * FROM biomarker_results) "
+        "SELECT r.report_id, t.name, r.value, "
+        "CAST(CASE WHEN r.value < t.optimal_min THEN t.optimal_min - r.value WHEN r.value > t.optimal_max THEN r.value - t.optimal_max ELSE 0 END AS DECIMAL(12,4)), "
+        "CASE WHEN r.optimality_status = 'BELOW_OPTIMAL' THEN 1 ELSE 0 END, "
+        "CASE WHEN r.optimality_status = 'ABOVE_OPTIMAL' THEN 1 ELSE 0 END, "
+        "CASE WHEN r.optimality_status = 'OPTIMAL' THEN 1 ELSE 0 END, "
+        "CASE WHEN r.is_red_flag THEN 1 ELSE 0 END "
+        "FROM r JOIN biomarker_thresholds t ON t.name = r.biomarker_name "
+        "WHERE r.report_id IN (SELECT id FROM analysis_reports WHERE patient_id IN (SELECT id FROM patients))",
+    )
+    assert_same_rows(measured.collect(), want)
