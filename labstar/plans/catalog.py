@@ -13,15 +13,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labstar.functions.ids import stable_id
 from labstar.functions.numeric import round4
 
 
 def derived_id(kind: str, key: Column) -> Column:
-    """A stable 36-character id (8-4-4-4-12 hex) from a kind and a natural key."""
-    h = F.md5(F.concat(F.lit(kind + ":"), key))
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
-    )
+    """A stable id for an inserted rule row, derived from its name."""
+    return stable_id(kind, key)
 
 
 def _first_line(sheet: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ so a report never spans two batches. The steps are:
 5. per report: result count, red flags and the half-even optimality score;
    a report with nothing kept is rejected.
 
-Result ids are the submitted measurement ids (or report id and position), so
-a replayed submission produces identical rows.
+Result ids derive from the report id, the position in the list and the
+submitted measurement id: unique per stored row even when a submitted
+measurement id recurs in another report, and identical when a submission is
+replayed.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstar.functions.classify import MEASURE, OPTIMAL, VALUE_LIMIT, optimality_status, red_flag
+from labstar.functions.ids import stable_id
 from labstar.functions.numeric import percent_half_even
 from labstar.operators.rows import distinct_rows
 from labstar.operators.rules import active_rules, classification_rules, explode_measurements
@@ -98,7 +101,7 @@ def result_rows(accepted: DataFrame, rules: DataFrame) -> DataFrame:
     m = classified_measurements(heads, rules).filter("kept")
     created = heads.select("report_id", F.col("received_at").alias("created_at"))
     return m.join(created, "report_id").select(
-        F.coalesce(F.col("measurement_id"), F.concat_ws(":", F.col("report_id"), F.col("position").cast("string"))).alias("id"),
+        stable_id("result", F.col("report_id"), F.col("position"), F.col("measurement_id")).alias("id"),
         "report_id",
         "biomarker_name",
         F.col("stored_value").alias("value"),

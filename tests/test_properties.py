@@ -92,3 +92,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
         few = sorted((r[1:] for r in few), key=str)
         many = sorted((r[1:] for r in many), key=str)
     assert few == many
+
+
+def test_ingest_keeps_keys_unique_on_dirty_tables(spark, data_root):
+    base = f"{data_root}/odd"
+    t = Tables(spark, base)
+    plan = ingest_plan.plan_ingest(t.submissions, t.biomarker_thresholds, t.red_flag_thresholds, t.patients, t.analysis_reports)
+    run = store.new_run(tempfile.mkdtemp(prefix="labstar-ingest-"))
+    written = ingest_plan.ingest_to_run(spark, plan, run)
+    results, reports = written["biomarker_results"], written["analysis_reports"]
+    assert results.count() == results.select("id").distinct().count()
+    assert reports.count() == reports.select("id").distinct().count()
+    assert results.join(reports.select(F.col("id").alias("report_id")), "report_id", "left_anti").count() == 0
+    assert reports.join(t.analysis_reports.select("id"), "id", "left_semi").count() == 0
+    patients = written["patients"]
+    assert patients.join(t.patients.select("id"), "id", "left_semi").count() == 0
+    assert patients.count() == patients.select("pseudonym").distinct().count()
