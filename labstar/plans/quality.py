@@ -34,7 +34,7 @@ MAX_LENGTH = {
 }
 
 
-def _checks(table: str) -> list[tuple[str, str, Column]]:
+def _rules_of(table: str) -> list[tuple[str, str, Column]]:
     rules: list[tuple[str, str, Column]] = []
     for column in NOT_NULL.get(table, []):
         rules.append(("not_null", column, F.col(column).isNull()))
@@ -59,7 +59,7 @@ def table_violations(df: DataFrame, table: str) -> DataFrame:
         F.array(
             *[
                 F.when(bad, F.struct(F.lit(name).alias("constraint_name"), F.lit(column).alias("column_name")))
-                for name, column, bad in _checks(table)
+                for name, column, bad in _rules_of(table)
             ]
         )
     )
