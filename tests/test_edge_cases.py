@@ -375,3 +375,23 @@ def test_fact_builds_match_sql_apart_from_keys(spark, sf001):
         "WHERE r.report_id IN (SELECT id FROM analysis_reports WHERE patient_id IN (SELECT id FROM patients))",
     )
     assert_same_rows(measured.collect(), want)
+
+
+def test_refresh_audit_matches_independent_counts(spark, sf001):
+    import tempfile
+
+    from labstar import jobs
+    from labstar.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    _, audit = wh.full_refresh(
+        spark, t.analysis_reports, t.biomarker_results, t.patients, t.biomarker_thresholds, tempfile.mkdtemp(prefix="labstar-audit-")
+    )
+    got = {r["table_name"]: r["rows"] for r in audit.collect()}
+    counts = jobs.warehouse_row_counts(spark, sf001).collect()[0]
+    assert got["dim_date"] == counts["dim_date"]
+    assert got["fact_analysis"] == counts["fact_analysis"]
+    assert got["fact_biomarker_measurement"] == counts["fact_biomarker_measurement"]
+    assert got["dim_lab"] == jobs.dim_lab_build(spark, sf001).count()
+    assert got["dim_patient"] == t.patients.count()
+    assert got["dim_biomarker"] == t.biomarker_thresholds.count()

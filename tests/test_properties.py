@@ -66,6 +66,7 @@ def _job_functions():
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+PAIRWISE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 @pytest.mark.parametrize("name", sorted(n for n, _ in _job_functions() if not n.endswith("_stream")))
@@ -73,6 +74,7 @@ def test_plans_stay_in_the_jvm(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), name
+    assert not any(node in plan for node in PAIRWISE_JOINS), name
 
 
 @pytest.mark.parametrize(
