@@ -41,10 +41,6 @@ def _tables(spark: SparkSession, base: str) -> Tables:
 # --- warehouse -------------------------------------------------------------
 
 
-def _warehouse(t: Tables) -> wh.Warehouse:
-    return wh.build_warehouse(t.analysis_reports, t.biomarker_results, t.patients, t.biomarker_thresholds)
-
-
 def deficiency_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Which biomarkers are most often below optimal, from the measurement facts built over the tables."""
     t = _tables(spark, base)
@@ -94,7 +90,10 @@ def fact_analysis_build(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_measurement_build(spark: SparkSession, base: str) -> DataFrame:
-    return _warehouse(_tables(spark, base)).fact_biomarker_measurement.select(*FACT_MEASUREMENT_COLUMNS)
+    t = _tables(spark, base)
+    rows = wh.report_keys(t.analysis_reports, wh.dim_patient(t.patients), wh.dim_lab(t.analysis_reports))
+    measured = wh.measurement_rows(t.biomarker_results, rows, wh.dim_biomarker(t.biomarker_thresholds), rules_bound=t.biomarker_thresholds)
+    return wh.fact_measurement(measured).select(*FACT_MEASUREMENT_COLUMNS)
 
 
 def warehouse_full_refresh(spark: SparkSession, base: str) -> DataFrame:
