@@ -110,3 +110,33 @@ def test_ingest_keeps_keys_unique_on_dirty_tables(spark, data_root):
     patients = written["patients"]
     assert patients.join(t.patients.select("id"), "id", "left_semi").count() == 0
     assert patients.count() == patients.select("pseudonym").distinct().count()
+
+
+def test_hot_report_join_is_split_at_run_time(spark, data_root):
+    """With sort-merge joins forced and small skew thresholds (standing in for
+    cluster-sized partitions), the join of results to their reports splits the
+    partition of the report that holds a tenth of all results."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = jobs.fact_measurement_build(spark, f"{data_root}/sf0.1")
+        rows = len(df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert rows > 0
+    assert "SortMergeJoin(skew=true)" in plan
