@@ -105,8 +105,10 @@ def top_red_flag_patients(results: DataFrame, reports: DataFrame, patients: Data
         F.count(F.lit(1)).alias("red_flags"), F.count_distinct("report_id").alias("reports")
     )
     top = per_patient.orderBy(F.col("red_flags").desc(), F.col("patient_id").asc()).limit(limit)
-    names = patients.groupBy(F.col("id").alias("patient_id")).agg(F.min("pseudonym").alias("pseudonym"))
-    ranked = top.join(names, "patient_id", "left").withColumn(
+    # The ranked side holds at most ``limit`` rows, so broadcasting it into a
+    # scan of patients is bounded; every ranked patient is a known patient.
+    names = patients.select(F.col("id").alias("patient_id"), "pseudonym").join(F.broadcast(top), "patient_id")
+    ranked = names.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("red_flags").desc(), F.col("patient_id").asc())).cast("int")
     )
     return ranked.select("rank", "patient_id", "pseudonym", "red_flags", "reports")
