@@ -159,7 +159,7 @@ def new_patient_rows(submissions: DataFrame, patients: DataFrame) -> DataFrame:
     invalid age or sex, a missing or over-long pseudonym, or a pseudonym that an
     existing patient or an earlier candidate already holds.
     """
-    known = patients.select(F.col("id").alias("patient_id")).distinct()
+    known = patients.select(F.col("id").alias("patient_id"))
     candidates = submissions.filter(F.col("patient").isNotNull() & F.col("patient_id").isNotNull()).join(
         known, "patient_id", "left_anti"
     )
@@ -170,7 +170,7 @@ def new_patient_rows(submissions: DataFrame, patients: DataFrame) -> DataFrame:
     valid = first.filter(
         valid_subject(F.col("patient")) & pseud.isNotNull() & (F.length(pseud) <= 40)
     ).withColumn("pseudonym", pseud)
-    taken = patients.select("pseudonym").filter(F.col("pseudonym").isNotNull()).distinct()
+    taken = patients.select("pseudonym").filter(F.col("pseudonym").isNotNull())
     earliest = candidates.groupBy(F.col("patient.pseudonym").alias("pseudonym")).agg(
         F.min("received_at").alias("first_claim")
     )
@@ -301,7 +301,7 @@ def write_ingest(
     reports = report_rows(staged.accepted, report_totals(results))
     reports.write.mode(mode).parquet(path_for("analysis_reports"))
     stored = spark.read.parquet(path_for("analysis_reports"))
-    newcomers = staged.new_patients.join(stored.select(F.col("patient_id").alias("id")).distinct(), "id", "left_semi")
+    newcomers = staged.new_patients.join(stored.select(F.col("patient_id").alias("id")), "id", "left_semi")
     newcomers.write.mode(mode).parquet(path_for("patients"))
     plan.quarantine.write.mode(mode).parquet(path_for("quarantine"))
     store.remove_own(spark, staging)

@@ -22,7 +22,7 @@ def patient_latest_report(patients: DataFrame, reports: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reports"),
         F.max(F.struct("report_date", "created_at", "id", "lab_name", "optimality_score", "has_red_flags")).alias("r"),
     )
-    return latest.join(patients.select(F.col("id").alias("patient_id")).distinct(), "patient_id", "left_semi").select(
+    return latest.join(patients.select(F.col("id").alias("patient_id")), "patient_id", "left_semi").select(
         "patient_id",
         "reports",
         F.col("r.id").alias("report_id"),
@@ -37,7 +37,7 @@ def patient_score_trend(patients: DataFrame, reports: DataFrame) -> DataFrame:
     """Score change between a patient's first and latest scored report (two or more needed)."""
     scored = reports.filter(
         F.col("patient_id").isNotNull() & F.col("report_date").isNotNull() & F.col("optimality_score").isNotNull()
-    ).join(patients.select(F.col("id").alias("patient_id")).distinct(), "patient_id", "left_semi")
+    ).join(patients.select(F.col("id").alias("patient_id")), "patient_id", "left_semi")
     order = F.struct("report_date", "created_at", "id", "optimality_score")
     trend = scored.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("scored_reports"), F.min(order).alias("first"), F.max(order).alias("last")
@@ -54,7 +54,7 @@ def patient_score_trend(patients: DataFrame, reports: DataFrame) -> DataFrame:
 
 def _results_with_patient(results: DataFrame, reports: DataFrame, patients: DataFrame) -> DataFrame:
     owners = reports.select(F.col("id").alias("report_id"), "patient_id", "report_date").join(
-        patients.select(F.col("id").alias("patient_id")).distinct(), "patient_id", "left_semi"
+        patients.select(F.col("id").alias("patient_id")), "patient_id", "left_semi"
     )
     return once_per_id(results).join(owners, "report_id")
 
