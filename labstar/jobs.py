@@ -543,6 +543,12 @@ def ingestion_counters_stream(spark: SparkSession, base: str) -> DataFrame:
 # --- further analyses --------------------------------------------------------------
 
 
+def patient_erasure_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per erased patient, the report and result rows the erasure removes, for the erasure record."""
+    t = _tables(spark, base)
+    return lifecycle.erasure_audit(t.patient_updates, t.patients, t.analysis_reports, t.biomarker_results)
+
+
 def biomarker_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
     """Monthly results, mean value and below-optimal share per biomarker, for trend charts."""
     t = _tables(spark, base)

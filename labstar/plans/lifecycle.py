@@ -58,6 +58,37 @@ def cascade_delete(
     return kept, summary
 
 
+def erasure_audit(updates: DataFrame, patients: DataFrame, reports: DataFrame, results: DataFrame) -> DataFrame:
+    """The erasure record: per erased patient, the report and result rows removed.
+
+    One row per existing patient named by a DELETE request, with zero counts
+    when the patient has no reports; the sums over all patients equal the
+    deleted counts of ``cascade_delete``. Results are counted per report first
+    (map-side partial aggregates), so a report holding a large share of all
+    results reaches the join with the erased reports as a single row.
+    """
+    erased = erased_patient_ids(updates, patients).withColumnRenamed("id", "patient_id")
+    gone = reports.join(broadcast_if_small(erased, bound_by=updates), "patient_id", "left_semi").select(
+        F.col("id").alias("report_id"), "patient_id"
+    )
+    report_rows = gone.groupBy("patient_id").agg(F.count(F.lit(1)).alias("report_rows_removed"))
+    per_report = results.filter(F.col("report_id").isNotNull()).groupBy("report_id").agg(F.count(F.lit(1)).alias("rows"))
+    result_rows = (
+        per_report.join(gone.distinct(), "report_id")
+        .groupBy("patient_id")
+        .agg(F.sum("rows").alias("result_rows_removed"))
+    )
+    return (
+        erased.join(report_rows, "patient_id", "left")
+        .join(result_rows, "patient_id", "left")
+        .select(
+            "patient_id",
+            F.coalesce("report_rows_removed", F.lit(0)).alias("report_rows_removed"),
+            F.coalesce("result_rows_removed", F.lit(0)).alias("result_rows_removed"),
+        )
+    )
+
+
 def valid_age(age: F.Column) -> F.Column:
     return age.isNull() | age.between(0, 120)
 

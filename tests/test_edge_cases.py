@@ -395,3 +395,23 @@ def test_refresh_audit_matches_independent_counts(spark, sf001):
     assert got["dim_lab"] == jobs.dim_lab_build(spark, sf001).count()
     assert got["dim_patient"] == t.patients.count()
     assert got["dim_biomarker"] == t.biomarker_thresholds.count()
+
+
+def test_erasure_audit_counts_rows_per_erased_patient(spark):
+    """Hand-built erasure: a patient without reports, an unknown id, repeated and
+    lower-case requests, a report without results and one holding most results."""
+    t = dt.datetime(2026, 1, 1)
+    updates = spark.createDataFrame(
+        [("p1", "DELETE", t), ("p1", "delete", t), ("p2", "Delete", t), ("p9", "DELETE", t), ("p3", "UPDATE", t)],
+        "patient_id string, op string, changed_at timestamp",
+    )
+    patients = spark.createDataFrame([("p1",), ("p2",), ("p3",)], "id string")
+    reports = spark.createDataFrame([("r1", "p1"), ("r2", "p1"), ("r3", "p3"), ("r4", None)], "id string, patient_id string")
+    rows = [("r1",)] * 50 + [("r3",)] * 2 + [("r4",), (None,), ("r9",)]
+    results = spark.createDataFrame(rows, "report_id string")
+    got = {r["patient_id"]: (r["report_rows_removed"], r["result_rows_removed"]) for r in lifecycle.erasure_audit(updates, patients, reports, results).collect()}
+    assert got == {"p1": (2, 50), "p2": (0, 0)}
+    _, summary = lifecycle.cascade_delete(updates, patients, reports, results)
+    deleted = {r["table_name"]: r["deleted"] for r in summary.collect()}
+    assert deleted["analysis_reports"] == sum(v[0] for v in got.values())
+    assert deleted["biomarker_results"] == sum(v[1] for v in got.values())
