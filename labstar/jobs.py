@@ -555,6 +555,12 @@ def biomarker_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
     return reporting.biomarker_monthly_trend(t.biomarker_results, t.analysis_reports)
 
 
+def biological_risk_score(spark: SparkSession, base: str) -> DataFrame:
+    """Per-patient risk score: own below-optimal shares weighted by population deficiency frequencies."""
+    t = _tables(spark, base)
+    return reporting.biological_risk_score(t.biomarker_results, t.analysis_reports, t.biomarker_thresholds)
+
+
 def deficiency_by_cohort(spark: SparkSession, base: str) -> DataFrame:
     """Below-optimal share per biomarker within each age band and sex, from the measurement facts."""
     t = _tables(spark, base)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstar.functions.calendar import age_band, month_start
-from labstar.functions.classify import is_true
+from labstar.functions.classify import BELOW, is_true
 from labstar.functions.numeric import percent_half_up, ratio
 from labstar.operators.rows import broadcast_if_small, once_per_id
 from labstar.plans.warehouse import known_reports
@@ -232,3 +232,55 @@ def deficiency_by_cohort(fact_counts: DataFrame, reports: DataFrame, patients: D
         "below_optimal",
         percent_half_up(F.col("below_optimal"), F.col("measurements"), 1, 4).alias("pct_below_optimal"),
     )
+
+
+def biological_risk_score(results: DataFrame, reports: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per patient: biomarkers tested, measurements, below-optimal and red-flag counts, risk score.
+
+    The score (0 to 100) averages the patient's own below-optimal share per
+    catalogue biomarker, weighting each biomarker by its population deficiency
+    frequency, so the deficiencies that are most common across all patients
+    drive it most; a patient tested only on biomarkers that nobody is deficient
+    in scores 0. Results count once per id and belong to the patient of their
+    report. Results are aggregated per (report, biomarker) before the report
+    join, so a hot report reaches that join as a few rows; the population
+    frequencies have at most one row per catalogue name and are broadcast
+    behind that bound.
+    """
+    names = broadcast_if_small(thresholds.select(F.col("name").alias("biomarker_name")).distinct(), bound_by=thresholds)
+    stored = once_per_id(results.select("id", "report_id", "biomarker_name", "optimality_status", "is_red_flag"))
+    per_report = (
+        stored.join(names, "biomarker_name", "left_semi")
+        .groupBy("report_id", "biomarker_name")
+        .agg(
+            F.count(F.lit(1)).alias("measurements"),
+            F.count_if(F.col("optimality_status") == BELOW).alias("below"),
+            F.count_if(is_true(F.col("is_red_flag"))).alias("red"),
+        )
+    )
+    owners = once_per_id(reports.filter(F.col("patient_id").isNotNull()).select("id", "patient_id")).withColumnRenamed("id", "report_id")
+    per_pair = (
+        per_report.join(owners, "report_id")
+        .groupBy("patient_id", "biomarker_name")
+        .agg(F.sum("measurements").alias("measurements"), F.sum("below").alias("below"), F.sum("red").alias("red"))
+    )
+    population = per_pair.groupBy("biomarker_name").agg(ratio(F.sum("below"), F.sum("measurements")).alias("frequency"))
+    weighted = per_pair.join(broadcast_if_small(population, bound_by=thresholds), "biomarker_name").withColumn(
+        "share", ratio(F.col("below"), F.col("measurements"))
+    )
+    per_patient = weighted.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("biomarkers_tested"),
+        F.sum("measurements").cast("bigint").alias("measurements"),
+        F.sum("below").cast("bigint").alias("below_optimal"),
+        F.sum("red").cast("bigint").alias("red_flags"),
+        F.sum(F.col("share") * F.col("frequency")).alias("weighted"),
+        F.sum("frequency").alias("weight"),
+    )
+    return per_patient.select(
+        "patient_id",
+        "biomarkers_tested",
+        "measurements",
+        "below_optimal",
+        "red_flags",
+        F.coalesce(F.lit(100.0) * ratio(F.col("weighted"), F.col("weight")), F.lit(0.0)).alias("risk_score"),
+    )

@@ -415,3 +415,30 @@ def test_erasure_audit_counts_rows_per_erased_patient(spark):
     deleted = {r["table_name"]: r["deleted"] for r in summary.collect()}
     assert deleted["analysis_reports"] == sum(v[0] for v in got.values())
     assert deleted["biomarker_results"] == sum(v[1] for v in got.values())
+
+
+def test_risk_score_weights_own_shares_by_population_frequency(spark):
+    """Hand-worked score: copies count once, names outside the catalogue and
+    reports without a patient are left out, repeated report rows count once."""
+    thresholds = spark.createDataFrame([("A",), ("B",)], "name string")
+    reports = spark.createDataFrame([("r1", "p1"), ("r2", "p2"), ("r3", None), ("r4", "p3"), ("r4", "p3")], "id string, patient_id string")
+    results = spark.createDataFrame(
+        [
+            ("x1", "r1", "A", "BELOW_OPTIMAL", False),
+            ("x1", "r1", "A", "BELOW_OPTIMAL", False),
+            ("x2", "r1", "A", "OPTIMAL", None),
+            ("x3", "r1", "B", "BELOW_OPTIMAL", False),
+            ("x4", "r1", "C", "BELOW_OPTIMAL", True),
+            ("x5", "r2", "A", "OPTIMAL", False),
+            ("x6", "r2", "B", "OPTIMAL", False),
+            ("x7", "r3", "A", "BELOW_OPTIMAL", True),
+            ("x8", "r4", "B", "BELOW_OPTIMAL", True),
+        ],
+        "id string, report_id string, biomarker_name string, optimality_status string, is_red_flag boolean",
+    )
+    got = {r["patient_id"]: tuple(r)[1:] for r in reporting.biological_risk_score(results, reports, thresholds).collect()}
+    assert set(got) == {"p1", "p2", "p3"}
+    # Population frequencies: A 1 of 3, B 2 of 3; p1's shares are A 1/2 and B 1.
+    assert got["p1"][:4] == (2, 3, 2, 0) and got["p1"][4] == pytest.approx(100 * (0.5 / 3 + 2 / 3))
+    assert got["p2"] == (2, 2, 0, 0, 0.0)
+    assert got["p3"][:4] == (1, 1, 1, 1) and got["p3"][4] == pytest.approx(100.0)
