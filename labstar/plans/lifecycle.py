@@ -63,16 +63,24 @@ def erasure_audit(updates: DataFrame, patients: DataFrame, reports: DataFrame, r
 
     One row per existing patient named by a DELETE request, with zero counts
     when the patient has no reports; the sums over all patients equal the
-    deleted counts of ``cascade_delete``. Results are counted per report first
-    (map-side partial aggregates), so a report holding a large share of all
-    results reaches the join with the erased reports as a single row.
+    deleted counts of ``cascade_delete``. Results are first reduced to those of
+    erased reports by a semi-join: the erased reports are usually few, and AQE
+    broadcasts them from their measured size, making the reduction a map-side
+    filter; otherwise it splits a hot report's partition at run time. The
+    survivors are counted per report with map-side partial aggregates before
+    the patients attach.
     """
     erased = erased_patient_ids(updates, patients).withColumnRenamed("id", "patient_id")
     gone = reports.join(broadcast_if_small(erased, bound_by=updates), "patient_id", "left_semi").select(
         F.col("id").alias("report_id"), "patient_id"
     )
     report_rows = gone.groupBy("patient_id").agg(F.count(F.lit(1)).alias("report_rows_removed"))
-    per_report = results.filter(F.col("report_id").isNotNull()).groupBy("report_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_report = (
+        results.select("report_id")
+        .join(gone.select("report_id"), "report_id", "left_semi")
+        .groupBy("report_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
     result_rows = (
         per_report.join(gone.distinct(), "report_id")
         .groupBy("patient_id")
