@@ -8,6 +8,7 @@ push filters and column pruning straight into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from labstar.sources.schemas import TABLES
 
@@ -24,18 +25,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """File-stream scan of one table with its declared schema.
+    """File-stream scan of one table with its declared schema."""
+    return read_files_as_stream(spark, table_path(base, name), TABLES[name], max_files_per_trigger)
+
+
+def read_files_as_stream(
+    spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """File-stream scan of one Parquet file, or of a directory of part files.
 
     The file source needs a directory or a glob; a bracketed glob on the final
-    dot matches a single-file table as well as a directory of part files.
+    dot matches a single file.
     """
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(base, name)
     head, _, tail = path.rpartition(".")
-    glob = f"{head}[.]{tail}"
-    return reader.parquet(glob if not _is_directory(spark, path) else path)
+    return reader.parquet(path if _is_directory(spark, path) else f"{head}[.]{tail}")
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
