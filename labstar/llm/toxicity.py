@@ -7,14 +7,13 @@ counted over all documents, picks the likeliest path through the lattice by
 Viterbi decoding, and the restored text is what gets scored.
 
 The score is a logistic regression over stems of restored words: whether they occur
-and how densely. Its stems and weights are
-learned from at most `TRAINING_ROWS` labelled documents, picked by a hash of their
-id; documents whose crc32 of the id leaves 0 modulo 5 are held out and never
-learned from. Only the text enters a score.
+and how densely. Its stems and weights are learned from at most `TRAINING_ROWS`
+labelled documents, picked by a hash of their id; documents whose crc32 of the id
+leaves 0 modulo 5 are held out and never learned from. Only the text enters a score.
 
 Defined results: null and empty texts get the score of a text without any telling
-word; if all known labels are equal, every score is that label (0 if there are none); labels that are null are ignored and repeated labels count
-once (toxic if any says so); repeated documents give repeated results; other
+word; if all known labels are equal, every score is that label (0 if there are none);
+null labels are ignored and repeated labels count once (toxic if any says so); repeated documents give repeated results; other
 columns are ignored.
 """
 
