@@ -24,7 +24,7 @@ from labstar.plans import reporting
 from labstar.plans import results as result_plans
 from labstar.plans import telemetry
 from labstar.plans import warehouse as wh
-from labstar.session import apply_defaults, fresh_dir
+from labstar.session import apply_defaults, disk_backed_state, fresh_dir
 from labstar.sources import store
 from labstar.sources.tables import Tables, read_stream
 from labstar.streaming import counters as stream_counters
@@ -192,13 +192,14 @@ def submission_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def register_new_patients(spark: SparkSession, base: str) -> DataFrame:
-    """Subjects first seen in submissions, appended to a copy of patients in a fresh run."""
+    """Subjects first seen in submissions, and the patients table with them, in a fresh run."""
     t = _tables(spark, base)
     rows = ingest_plan.new_patient_rows(t.submissions, t.patients)
     run = store.new_run(fresh_dir(spark, "patients"))
     rows.write.parquet(f"{run}/patients_added")
-    store.publish(spark, run)
     added = spark.read.parquet(f"{run}/patients_added")
+    t.patients.unionByName(added).write.parquet(f"{run}/patients")
+    store.publish(spark, run)
     return added.select("id", "pseudonym", "age", "sex", "segment")
 
 
@@ -401,10 +402,9 @@ def retention_sweep(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     swept = lifecycle.retention_sweep(t.object_manifest, AS_OF, days=1)
     run = fresh_dir(spark, "retention")
-    swept.write.partitionBy("expired").parquet(run)
-    kept = spark.read.parquet(f"{run}/expired=false").withColumn("expired", F.lit(False))
-    gone = spark.read.parquet(f"{run}/expired=true").withColumn("expired", F.lit(True))
-    return kept.unionByName(gone)
+    swept.where("NOT expired").write.parquet(f"{run}/kept")
+    swept.where("expired").write.parquet(f"{run}/expired")
+    return spark.read.schema(swept.schema).parquet(f"{run}/kept", f"{run}/expired")
 
 
 def pseudonymise_patients(spark: SparkSession, base: str) -> DataFrame:
@@ -499,7 +499,9 @@ def ingest_submissions_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def _complete(spark: SparkSession, query: DataFrame, label: str, transform=None) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, label)
-    sink.run_to_completion(query, checkpoint, sink.batch_writer(out, transform), "complete")
+    # These totals remember every row ever seen, so their state must not live in memory.
+    with disk_backed_state(spark):
+        sink.run_to_completion(query, checkpoint, sink.batch_writer(out, transform), "complete")
     return sink.read_last_batch(spark, out)
 
 

@@ -82,9 +82,10 @@ def classification_rules(thresholds: DataFrame, red_flags: DataFrame) -> DataFra
 def explode_measurements(submissions: DataFrame) -> DataFrame:
     """One row per submitted measurement; NULL or empty lists give no rows."""
     return submissions.select(
-        "report_id", F.posexplode("measurements").alias("position", "m")
+        "report_id", "received_at", F.posexplode("measurements").alias("position", "m")
     ).select(
         "report_id",
+        "received_at",
         "position",
         F.col("m.id").alias("measurement_id"),
         F.col("m.biomarker_name").alias("biomarker_name"),

@@ -82,6 +82,7 @@ def classified_measurements(submissions: DataFrame, rules: DataFrame) -> DataFra
     reason = F.when(~has_rule, F.lit("unknown_biomarker")).when(~in_range, F.lit("value_out_of_range"))
     return matched.select(
         "report_id",
+        "received_at",
         "position",
         "measurement_id",
         "biomarker_name",
@@ -98,9 +99,7 @@ def classified_measurements(submissions: DataFrame, rules: DataFrame) -> DataFra
 def result_rows(accepted: DataFrame, rules: DataFrame) -> DataFrame:
     """Stored result rows for the kept measurements of accepted submissions."""
     heads = accepted.select("report_id", "received_at", "measurements")
-    m = classified_measurements(heads, rules).filter("kept")
-    created = heads.select("report_id", F.col("received_at").alias("created_at"))
-    return m.join(created, "report_id").select(
+    return classified_measurements(heads, rules).filter("kept").select(
         stable_id("result", F.col("report_id"), F.col("position"), F.col("measurement_id")).alias("id"),
         "report_id",
         "biomarker_name",
@@ -109,7 +108,7 @@ def result_rows(accepted: DataFrame, rules: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("lab_status"),
         "optimality_status",
         "is_red_flag",
-        "created_at",
+        F.col("received_at").alias("created_at"),
     )
 
 
@@ -124,31 +123,34 @@ def report_totals(results: DataFrame) -> DataFrame:
 
 
 def report_rows(accepted: DataFrame, totals: DataFrame) -> DataFrame:
-    """Stored report headers; only submissions with at least one kept result."""
+    """Stored report headers; only submissions with at least one kept result.
+
+    Counts beyond the header's smallint columns are stored as NULL; the results
+    and the receipts still have them all."""
     return accepted.join(totals, "report_id").select(
         F.col("report_id").alias("id"),
         "patient_id",
         "lab_name",
         "report_date",
-        F.col("biomarkers").cast("smallint").alias("total_biomarkers"),
+        F.col("biomarkers").try_cast("smallint").alias("total_biomarkers"),
         "optimality_score",
         "biological_age",
         (F.col("red_flags") > 0).alias("has_red_flags"),
-        F.col("red_flags").cast("smallint").alias("red_flag_count"),
+        F.col("red_flags").try_cast("smallint").alias("red_flag_count"),
         "extraction_confidence",
         F.col("received_at").alias("created_at"),
     )
 
 
-def receipts(reports: DataFrame) -> DataFrame:
+def receipts(accepted: DataFrame, totals: DataFrame) -> DataFrame:
     """One receipt per accepted report."""
-    return reports.select(
-        F.col("id").alias("report_id"),
+    return accepted.join(totals, "report_id").select(
+        "report_id",
         "lab_name",
         "optimality_score",
         "biological_age",
-        F.col("red_flag_count").cast("int").alias("red_flags"),
-        F.col("total_biomarkers").cast("int").alias("biomarkers"),
+        F.col("red_flags").cast("int").alias("red_flags"),
+        F.col("biomarkers").cast("int").alias("biomarkers"),
     )
 
 
@@ -257,31 +259,39 @@ class IngestPlan:
 
     @property
     def receipts(self) -> DataFrame:
-        return receipts(self.reports)
+        return receipts(self.accepted, report_totals(self.results))
 
     def with_accepted(self, accepted: DataFrame) -> "IngestPlan":
         return IngestPlan(accepted=accepted, rules=self.rules, patients=self.patients, quarantine=self.quarantine)
 
 
 def plan_ingest(
-    submissions: DataFrame, thresholds: DataFrame, red_flags: DataFrame, patients: DataFrame, stored_reports: DataFrame
+    submissions: DataFrame,
+    thresholds: DataFrame,
+    red_flags: DataFrame,
+    patients: DataFrame,
+    stored_reports: DataFrame,
+    added_patients: DataFrame | None = None,
 ) -> IngestPlan:
-    """Builds the ingest of a batch of submissions; fails when no rule is active."""
+    """Builds the ingest of a batch of submissions; fails when no rule is active.
+
+    ``added_patients`` are subjects that earlier batches of the same ingest
+    added: they are not inserted again, but they make no submission valid."""
     if not active_rules(thresholds).take(1):
         raise ValueError("no active biomarker rule: refusing to ingest")
     rules = classification_rules(thresholds, red_flags)
-    stored_ids = stored_reports.select(F.col("id").alias("report_id")).distinct()
-    fresh = first_per_report(submissions).join(stored_ids, "report_id", "left_anti")
+    picked = first_per_report(submissions)
+    fresh = picked.join(stored_reports.select(F.col("id").alias("report_id")), "report_id", "left_anti")
     accepted = with_subject_check(fresh, patients).filter("subject_ok").select(*SUBMISSION_COLUMNS)
     return IngestPlan(
         accepted=accepted,
         rules=rules,
-        patients=patients,
+        patients=patients if added_patients is None else patients.unionByName(added_patients),
         quarantine=quarantine(submissions, rules, patients, stored_reports),
     )
 
 
-INGEST_TABLES = ("biomarker_results", "analysis_reports", "patients", "quarantine")
+INGEST_TABLES = ("biomarker_results", "analysis_reports", "receipts", "patients", "quarantine")
 
 
 def write_ingest(
@@ -291,23 +301,21 @@ def write_ingest(
     the per-report pick, stored-id and subject joins); results, headers and new
     patients are then built on the staged rows, headers from the *written*
     results. ``path_for(table)`` names each output folder; the staging folder
-    is removed at the end. Returns the written tables read back, plus the
-    receipts, which are a projection of the stored headers."""
+    is removed at the end. Returns the written tables read back."""
     staging = path_for("_staging")
     plan.accepted.write.mode("overwrite").parquet(staging)
     staged = plan.with_accepted(spark.read.parquet(staging))
     staged.results.write.mode(mode).parquet(path_for("biomarker_results"))
     results = spark.read.parquet(path_for("biomarker_results"))
-    reports = report_rows(staged.accepted, report_totals(results))
-    reports.write.mode(mode).parquet(path_for("analysis_reports"))
+    totals = report_totals(results)
+    report_rows(staged.accepted, totals).write.mode(mode).parquet(path_for("analysis_reports"))
+    receipts(staged.accepted, totals).write.mode(mode).parquet(path_for("receipts"))
     stored = spark.read.parquet(path_for("analysis_reports"))
     newcomers = staged.new_patients.join(stored.select(F.col("patient_id").alias("id")), "id", "left_semi")
     newcomers.write.mode(mode).parquet(path_for("patients"))
     plan.quarantine.write.mode(mode).parquet(path_for("quarantine"))
     store.remove_own(spark, staging)
-    written = {name: spark.read.parquet(path_for(name)) for name in INGEST_TABLES}
-    written["receipts"] = receipts(written["analysis_reports"])
-    return written
+    return {name: spark.read.parquet(path_for(name)) for name in INGEST_TABLES}
 
 
 def ingest_to_run(spark: SparkSession, plan: IngestPlan, run: str, strict: bool = False) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labstar.functions.numeric import round4
 from labstar.functions.privacy import pseudonym
-from labstar.operators.rows import broadcast_if_small
+from labstar.operators.rows import broadcast_if_small, once_per_id
 
 
 def erased_patient_ids(updates: DataFrame, patients: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def update_thresholds(sheet: DataFrame, thresholds: DataFrame, now: dt.datetime)
 
 def retention_sweep(manifest: DataFrame, as_of: dt.datetime, days: int = 1) -> DataFrame:
     """One row per object: expired when created_at + days <= as_of (exactly one day old is expired)."""
-    objects = manifest.dropDuplicates(["object_id"])
+    objects = once_per_id(manifest.select("object_id", "created_at", "size_bytes"), "object_id")
     expired = F.col("created_at") + F.make_interval(days=F.lit(days)) <= F.lit(as_of)
     return objects.select("object_id", "created_at", "size_bytes", expired.alias("expired"))
 

@@ -2,8 +2,8 @@
 
 An *omitted* column takes its declared default (id, priority 3, version
 '1.0', active, zero red flags, timestamps); a column supplied as NULL stays
-NULL. Default ids derive from the row's content, so re-running an append
-produces the same ids.
+NULL. Default ids derive from the row's content and its number among equal rows,
+so equal rows get different ids and re-running an append produces the same ones.
 """
 
 from __future__ import annotations
@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from labstar.sources.schemas import TABLES
 
 
-def _content_id(df: DataFrame) -> Column:
-    h = F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    return F.concat_ws("-", *[F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+def _with_content_id(df: DataFrame) -> DataFrame:
+    """Adds an id made from the row's content and its number among equal rows."""
+    content = F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    numbered = df.withColumn("_content", content)
+    copy = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+    h = F.md5(F.concat_ws("#", "_content", copy.cast("string")))
+    parts = [F.substring("_hash", a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return numbered.withColumn("_hash", h).withColumn("id", F.concat_ws("-", *parts)).drop("_content", "_hash")
 
 
 def column_defaults(table: str, now: dt.datetime) -> dict[str, Column]:
@@ -42,7 +47,7 @@ def with_defaults(rows: DataFrame, table: str, now: dt.datetime) -> DataFrame:
     present = set(rows.columns)
     out = rows
     if "id" in schema.fieldNames() and "id" not in present:
-        out = out.withColumn("id", _content_id(rows))
+        out = _with_content_id(rows)
     for field in schema.fields:
         if field.name in present or field.name == "id":
             continue

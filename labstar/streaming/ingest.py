@@ -39,10 +39,13 @@ class StreamIngest:
         thresholds = read_table(spark, self.rules_base, "biomarker_thresholds")
         red_flags = read_table(spark, self.rules_base, "red_flag_thresholds")
         reports = self._stored("analysis_reports", ["id", "patient_id"], batch_id)
-        patients = self._stored("patients", [f.name for f in PATIENTS.fields], batch_id)
+        patients = read_table(spark, self.tables_base, "patients")
+        added = sink.read_committed(spark, self.out, "patients", before=batch_id)
+        if added is not None:
+            added = added.select([f.name for f in PATIENTS.fields])
         batch = batch.persist()
         try:
-            plan = ingest_plan.plan_ingest(batch, thresholds, red_flags, patients, reports)
+            plan = ingest_plan.plan_ingest(batch, thresholds, red_flags, patients, reports, added)
             ingest_plan.write_ingest(
                 spark, plan, lambda name: sink.batch_dir(f"{self.out}/{name}", batch_id), mode="overwrite"
             )
@@ -61,10 +64,10 @@ def run_ingest_stream(
 
 def stream_receipts(spark: SparkSession, out: str) -> DataFrame:
     """Receipts of every report stored by committed micro-batches."""
-    rows = sink.read_committed(spark, out, "analysis_reports")
+    rows = sink.read_committed(spark, out, "receipts")
     if rows is None:
         return spark.createDataFrame([], "report_id string, lab_name string, optimality_score decimal(5,2), biological_age decimal(5,2), red_flags int, biomarkers int")
-    return ingest_plan.receipts(rows.drop("batch"))
+    return rows.drop("batch")
 
 
 def stream_table(spark: SparkSession, out: str, name: str) -> DataFrame | None:

@@ -141,3 +141,10 @@ def test_ingest_stream_resumes_after_stop(spark, sf001):
     got = stream_ingest.stream_receipts(spark, out).collect()
     want = [tuple(r) for r in jobs.ingest_submissions(spark, sf001).collect()]
     assert_same_rows(got, want)
+
+
+def test_streamed_latency_quantiles_equal_the_batch_ones(spark, sf0001):
+    streamed = {(r["window_start"], r["path"]): tuple(r) for r in jobs.latency_quantile_stream(spark, sf0001).collect()}
+    batch = {(r["window_start"], r["path"]): tuple(r) for r in jobs.latency_quantile(spark, sf0001).collect()}
+    assert len(batch) > 100
+    assert streamed == batch
