@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstar.operators import rules as rule_ops
+from labstar.plans import biological_age as age_model
 from labstar.plans import catalog
 from labstar.plans import ingest as ingest_plan
 from labstar.plans import lifecycle
+from labstar.plans import loading
 from labstar.plans import patients as patient_plans
 from labstar.plans import quality
+from labstar.plans import report_files
 from labstar.plans import reporting
 from labstar.plans import results as result_plans
 from labstar.plans import telemetry
 from labstar.plans import warehouse as wh
-from labstar.session import apply_defaults, disk_backed_state, fresh_dir
+from labstar.session import apply_defaults, disk_backed_state, fresh_dir, home_dir
 from labstar.sources import store
 from labstar.sources.tables import Tables, read_stream
 from labstar.streaming import counters as stream_counters
@@ -48,13 +51,34 @@ def deficiency_frequency(spark: SparkSession, base: str) -> DataFrame:
     return reporting.deficiency_frequency(facts, t.biomarker_thresholds)
 
 
-def deficiency_frequency_published(spark: SparkSession, warehouse_base: str) -> DataFrame:
-    """The same report read from the newest published warehouse run under ``warehouse_base``."""
-    apply_defaults(spark)
-    tables = wh.read_published(spark, warehouse_base)
-    if tables is None:
-        raise FileNotFoundError(f"no published warehouse run under {warehouse_base}")
-    return reporting.deficiency_frequency_from_star(tables["fact_biomarker_measurement"], tables["dim_biomarker"], tables["dim_biomarker"])
+def deficiency_frequency_published(spark: SparkSession, base: str) -> DataFrame:
+    """The same report from the newest published warehouse of these tables; builds one only if there is none."""
+    t = _tables(spark, base)
+    home = home_dir(spark, "warehouse", base)
+    if store.latest_run(spark, home) is None:
+        wh.full_refresh(spark, t.analysis_reports, t.biomarker_results, t.patients, t.biomarker_thresholds, home)
+    return _published_report(spark, home)
+
+
+def _published_report(spark: SparkSession, home: str) -> DataFrame:
+    star = wh.read_published(spark, home)
+    return reporting.deficiency_frequency_from_star(star["fact_biomarker_measurement"], star["dim_biomarker"], star["dim_biomarker"])
+
+
+def check_warehouse_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Audit of every unique and foreign key of a freshly built star schema."""
+    t = _tables(spark, base)
+    run, _ = wh.full_refresh(
+        spark, t.analysis_reports, t.biomarker_results, t.patients, t.biomarker_thresholds, fresh_dir(spark, "warehouse")
+    )
+    return wh.check_keys(wh.read_run(spark, run))
+
+
+def _staged(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """The rows written once, for plans that read them more than once."""
+    path = fresh_dir(spark, label)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dim_date_build(spark: SparkSession, base: str) -> DataFrame:
@@ -86,21 +110,21 @@ FACT_MEASUREMENT_COLUMNS = [
 def fact_analysis_build(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     rows = wh.report_keys(t.analysis_reports, wh.dim_patient(t.patients), wh.dim_lab(t.analysis_reports))
-    return wh.fact_analysis(rows).select(*FACT_ANALYSIS_COLUMNS)
+    return wh.fact_analysis(_staged(spark, rows, "facts")).select(*FACT_ANALYSIS_COLUMNS)
 
 
 def fact_measurement_build(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     rows = wh.report_keys(t.analysis_reports, wh.dim_patient(t.patients), wh.dim_lab(t.analysis_reports))
     measured = wh.measurement_rows(t.biomarker_results, rows, wh.dim_biomarker(t.biomarker_thresholds), rules_bound=t.biomarker_thresholds)
-    return wh.fact_measurement(measured).select(*FACT_MEASUREMENT_COLUMNS)
+    return wh.fact_measurement(_staged(spark, measured, "facts")).select(*FACT_MEASUREMENT_COLUMNS)
 
 
 def warehouse_full_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild the star schema into a fresh published run; returns rows per table."""
+    """Rebuild the star schema as the newest published run of these tables; returns rows per table."""
     t = _tables(spark, base)
     _, audit = wh.full_refresh(
-        spark, t.analysis_reports, t.biomarker_results, t.patients, t.biomarker_thresholds, fresh_dir(spark, "warehouse")
+        spark, t.analysis_reports, t.biomarker_results, t.patients, t.biomarker_thresholds, home_dir(spark, "warehouse", base)
     )
     return audit
 
@@ -144,6 +168,11 @@ def cohort_optimality(spark: SparkSession, base: str) -> DataFrame:
     return reporting.cohort_optimality(t.analysis_reports, t.patients)
 
 
+def cohort_cube(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return reporting.cohort_cube(t.analysis_reports, t.patients)
+
+
 def patient_latest_report(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return patient_plans.patient_latest_report(t.patients, t.analysis_reports)
@@ -159,6 +188,21 @@ def patient_biomarker_history(spark: SparkSession, base: str) -> DataFrame:
     return patient_plans.patient_biomarker_history(t.biomarker_results, t.analysis_reports, t.patients)
 
 
+def patient_action_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Each patient's latest findings in the order to act on, with the recommended actions."""
+    t = _tables(spark, base)
+    findings = patient_plans.latest_findings(
+        t.patients, t.analysis_reports, t.biomarker_results, t.biomarker_thresholds, t.recommendations
+    )
+    return patient_plans.action_plan(_staged(spark, findings, "findings"))
+
+
+def biological_age_estimate(spark: SparkSession, base: str) -> DataFrame:
+    """Phenotypic age per report, beside the biological age stored with it."""
+    t = _tables(spark, base)
+    return age_model.biological_age(t.biomarker_results, t.extended_results, t.analysis_reports, t.patients)
+
+
 def top_red_flag_patients(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return patient_plans.top_red_flag_patients(t.biomarker_results, t.analysis_reports, t.patients)
@@ -182,6 +226,51 @@ def ingest_submissions(spark: SparkSession, base: str) -> DataFrame:
     return written["receipts"]
 
 
+def ingest_to_report(spark: SparkSession, base: str) -> DataFrame:
+    """Store new submissions, rebuild the warehouse over all stored data, and report deficiencies from it.
+
+    Every run adds to the tables what earlier runs stored, so a report is stored once."""
+    t = _tables(spark, base)
+    home = home_dir(spark, "ingested", base)
+    names = ("analysis_reports", "biomarker_results", "patients_added")
+
+    def added() -> dict[str, DataFrame]:
+        runs = store.published_runs(spark, f"{home}/runs")
+        schemas = dict(zip(names, (t.analysis_reports.schema, t.biomarker_results.schema, t.patients.schema), strict=True))
+        return {
+            name: spark.read.schema(schemas[name]).parquet(*[f"{run}/{name}" for run in runs]) if runs else spark.createDataFrame([], schemas[name])
+            for name in names
+        }
+
+    before = added()
+    plan = ingest_plan.plan_ingest(
+        t.submissions, t.biomarker_thresholds, t.red_flag_thresholds, t.patients,
+        t.analysis_reports.unionByName(before["analysis_reports"]), before["patients_added"],
+    )
+    run = store.new_run(f"{home}/runs")
+    newcomers = ingest_plan.new_patient_rows(t.submissions, t.patients)
+    for key in ("id", "pseudonym"):
+        newcomers = newcomers.join(before["patients_added"].select(key), key, "left_anti")
+    store.write_tables(run, {"patients_added": newcomers})
+    ingest_plan.ingest_to_run(spark, plan, run)
+    stored = added()
+    wh.full_refresh(
+        spark,
+        t.analysis_reports.unionByName(stored["analysis_reports"]),
+        t.biomarker_results.unionByName(stored["biomarker_results"]),
+        t.patients.unionByName(stored["patients_added"]),
+        t.biomarker_thresholds,
+        f"{home}/warehouse",
+    )
+    return _published_report(spark, f"{home}/warehouse")
+
+
+def report_pdf_extraction(spark: SparkSession, base: str) -> DataFrame:
+    """Submissions read from the text of uploaded lab report files."""
+    t = _tables(spark, base)
+    return report_files.extract_submissions(t.report_files, t.object_manifest, t.biomarker_thresholds)
+
+
 def submission_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Every rejected submission and measurement with its reason, written as its own table."""
     t = _tables(spark, base)
@@ -234,6 +323,19 @@ def reclassify_results(spark: SparkSession, base: str) -> DataFrame:
     return result_plans.reclassify_results(t.biomarker_results, t.biomarker_thresholds, t.red_flag_thresholds)
 
 
+def restate_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Results and report headers restated under the current rules, published together; returns what moved."""
+    t = _tables(spark, base)
+    run = store.new_run(fresh_dir(spark, "restated"))
+    store.write_tables(run, {"biomarker_results": result_plans.restated_results(t.biomarker_results, t.biomarker_thresholds, t.red_flag_thresholds)})
+    restated = spark.read.parquet(f"{run}/biomarker_results")
+    store.write_tables(run, {"_changes": result_plans.score_changes(t.analysis_reports, restated)})
+    changes = spark.read.parquet(f"{run}/_changes")
+    store.write_tables(run, {"analysis_reports": result_plans.restated_headers(t.analysis_reports, changes)})
+    store.publish(spark, run)
+    return changes
+
+
 def classify_lab_status(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return result_plans.classify_lab_status(t.biomarker_results, t.biomarker_thresholds, t.red_flag_thresholds)
@@ -363,6 +465,11 @@ def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_foreign_keys(_operational(_tables(spark, base)))
 
 
+def load_with_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Load the operational tables under their constraints; returns loaded and refused rows per table."""
+    return loading.load_tables(spark, _operational(_tables(spark, base)), store.new_run(fresh_dir(spark, "loaded")))
+
+
 # --- lifecycle -------------------------------------------------------------------
 
 # Fixed evaluation time of the update and retention jobs over the sample tables.
@@ -381,6 +488,22 @@ def cascade_delete_patients(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/_summary")
 
 
+def retire_inactive_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Delete retired rules and their recommendations into a fresh run; returns per-table counts."""
+    t = _tables(spark, base)
+    kept = lifecycle.retire_inactive_rules(t.biomarker_thresholds, t.recommendations)
+    run = store.new_run(fresh_dir(spark, "rules"))
+    store.write_tables(run, kept)
+    store.publish(spark, run)
+
+    def counts(name: str) -> DataFrame:
+        left = spark.read.parquet(f"{run}/{name}").agg(F.count("*").alias("remaining"))
+        before = getattr(t, name).select(F.count("*")).scalar()
+        return left.select(F.lit(name).alias("table_name"), (before - F.col("remaining")).alias("deleted"), "remaining")
+
+    return counts("biomarker_thresholds").unionByName(counts("recommendations"))
+
+
 def update_patients_with_touch(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     out = f"{fresh_dir(spark, 'patients')}/patients"

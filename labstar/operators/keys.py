@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ID_PREFIX = 3
 DIMENSION_BUCKETS = 4096
 FACT_BUCKETS = 16384
 
@@ -41,3 +42,22 @@ def surrogate_keys(
     return keyed.withColumn(key_name, (F.col("__offset") + F.col("__rank")).cast(key_type)).drop(
         "__bucket", "__rank", "__offset"
     )
+
+
+def positions(df: DataFrame, group: str, order: list[str], id_col: str, name: str) -> DataFrame:
+    """Adds ``name``, numbering each group's rows from 1 by ``order`` (ascending), then by id.
+
+    A group is cut into blocks of equal order values and id prefix. Blocks are
+    numbered on their own and offset by the rows of the blocks before them, so a
+    group with a large share of all rows is not sorted in one task. Reads ``df``
+    twice: stage an expensive plan first.
+    """
+    block = F.struct(group, *order, F.substring(id_col, 1, ID_PREFIX).alias("prefix"))
+    tagged = df.withColumn("__block", block)
+    before = Window.partitionBy(f"__block.{group}").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("__block").agg(F.count("*").alias("__rows")).select(
+        "__block", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset")
+    )
+    ranked = tagged.withColumn("__rank", F.row_number().over(Window.partitionBy("__block").orderBy(id_col)))
+    joined = ranked.join(offsets, "__block")
+    return joined.withColumn(name, (F.col("__offset") + F.col("__rank")).cast("int")).drop("__block", "__rank", "__offset")

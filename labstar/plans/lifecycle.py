@@ -97,6 +97,18 @@ def erasure_audit(updates: DataFrame, patients: DataFrame, reports: DataFrame, r
     )
 
 
+def retire_inactive_rules(thresholds: DataFrame, recommendations: DataFrame) -> dict[str, DataFrame]:
+    """Both tables without the rules whose is_active is false and without their recommendations.
+
+    A NULL is_active does not retire a rule; recommendations of unknown rules stay.
+    """
+    retired = thresholds.where("NOT is_active").select(F.col("id").alias("biomarker_id"))
+    return {
+        "biomarker_thresholds": thresholds.where("is_active IS NOT FALSE"),
+        "recommendations": recommendations.join(retired, "biomarker_id", "left_anti").select(recommendations.columns),
+    }
+
+
 def valid_age(age: F.Column) -> F.Column:
     return age.isNull() | age.between(0, 120)
 

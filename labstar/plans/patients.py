@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labstar.functions.classify import is_true
-from labstar.operators.rows import once_per_id
+from labstar.functions.classify import ABOVE, BELOW, is_true
+from labstar.operators.keys import positions
+from labstar.operators.rows import broadcast_if_small, once_per_id
+from labstar.plans.results import fitting_recommendations
 
 
 def patient_latest_report(patients: DataFrame, reports: DataFrame) -> DataFrame:
@@ -62,35 +64,78 @@ def _results_with_patient(results: DataFrame, reports: DataFrame, patients: Data
 def patient_biomarker_history(results: DataFrame, reports: DataFrame, patients: DataFrame) -> DataFrame:
     """Latest and previous value per (patient, biomarker), ordered by report date, created_at, id.
 
-    Two aggregation passes replace a window: the first finds the latest
-    position per pair, the second the greatest position before it. Both
-    combine map-side, so even a pair holding a third of all results is
-    reduced in parallel.
+    Only the two newest rows of a pair are wanted, and Spark applies that limit
+    before the shuffle, so a pair holding a third of all results reaches its task
+    as a few rows. The measurements are counted in an aggregate of their own.
     """
     rows = (
         _results_with_patient(
             results.filter(F.col("value").isNotNull()).select("id", "report_id", "biomarker_name", "value", "created_at"), reports, patients
         )
         .filter(F.col("report_date").isNotNull())
-        .select("patient_id", "biomarker_name", "value", F.struct("report_date", "created_at", "id").alias("pos"))
+        .select("patient_id", "biomarker_name", "value", "report_date", "created_at", "id")
     )
     keys = ["patient_id", "biomarker_name"]
-    last = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("measurements"), F.max(F.struct("pos", "value")).alias("last")
+    newest = Window.partitionBy(*keys).orderBy(F.desc("report_date"), F.desc("created_at"), F.desc("id"))
+    two = rows.withColumn("place", F.row_number().over(newest)).where("place <= 2")
+    last, previous = F.col("place") == 1, F.col("place") == 2
+    pairs = two.groupBy(*keys).agg(
+        F.max(F.when(last, F.col("report_date"))).alias("latest_date"),
+        F.max(F.when(last, F.col("value"))).alias("latest_value"),
+        F.max(F.when(previous, F.col("value"))).alias("previous_value"),
     )
-    previous = (
-        rows.join(last.select(*keys, F.col("last.pos").alias("last_pos")), keys)
-        .filter(F.col("pos") < F.col("last_pos"))
-        .groupBy(*keys)
-        .agg(F.max(F.struct("pos", "value")).alias("prev"))
-    )
-    return last.join(previous, keys, "left").select(
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("measurements"))
+    return counts.join(pairs, keys).select(
         *keys,
         "measurements",
-        F.col("last.pos.report_date").alias("latest_date"),
-        F.col("last.value").alias("latest_value"),
-        F.col("prev.value").alias("previous_value"),
-        (F.col("last.value") - F.col("prev.value")).cast("decimal(13,4)").alias("change"),
+        "latest_date",
+        "latest_value",
+        "previous_value",
+        (F.col("latest_value") - F.col("previous_value")).cast("decimal(13,4)").alias("change"),
+    )
+
+
+def latest_findings(
+    patients: DataFrame, reports: DataFrame, results: DataFrame, thresholds: DataFrame, recommendations: DataFrame
+) -> DataFrame:
+    """Non-optimal or red-flagged results of each patient's latest report, with priority and actions."""
+    latest = patient_latest_report(patients, reports).select("patient_id", "report_id")
+    status, refer = F.col("optimality_status"), is_true(F.col("is_red_flag"))
+    found = once_per_id(
+        results.where(status.isin(BELOW, ABOVE) | refer).select(
+            "id", "report_id", "biomarker_name", "value", "optimality_status", refer.alias("refer")
+        )
+    )
+    priorities = thresholds.groupBy(F.col("name").alias("biomarker_name")).agg(F.min("priority").alias("priority"))
+    actions = (
+        fitting_recommendations(thresholds, recommendations)
+        .withColumn("optimality_status", F.explode(F.array(F.lit(BELOW), F.lit(ABOVE))))
+        .where("condition IN (optimality_status, 'BOTH')")
+        .groupBy("biomarker_name", "optimality_status")
+        .agg(F.array_sort(F.collect_list("description")).alias("actions"))
+    )
+    return (
+        found.join(latest, "report_id")
+        .join(broadcast_if_small(priorities, bound_by=thresholds), "biomarker_name", "left")
+        .join(broadcast_if_small(actions, bound_by=recommendations), ["biomarker_name", "optimality_status"], "left")
+        .withColumn("actions", F.coalesce("actions", F.array().cast("array<string>")))
+    )
+
+
+def action_plan(findings: DataFrame) -> DataFrame:
+    """Findings in the order to act on: referrals first, then by priority, name and result."""
+    ordered = findings.withColumn("later", ~F.col("refer")).withColumn("urgency", F.coalesce(F.col("priority").cast("int"), F.lit(1 << 16)))
+    return positions(ordered, "patient_id", ["later", "urgency", "biomarker_name"], "id", "position").select(
+        "patient_id",
+        "position",
+        "report_id",
+        F.col("id").alias("result_id"),
+        "biomarker_name",
+        "value",
+        "optimality_status",
+        "refer",
+        "priority",
+        "actions",
     )
 
 

@@ -53,6 +53,11 @@ def _rules_of(table: str) -> list[tuple[str, str, Column]]:
     return rules
 
 
+def is_invalid(table: str) -> Column:
+    """Whether a row of the table breaks any of its constraints."""
+    return F.coalesce(F.greatest(F.lit(False), *[bad for _, _, bad in _rules_of(table)]), F.lit(False))
+
+
 def table_violations(df: DataFrame, table: str) -> DataFrame:
     """Violated constraints of one table: (table_name, row_id, constraint_name, column_name)."""
     found = F.array_compact(

@@ -178,6 +178,37 @@ def cohort_optimality(reports: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+COHORT_ATTRIBUTES = ["age_band", "sex", "segment", "lab_name", "quarter"]
+
+
+def cohort_cube(reports: DataFrame, patients: DataFrame) -> DataFrame:
+    """Reports, mean score and red-flag share for every mix of the cohort attributes, with subtotals.
+
+    ``grouped_by`` names the attributes that a row is grouped by; the others are NULL.
+    Reports are summed per patient, lab and quarter before patients attach, and per full
+    combination before the subtotals, so only those sums are copied into all 32 groupings.
+    """
+    sums = ["reports", "score_sum", "scored", "flagged"]
+    quarter = F.concat(F.year("report_date"), F.lit("-Q"), F.quarter("report_date"))
+    per_patient = reports.where("patient_id IS NOT NULL").groupBy("patient_id", "lab_name", quarter.alias("quarter")).agg(
+        F.count("*").alias("reports"),
+        F.sum(F.col("optimality_score").cast("decimal(28,2)")).alias("score_sum"),
+        F.count("optimality_score").alias("scored"),
+        F.count_if(is_true(F.col("has_red_flags"))).alias("flagged"),
+    )
+    people = patients.select(F.col("id").alias("patient_id"), age_band(F.col("age")).alias("age_band"), "sex", "segment")
+    combined = per_patient.join(people, "patient_id").groupBy(*COHORT_ATTRIBUTES).agg(*[F.sum(c).alias(c) for c in sums])
+    named = [F.when(F.grouping(c) == 0, F.lit(c)) for c in COHORT_ATTRIBUTES]
+    cube = combined.cube(*COHORT_ATTRIBUTES).agg(F.concat_ws(",", *named).alias("grouped_by"), *[F.sum(c).alias(c) for c in sums])
+    return cube.where("reports IS NOT NULL").select(
+        "grouped_by",
+        *COHORT_ATTRIBUTES,
+        "reports",
+        ratio(F.col("score_sum"), F.col("scored")).alias("mean_score"),
+        ratio(F.col("flagged"), F.col("reports")).alias("red_flag_share"),
+    )
+
+
 def biomarker_monthly_trend(results: DataFrame, reports: DataFrame) -> DataFrame:
     """Per biomarker and report month: results, mean stored value, below-optimal count and share.
 

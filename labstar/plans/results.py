@@ -65,6 +65,64 @@ def reclassify_results(results: DataFrame, thresholds: DataFrame, red_flags: Dat
     )
 
 
+def restated_results(results: DataFrame, thresholds: DataFrame, red_flags: DataFrame) -> DataFrame:
+    """Stored results, once per id, with status and red flag under the current rules.
+
+    Results whose name has no active rule keep what is stored.
+    """
+    rules = classification_rules(thresholds, red_flags).select(
+        F.col("name").alias("biomarker_name"), "effective_min", "effective_max", "red_flag_low", "red_flag_high", F.lit(True).alias("ruled")
+    )
+    v, ruled = F.col("value"), F.col("ruled").isNotNull()
+    status = optimality_status(v, F.col("effective_min"), F.col("effective_max"))
+    flag = red_flag(v, F.col("red_flag_low"), F.col("red_flag_high"))
+    restated = once_per_id(results).join(rules, "biomarker_name", "left").withColumns(
+        {
+            "optimality_status": F.when(ruled, status).otherwise(F.col("optimality_status")),
+            "is_red_flag": F.when(ruled, flag).otherwise(F.col("is_red_flag")),
+        }
+    )
+    return restated.select(results.columns)
+
+
+def score_changes(reports: DataFrame, restated: DataFrame) -> DataFrame:
+    """Per report with results, its stored and restated score and red-flag count."""
+    moved = reports.select("id", "optimality_score", "red_flag_count").join(
+        report_scores(restated).select(
+            F.col("report_id").alias("id"),
+            F.col("total_biomarkers").alias("results"),
+            F.col("optimality_score").alias("new_score"),
+            F.col("red_flag_count").alias("new_red_flags"),
+        ),
+        "id",
+    )
+    same = F.col("new_score").eqNullSafe(F.col("optimality_score")) & F.col("new_red_flags").eqNullSafe(F.col("red_flag_count"))
+    return moved.select(
+        F.col("id").alias("report_id"),
+        "results",
+        F.col("optimality_score").alias("old_score"),
+        "new_score",
+        F.col("red_flag_count").alias("old_red_flags"),
+        "new_red_flags",
+        (~same).alias("changed"),
+    )
+
+
+def restated_headers(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """Report headers with restated totals; reports without results keep theirs.
+
+    Counts beyond a header's smallint columns are stored as NULL."""
+    new = changes.select(F.col("report_id").alias("id"), "results", "new_score", "new_red_flags")
+    stored, has_new = reports.join(new, "id", "left"), F.col("results").isNotNull()
+    values = {
+        "total_biomarkers": F.col("results").try_cast("smallint"),
+        "optimality_score": F.col("new_score"),
+        "red_flag_count": F.col("new_red_flags").try_cast("smallint"),
+        "has_red_flags": F.col("new_red_flags") > 0,
+    }
+    return stored.withColumns({c: F.when(has_new, v).otherwise(F.col(c)) for c, v in values.items()}).select(reports.columns)
+
+
 def classify_lab_status(results: DataFrame, thresholds: DataFrame, red_flags: DataFrame) -> DataFrame:
     """LOW / NORMAL / HIGH against the lab reference range of the active rule."""
     return _with_rules(results, thresholds, red_flags).select(
@@ -150,11 +208,15 @@ def header_result_consistency(reports: DataFrame, results: DataFrame) -> DataFra
     )
 
 
+def fitting_recommendations(thresholds: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Active recommendations with a condition, under the name of their rule."""
+    active = recommendations.filter(is_true(F.col("is_active")) & F.col("condition").isNotNull())
+    return active.join(thresholds.select(F.col("id").alias("biomarker_id"), F.col("name").alias("biomarker_name")), "biomarker_id")
+
+
 def match_recommendations(results: DataFrame, thresholds: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Active recommendations that fit each non-optimal result (same condition, or BOTH)."""
-    recs = recommendations.filter(is_true(F.col("is_active")) & F.col("condition").isNotNull()).join(
-        thresholds.select(F.col("id").alias("biomarker_id"), F.col("name").alias("biomarker_name")), "biomarker_id"
-    )
+    recs = fitting_recommendations(thresholds, recommendations)
     recs = broadcast_if_small(
         recs.select("biomarker_name", F.col("id").alias("recommendation_id"), "type", "description", "product_name", "condition"),
         bound_by=recommendations,

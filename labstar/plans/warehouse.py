@@ -13,6 +13,7 @@ partitioned by report month, and publishes the run atomically.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -225,6 +226,58 @@ def build_warehouse(reports: DataFrame, results: DataFrame, patients: DataFrame,
 FACT_PARTITIONS = {"fact_analysis": ["report_month"], "fact_biomarker_measurement": ["report_month"]}
 
 
+UNIQUE_KEYS = {
+    "dim_date": ["date_key"],
+    "dim_patient": ["patient_key", "patient_uuid"],
+    "dim_biomarker": ["biomarker_key", "name"],
+    "dim_lab": ["lab_key", "lab_name"],
+    "fact_analysis": ["analysis_key", "analysis_uuid"],
+    "fact_biomarker_measurement": ["measurement_key"],
+}
+DIMENSION_OF = {"date_key": "dim_date", "patient_key": "dim_patient", "lab_key": "dim_lab", "biomarker_key": "dim_biomarker"}
+FOREIGN_KEYS = {
+    "fact_analysis": ["date_key", "patient_key", "lab_key"],
+    "fact_biomarker_measurement": ["date_key", "patient_key", "biomarker_key", "lab_key"],
+}
+
+
+def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs and violations of every unique and foreign key of the star schema.
+
+    A repeated unique value counts once per surplus row, a foreign value without a
+    dimension row once per fact. Facts are counted per key value first, so a key
+    that many facts share reaches the dimension join as one row.
+    """
+
+    def audit(table: str, column: str, kind: str, values: DataFrame, violations: F.Column) -> DataFrame:
+        total = values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), violations)), F.lit(0)).alias("violations"),
+        )
+        return total.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("kind"), "*")
+
+    def values(table: str, column: str) -> DataFrame:
+        return tables[table].groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+
+    found = [
+        audit(table, column, "unique", values(table, column), F.col("n") - 1)
+        for table, columns in UNIQUE_KEYS.items()
+        for column in columns
+    ]
+    for table, columns in FOREIGN_KEYS.items():
+        for column in columns:
+            known = tables[DIMENSION_OF[column]].select(F.col(column).alias("value"), F.lit(True).alias("known")).distinct()
+            missing = F.when(F.col("known").isNull(), F.col("n")).otherwise(0)
+            found.append(audit(table, column, "foreign", values(table, column).join(known, "value", "left"), missing))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _by_month(facts: DataFrame) -> DataFrame:
+    """Facts dealt by month for a partitioned write; adaptive execution sizes the files."""
+    return facts.hint("rebalance", F.col("report_month"))
+
+
 def audit_counts(spark: SparkSession, run: str) -> DataFrame:
     """Rows per warehouse table of one run, as a DataFrame."""
     frames = [
@@ -238,7 +291,8 @@ def audit_counts(spark: SparkSession, run: str) -> DataFrame:
 
 
 def full_refresh(
-    spark: SparkSession, reports: DataFrame, results: DataFrame, patients: DataFrame, thresholds: DataFrame, base: str
+    spark: SparkSession, reports: DataFrame, results: DataFrame, patients: DataFrame, thresholds: DataFrame, base: str,
+    strict: bool = False,
 ) -> tuple[str, DataFrame]:
     """Discard-and-rebuild refresh into a fresh run folder under ``base``.
 
@@ -246,7 +300,8 @@ def full_refresh(
     dimensions; measurement rows keyed against the written report fact and
     biomarker dimension; then the publish marker. Fact rows are staged once
     before key assignment, so the two passes of the dense-key build read
-    stored rows instead of re-running the joins. Returns (run folder, audit).
+    stored rows instead of re-running the joins. In strict mode a run with a
+    repeated or dangling key is not published. Returns (run folder, audit).
     """
     run = store.new_run(base)
     staging = f"{run}/_staging"
@@ -262,7 +317,7 @@ def full_refresh(
     report_rows = report_keys(reports, d["dim_patient"], d["dim_lab"])
     report_rows.write.parquet(f"{staging}/fact_analysis")
     staged_reports = spark.read.parquet(f"{staging}/fact_analysis")
-    store.write_tables(run, {"fact_analysis": fact_analysis(staged_reports)}, FACT_PARTITIONS)
+    store.write_tables(run, {"fact_analysis": _by_month(fact_analysis(staged_reports))}, FACT_PARTITIONS)
 
     keys = store.read_run_table(spark, run, "fact_analysis").select(
         "analysis_uuid", "date_key", "patient_key", "lab_key", "report_month"
@@ -271,19 +326,25 @@ def full_refresh(
         f"{staging}/fact_biomarker_measurement"
     )
     staged = spark.read.parquet(f"{staging}/fact_biomarker_measurement")
-    store.write_tables(run, {"fact_biomarker_measurement": fact_measurement(staged)}, FACT_PARTITIONS)
+    store.write_tables(run, {"fact_biomarker_measurement": _by_month(fact_measurement(staged))}, FACT_PARTITIONS)
     store.remove_own(spark, staging)
 
+    if strict:
+        broken = check_keys(read_run(spark, run)).where("violations > 0").first()
+        if broken:
+            raise ValueError(f"{broken.violations} {broken.kind} key violations in {broken.table_name}.{broken.column_name}")
     audit = audit_counts(spark, run)
     counts = {r["table_name"]: r["rows"] for r in audit.collect()}
     store.publish(spark, run, {"rows": counts})
     return run, audit
 
 
+def read_run(spark: SparkSession, run: str) -> dict[str, DataFrame]:
+    """The six tables of one run."""
+    return {name: store.read_run_table(spark, run, name) for name in UNIQUE_KEYS}
+
+
 def read_published(spark: SparkSession, base: str) -> dict[str, DataFrame] | None:
     """The tables of the newest published run under ``base``, or None."""
     run = store.latest_run(spark, base)
-    if run is None:
-        return None
-    names = ("dim_date", "dim_lab", "dim_biomarker", "dim_patient", "fact_analysis", "fact_biomarker_measurement")
-    return {name: store.read_run_table(spark, run, name) for name in names}
+    return None if run is None else read_run(spark, run)

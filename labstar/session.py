@@ -11,6 +11,7 @@ without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -74,6 +75,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def home_dir(spark: SparkSession, label: str, base: str) -> str:
+    """The fixed folder where all runs of one kind over the tables of ``base`` are kept."""
+    owner = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/labstar/{label}/{owner}"
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/labstar/{label}/{uuid.uuid4().hex}"

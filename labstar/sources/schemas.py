@@ -182,6 +182,21 @@ PATIENT_UPDATES = _struct(
     ("changed_at", TimestampType()),
 )
 
+EXTENDED_RESULTS = _struct(
+    ("id", StringType()),
+    ("report_id", StringType()),
+    ("biomarker_name", StringType()),
+    ("value", MEASURE),
+    ("unit", StringType()),
+    ("created_at", TimestampType()),
+)
+
+REPORT_FILES = _struct(
+    ("object_id", StringType()),
+    ("uploaded_at", TimestampType()),
+    ("content", StringType()),
+)
+
 TABLES: dict[str, StructType] = {
     "biomarker_thresholds": BIOMARKER_THRESHOLDS,
     "red_flag_thresholds": RED_FLAG_THRESHOLDS,
@@ -195,4 +210,6 @@ TABLES: dict[str, StructType] = {
     "metric_samples": METRIC_SAMPLES,
     "object_manifest": OBJECT_MANIFEST,
     "patient_updates": PATIENT_UPDATES,
+    "extended_results": EXTENDED_RESULTS,
+    "report_files": REPORT_FILES,
 }

@@ -61,20 +61,22 @@ def is_published(spark: SparkSession, run: str) -> bool:
     return exists(spark, f"{run}/{MARKER}")
 
 
-def latest_run(spark: SparkSession, base: str) -> str | None:
-    """The newest published run under ``base``; unfinished runs are skipped."""
+def published_runs(spark: SparkSession, base: str) -> list[str]:
+    """All published runs under ``base``, newest first; unfinished runs are skipped."""
     if not exists(spark, base):
-        return None
+        return []
     fs, hpath = _fs(spark, base)
     names = sorted(
         (status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()),
         reverse=True,
     )
-    for name in names:
-        run = f"{base.rstrip('/')}/{name}"
-        if name.startswith("run-") and is_published(spark, run):
-            return run
-    return None
+    runs = (f"{base.rstrip('/')}/{name}" for name in names if name.startswith("run-"))
+    return [run for run in runs if is_published(spark, run)]
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The newest published run under ``base``."""
+    return next(iter(published_runs(spark, base)), None)
 
 
 def write_tables(run: str, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:

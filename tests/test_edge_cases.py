@@ -318,15 +318,8 @@ def test_restarts_across_time_chunks(spark):
 
 
 def test_published_star_gives_the_same_flagship(spark, sf001):
-    import tempfile
-
-    from labstar import jobs
-    from labstar.sources.tables import Tables
-
-    t = Tables(spark, sf001)
-    base = tempfile.mkdtemp(prefix="labstar-star-")
-    wh.full_refresh(spark, t.analysis_reports, t.biomarker_results, t.patients, t.biomarker_thresholds, base)
-    from_star = [tuple(r) for r in jobs.deficiency_frequency_published(spark, base).collect()]
+    jobs.warehouse_full_refresh(spark, sf001)
+    from_star = [tuple(r) for r in jobs.deficiency_frequency_published(spark, sf001).collect()]
     direct = [tuple(r) for r in jobs.deficiency_frequency(spark, sf001).collect()]
     assert from_star == direct
 
