@@ -3,7 +3,8 @@
 "Latest" and "first" rows are picked with ``max``/``min`` over ordered structs
 instead of ranking windows: the aggregates combine map-side, so a patient
 with a huge share of reports or results (a continuous sensor export) is
-never sorted inside a single task.
+never sorted inside a single task. Where a ranking is needed, it is limited
+before the shuffle or numbered in blocks.
 """
 
 from __future__ import annotations
