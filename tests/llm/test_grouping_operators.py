@@ -175,3 +175,27 @@ def test_empty_tables(spark, operator):
     else:
         none = spark.createDataFrame([], "vec_id BIGINT, label INT, embedding ARRAY<FLOAT>")
         assert embedding_dedup.embedding_groups(none).count() == 0
+
+
+def test_lines_of_different_texts_under_one_id(spark):
+    # Made-up texts: the second row of document 1 is shorter than the first.
+    rows = [(1, "x\none two three four five six"), (1, "short"), (2, "one two three four five seven")]
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    got = {(row.doc_id, row.text) for row in line_dedup.deduplicate_lines(documents).select("document.*").collect()}
+    assert got == {(1, "x\none two three four five six"), (1, "short"), (2, "")}
+
+
+def test_shared_ends_leave_the_differing_word_open():
+    rng = random.Random(5)
+    for _ in range(3000):
+        a = [rng.choice("pqr") for _ in range(rng.randint(5, 18))]
+        b, at = list(a), rng.randrange(len(a))
+        b[at : at + 1] = rng.choice([["z"], [], [a[at], "q"]])
+        ends = [set(line_dedup.shared_ends([word.encode() for word in line])) for line in (a, b)]
+        shared = {key % 2 for key in ends[0] & ends[1]}
+        assert shared
+        x, y = (
+            set(zip(*map(list, line_dedup.neighbourhood(" ".join(line), 0 in shared, 1 in shared)), strict=True)) for line in (a, b)
+        )
+        partner = {line_dedup.WHOLE: line_dedup.SHORTENED, line_dedup.SHORTENED: line_dedup.WHOLE, line_dedup.CHANGED: line_dedup.CHANGED}
+        assert a == b or {(h, partner[k]) for h, k in x} & y
