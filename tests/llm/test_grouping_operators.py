@@ -65,13 +65,18 @@ def test_repeated_lines_match_a_comparison_of_all_lines(spark):
         parts = line.split()
         at = rng.randrange(len(parts))
         lines.append(" ".join(rng.choice([parts[:at] + parts[at + 1 :], parts[:at] + ["new"] + parts[at:], parts[:at] + ["new"] + parts[at + 1 :]])))
+    lines += ["All rights reserved."] * 3 + ["Menu", "Menu", "Menus", " ", " "]
     rng.shuffle(lines)
     texts = ["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)] + [None, "", lines[0]]
     documents = spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)] + [(None, lines[0], "s", 0)], DOCUMENT)
-    placed = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if len(line.split()) >= 5]
+    placed = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if line.split()]
+
+    def repeats(line, other):
+        long_enough = min(len(line.split()), len(other.split())) >= 5
+        return line.split() == other.split() or long_enough and line_dedup.one_word_apart(line, other)
+
     expected = {
-        (i, k) for i, k, line in placed
-        if any((j, m) < (i, k) and line_dedup.one_word_apart(line, other) for j, m, other in placed)
+        (i, k) for i, k, line in placed if any((j, m) < (i, k) and repeats(line, other) for j, m, other in placed)
     }
     got = line_dedup.deduplicate_lines(documents).select("document.*", "n_removed").collect()
     for row in got:
