@@ -87,6 +87,44 @@ def test_repeated_lines_match_a_comparison_of_all_lines(spark):
     assert len(got) == len(texts) + 1
 
 
+def word_edits(a, b):
+    """Word edits between two lines, by the full table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    rng = random.Random(8)
+    lines = []
+    for n in (39, 40, 41, 60, 106, 200):
+        base = [f"w{rng.randrange(3000)}" for _ in range(n)]
+        # All begin alike, so many lines meet that are not near.
+        base[:15] = [f"start{i}" for i in range(15)]
+        lines.append(base)
+        for edits in (1, 2, 2, 3, 5, 6, 10, 11):
+            copy = list(base)
+            for _ in range(edits):
+                at = rng.randrange(len(copy))
+                copy[at : at + rng.randint(0, 1)] = [f"new{rng.randrange(9999)}"] * rng.randint(0, 1)
+            lines.append(copy)
+    rng.shuffle(lines)
+    documents = spark.createDataFrame([(i, " ".join(line), "s", 0) for i, line in enumerate(lines)], DOCUMENT)
+    kept_by = {r.doc_id: r.keep_doc_id for r in line_dedup.repeated_lines(documents).collect()}
+
+    def near(i, j):
+        shorter = min(len(lines[i]), len(lines[j]))
+        return word_edits(lines[i], lines[j]) <= max(1, shorter // 20)
+
+    staying = [i for i in range(len(lines)) if i not in kept_by]
+    assert all(j < i and near(i, j) for i, j in kept_by.items())
+    assert not any(near(i, j) for i in staying for j in staying if j < i)
+    assert any(word_edits(lines[i], lines[j]) > 1 for i, j in kept_by.items())
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = random.Random(3)
     words = [f"word{i}" for i in range(400)]
