@@ -2,8 +2,8 @@
 
 Writers hide insults by swapping letters for digits and signs (leetspeak), by
 spacing letters out and by repeating them. That is a noisy channel: every disguised
-word spans a lattice of the letters it may stand for. A character language model,
-counted over all documents, picks the likeliest path through the lattice by
+word spans a lattice of the letters it may stand for, accented ones included. A
+character language model, counted over the words of all documents in any script, picks the likeliest path through the lattice by
 Viterbi decoding, and the restored text is what gets scored.
 
 The score is a logistic regression over stems of restored words: whether they occur
@@ -21,12 +21,14 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,63 +54,103 @@ SPACED = re.compile(r"(?<!\S)(?:[^\s.,_-][ .,_-]){3,}[^\s.,_-](?![^\s.,;:?!])")
 LONGEST_WORD = 40
 REMEMBERED = 400_000
 
-LETTERS = 27
-LETTER_CODES = bytes(c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 0 for c in range(256))
-BLOCK = 1 << 20
+# Letters that the model sees together, the last one included.
+ORDER = 5
 
 
-def letter_model(documents: DataFrame) -> np.ndarray:
-    """Log probability of a letter after two others, counted over all documents.
+class LetterModel:
+    """How likely a letter or a word's end (a space) is after the letters before it.
 
-    Letters are a to z, and one code for everything between words. At most 27**3
-    counts leave each task and reach the caller.
+    `keys` are sorted hashes of letter runs and `counts` how often they occur.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(LETTERS**3, np.int64)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, letters: list[str]):
+        self.keys, self.counts, self.letters = keys, counts, letters
+        self.total = 1.0 + sum(self.count(letter) for letter in {*letters, " "})
+
+    @staticmethod
+    def key(run: str) -> int:
+        return xxhash.xxh64_intdigest(run.encode("utf-8", "replace")) - (1 << 63)
+
+    def count(self, run: str) -> float:
+        key = np.int64(self.key(run))
+        at = int(np.searchsorted(self.keys, key))
+        return float(self.counts[at]) if at < len(self.keys) and self.keys[at] == key else 0.0
+
+    def probability(self, before: str, letter: str) -> float:
+        """Rare contexts lean on the shorter ones behind them."""
+        found = (self.count(letter) + 0.01) / self.total
+        for length in range(1, len(before) + 1):
+            context = before[-length:]
+            found = (self.count(context + letter) + 2 * found) / (self.count(context) + 2)
+        return found
+
+
+def letter_model(documents: DataFrame) -> LetterModel:
+    """Counts of letter runs in the words of all documents, in any script.
+
+    Every distinct word is cut once. The table grows with the runs that the corpus holds.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes = " ".join(text or "" for text in batch["text"]).encode("utf-8", "replace").translate(LETTER_CODES)
-            for at in range(0, len(codes), BLOCK):
-                c = np.frombuffer(codes[at : at + BLOCK + 2], np.uint8).astype(np.int32)
-                if len(c) > 2:
-                    counts += np.bincount((c[:-2] * LETTERS + c[1:-1]) * LETTERS + c[2:], minlength=LETTERS**3)
-        found = np.flatnonzero(counts)
-        yield pd.DataFrame({"code": found, "n": counts[found]})
-
-    counted = documents.select("text").mapInPandas(count, "code INT, n BIGINT").groupBy("code").agg(F.sum("n").alias("n"))
-    counts = np.full(LETTERS**3, 0.1)
-    for row in counted.collect():
-        counts[row.code] += row.n
-    counts = counts.reshape(LETTERS, LETTERS, LETTERS)
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
+            counts: Counter[str] = Counter()
+            for word, n in zip(batch["word"], batch["n"], strict=True):
+                word = f" {word} "
+                for end in range(1, len(word) + 1):
+                    for start in range(max(0, end - ORDER), end):
+                        counts[word[start:end]] += n
+            letters = [run if len(run) == 1 and run != " " else None for run in counts]
+            yield pd.DataFrame({"key": [LetterModel.key(run) for run in counts], "letter": letters, "n": list(counts.values())})
+
+    words = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word")).where("word != ''")
+    runs = words.groupBy("word").agg(F.count("*").alias("n")).mapInPandas(cut, "key BIGINT, letter STRING, n BIGINT")
+    table = runs.groupBy("key").agg(F.max("letter").alias("letter"), F.sum("n").alias("n")).toPandas().sort_values("key")
+    return LetterModel(table["key"].to_numpy(np.int64), table["n"].to_numpy(np.int64), sorted(table["letter"].dropna()))
 
 
 class Restorer:
     """Finds the words of a text, with disguised words decoded."""
 
-    def __init__(self, model: np.ndarray):
-        self.model = model.tolist()
+    def __init__(self, model: LetterModel):
+        self.model = model
+        self.costs: dict[tuple[str, str], float] = {}
         # Per letter, so that longer readings are not worse for their length alone.
-        self.bonus = float(-(np.exp(model) * model).sum(axis=2).mean())
+        shares = [model.count(letter) / model.total for letter in model.letters]
+        self.bonus = -sum(share * math.log(share) for share in shares if share)
+        # A sign that stands for a letter may stand for its accented forms too.
+        forms: dict[str, str] = {}
+        for letter in model.letters:
+            plain = unicodedata.normalize("NFD", letter)[0]
+            if plain != letter:
+                forms[plain] = forms.get(plain, "") + letter
+        self.stands_for = {sign: "".join(x + forms.get(x, "") for x in letters) for sign, letters in STANDS_FOR.items()}
+
+    def gain(self, before: str, letter: str) -> float:
+        if (before, letter) not in self.costs:
+            if len(self.costs) > REMEMBERED:
+                self.costs.clear()
+            self.costs[before, letter] = math.log(self.model.probability(before, letter))
+        return self.costs[before, letter]
 
     def decode(self, word: str) -> str:
         """The likeliest letters behind a disguised word."""
-        paths = {(0, 0): (0.0, "")}
+        paths = {" ": (0.0, "")}
         for sign, run in groupby(word):
-            letters = sign if "a" <= sign <= "z" else STANDS_FOR.get(sign, "")
-            readings = [x * n for x in letters for n in ((1, 2) if len(list(run)) > 1 else (1,))] if letters else []
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            letters = sign if sign.isalpha() else self.stands_for.get(sign, "")
+            times = (1, 2) if len(list(run)) > 1 else (1,)
+            readings = [x * n for x in letters for n in times]
+            after: dict[str, tuple[float, str]] = {}
+            for context, (score, text) in paths.items():
                 for reading in readings or [""]:
-                    x, y, total = a, b, score
+                    before, total = context, score
                     for letter in reading:
-                        code = ord(letter) - 96
-                        total += self.model[x][y][code] + self.bonus
-                        x, y = y, code
-                    if (x, y) not in after or after[x, y][0] < total:
-                        after[x, y] = (total, text + reading)
+                        total += self.gain(before, letter) + self.bonus
+                        before = (before + letter)[1 - ORDER :]
+                    if before not in after or after[before][0] < total:
+                        after[before] = (total, text + reading)
             paths = after
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+        return max((score + self.gain(before, " "), text) for before, (score, text) in paths.items())[1]
 
     def words_of(self, token: str) -> tuple[str, ...]:
         """The words of a lower-case token without white space."""
@@ -119,7 +161,7 @@ class Restorer:
         trimmed = REPEATED.sub(r"\1\1", plain.rstrip("!|+$@"))
         while REPEATED.search(trimmed):
             trimmed = REPEATED.sub(r"\1\1", trimmed)
-        if not re.search("[a-z]", trimmed) or len(trimmed) > LONGEST_WORD:
+        if not any(map(str.isalpha, trimmed)) or len(trimmed) > LONGEST_WORD:
             return parts
         return (*parts, self.decode(trimmed))
 
@@ -150,7 +192,7 @@ def evidence(hits: dict[str, int], n_words: int, place: dict[str, int]) -> dict[
     return found
 
 
-def learn(documents: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[float, dict[str, int], np.ndarray]:
+def learn(documents: DataFrame, labels: DataFrame, model: LetterModel) -> tuple[float, dict[str, int], np.ndarray]:
     """The regression's base value, its telling stems with their places, and the weights."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

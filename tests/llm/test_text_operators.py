@@ -151,6 +151,16 @@ def test_disguised_insults_are_scored_on_held_out_documents(spark):
     assert unlabelled[0] == 0
 
 
+def test_accented_letters_are_restored(spark):
+    # Made-up texts: an insult in its plain form, to be found behind a disguised one.
+    rows = [("il est dégénéré et fatigué",), ("the general degree of the gene",), ("größer als ein straßenköter",)] * 5
+    model = toxicity.letter_model(spark.createDataFrame(rows, "text STRING"))
+    restorer = toxicity.Restorer(model)
+    assert restorer.decode("dég3néré") == "dégénéré"
+    assert restorer.decode("str4ßenköt3r") == "straßenköter"
+    assert {"é", "ß", "ö"} <= set(model.letters)
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
