@@ -49,7 +49,9 @@ STANDS_FOR = {
 }
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "@$!|+") + "…“”‘’«»"
 REPEATED = re.compile(r"(.)\1\1")
-SPACED = re.compile(r"(?<!\S)(?:[^\s.,_-][ .,_-]){3,}[^\s.,_-](?![^\s.,;:?!])")
+SPACED = re.compile(r"(?<!\S)(?:[^\s.,_-][ .,_-]){2,}[^\s.,_-](?![^\s.,;:?!])")
+GAPS = " .,_-"
+TWICE = re.compile(r"([^ .,_-])(?:[ .,_-]\1)+(?![^ .,_-])")
 # No word is longer once its repetitions are gone; longer strings are codes or addresses.
 LONGEST_WORD = 40
 REMEMBERED = 400_000
@@ -133,27 +135,36 @@ class Restorer:
             self.costs[before, letter] = math.log(self.model.probability(before, letter))
         return self.costs[before, letter]
 
-    def decode(self, word: str) -> str:
-        """The likeliest letters behind a disguised word."""
+    def decode(self, word: str, spaced: bool = False) -> str:
+        """The likeliest letters behind a disguised word, or words behind spaced-out letters.
+
+        Each gap between spaced-out letters is either nothing or the end of a word.
+        """
         paths = {" ": (0.0, "")}
         for sign, run in groupby(word):
             letters = sign if sign.isalpha() else self.stands_for.get(sign, "")
             times = (1, 2) if len(list(run)) > 1 else (1,)
             readings = [x * n for x in letters for n in times]
+            if spaced and sign in GAPS:
+                readings = ["", " "]
+            elif spaced and len(times) > 1:
+                readings += [f"{x} {x}" for x in letters]
             after: dict[str, tuple[float, str]] = {}
             for context, (score, text) in paths.items():
                 for reading in readings or [""]:
                     before, total = context, score
                     for letter in reading:
-                        total += self.gain(before, letter) + self.bonus
-                        before = (before + letter)[1 - ORDER :]
+                        total += self.gain(before, letter) + self.bonus * (letter != " ")
+                        before = " " if letter == " " else (before + letter)[1 - ORDER :]
                     if before not in after or after[before][0] < total:
                         after[before] = (total, text + reading)
             paths = after
         return max((score + self.gain(before, " "), text) for before, (score, text) in paths.items())[1]
 
     def words_of(self, token: str) -> tuple[str, ...]:
-        """The words of a lower-case token without white space."""
+        """The words of a lower-case token: a string without white space or spaced-out letters."""
+        if SPACED.fullmatch(token):
+            return tuple(self.decode(TWICE.sub(r"\1\1", token), spaced=True).split()) if any(map(str.isalpha, token)) else ()
         plain = token.strip(EDGES)
         if plain.isalpha() and not REPEATED.search(plain):
             return (plain,)
@@ -166,9 +177,9 @@ class Restorer:
         return (*parts, self.decode(trimmed))
 
     def tokens(self, text: str | None) -> list[str]:
-        """The lower-case tokens of a text, with spaced-out words put together."""
+        """The lower-case tokens of a text, and its runs of spaced-out letters."""
         text = (text or "").lower()
-        return text.split() + [re.sub(r"[ .,_-]", "", run[0]) for run in SPACED.finditer(text)]
+        return text.split() + [run[0] for run in SPACED.finditer(text)]
 
     def stems(self, token: str) -> tuple[str, ...]:
         """The first letters of the restored words in a token, which hold through inflection."""

@@ -161,6 +161,21 @@ def test_accented_letters_are_restored(spark):
     assert {"é", "ß", "ö"} <= set(model.letters)
 
 
+def test_spaced_out_words_are_told_apart(spark):
+    # Made-up texts that hold the insults in plain form.
+    rows = [("you are a moron and an idiot",), ("i think the fool has a mop and a road to the moral",)] * 20
+    restorer = toxicity.Restorer(toxicity.letter_model(spark.createDataFrame(rows, "text STRING")))
+
+    def found(text):
+        return {word for token in restorer.tokens(text) for word in restorer.words_of(token)}
+
+    assert "moron" in found("you are a m o r o n")
+    assert {"idiot", "moron"} <= found("what an i d i o t m o r o n")
+    assert "fool" in found("the f o o l")
+    assert "mop" in found("take the m o p")
+    assert "idiot" in found("i d i i i 0 t")
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
