@@ -1,7 +1,7 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
 A page is cut into blocks of text. A classifier weighs the evidence of each block
-(the elements around it, their class and id names, links, length) and gives it two
+(the innermost telling element around it by tag, class or id, links, length) and gives it two
 costs: of being called content and of being called boilerplate. These are the
 capacities of edges from the source and to the sink. Neighbouring blocks are
 joined by smoothness edges, the stronger the closer they stand in the document
@@ -65,6 +65,8 @@ class Block:
 
 def element_evidence(tag: str, attributes: str, inside_content: bool) -> float:
     """How much an element speaks for content (positive) or boilerplate (negative)."""
+    if tag in ("html", "body"):
+        return 0.0
     names = {word for found in NAMED.findall(attributes) for word in re.findall(r"[a-z]+", "".join(found).lower())}
     # An article may have a header of its own, which belongs to it.
     if tag in BOILERPLATE_ELEMENTS and not (tag == "header" and inside_content) or names & BOILERPLATE_NAMES:
@@ -78,12 +80,17 @@ def blocks_of(page: str) -> list[Block]:
     open_elements: list[tuple[str, int, float]] = []
     pieces: list[str] = []
     linked = links = number = at = 0
+    forms: dict[int, int] = {}
+    evidence: list[list[tuple[int, float]]] = []
 
     def finish() -> None:
         nonlocal pieces, linked
         if text := " ".join(html.unescape("".join(pieces)).split()):
             path = tuple(n for _, n, _ in open_elements)
-            blocks.append(Block(path, sum(e for _, _, e in open_elements), text, linked))
+            blocks.append(Block(path, 0.0, text, linked))
+            evidence.append([(n, e) for _, n, e in reversed(open_elements) if e])
+            for n in forms.keys() & set(path):
+                forms[n] += len(text)
         pieces, linked = [], 0
 
     for token in TOKEN.finditer(page):
@@ -105,12 +112,23 @@ def blocks_of(page: str) -> list[Block]:
             if same is not None:
                 del open_elements[same:]
         elif tag not in VOID:
+            # The first element of the body ends a head that was left open.
+            if open_elements and open_elements[-1][0] == "head":
+                open_elements.pop()
+                same = None if same == len(open_elements) else same
+            if tag == "form":
+                forms[number] = 0
             if tag in CLOSED_BY_SAME and same == len(open_elements) - 1 and same is not None:
                 del open_elements[same:]
             inside = any(e > 0 for _, _, e in open_elements)
             open_elements.append((tag, number, element_evidence(tag, attributes, inside)))
     pieces.append(page[at:])
     finish()
+    # A form around most of the page's text is its frame and tells nothing.
+    total = sum(len(block.text) for block in blocks)
+    frames = {n for n, held in forms.items() if 2 * held > total}
+    for block, found in zip(blocks, evidence, strict=True):
+        block.evidence = next((e for n, e in found if n not in frames), 0.0)
     return blocks
 
 

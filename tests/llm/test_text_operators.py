@@ -126,6 +126,21 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert (rows[2].text, rows[3].text) == ("", "")
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<html><head></head><body class='has-sidebar'>{}</body></html>",
+        "<html><body><form id=form1>{}</form></body></html>",
+        "<html><head><meta charset=utf-8><body>{}</body></html>",
+        "<html><head><meta charset=utf-8>{}</html>",
+        "<body><div class='with-sidebar'>{}</div></body>",
+    ],
+)
+def test_the_innermost_telling_element_decides(frame):
+    page = frame.format("<nav>Home</nav><article><p>The text<div class=ad>Buy</div></article><footer>Imprint</footer>")
+    assert html_extract.main_text(page) == "The text"
+
+
 def test_minimum_cut_on_a_known_graph():
     # Source 0, sink 3; the cut of 3 runs through the two edges behind node 1.
     capacity = [{1: 5.0, 2: 1.0}, {2: 1.0, 3: 1.0}, {3: 9.0}, {}]
