@@ -29,27 +29,81 @@ NAMES = {
     "mit license": "mit",
 }
 
-# Notices as their licenses' publishers word them, by the label they prove.
+MIT_GRANT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of {4} software and associated "
+    "documentation files [the software] to deal in the software without restriction including without limitation "
+    "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
+    "permit persons to whom the software is furnished to do so "
+)
+MIT_CONDITION = (
+    "subject to the following conditions the above copyright notice and this permission notice "
+    "[including the next paragraph] shall be included in all copies or substantial portions of the software "
+)
+MIT_DISCLAIMER = (
+    "the software is provided {2} without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {12} be "
+    "liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from "
+    "out of or in connection with the software or the use or other dealings in the software"
+)
+BSD_GRANT = (
+    "redistribution and use [of this software] in source and binary forms with or without modification are permitted "
+    "provided that the following conditions are met {1} redistributions of source code must retain the above copyright "
+    "notice this list of conditions and the following disclaimer {1} redistributions in binary form must reproduce the "
+    "above copyright notice this list of conditions and the following disclaimer in the documentation and or other "
+    "materials provided with the distribution "
+)
+BSD_ADVERTISING = (
+    "{1} all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by {20} "
+)
+BSD_NAMES = (
+    "{1} neither the name of {16} may be used to endorse or promote products derived from this software without "
+    "specific prior written permission "
+)
+APACHE_CONDITIONS = (
+    "{1} the end user documentation included with the redistribution if any must include the following acknowledgment "
+    "this product includes software developed by {12} alternately this acknowledgment may appear in the software itself "
+    "if and wherever such third party acknowledgments normally appear {1} the names {12} must not be used to endorse or "
+    "promote products derived from this software without prior written permission for written permission please contact "
+    "{6} products derived from this software may not be called {4} nor may {4} appear in their name without prior "
+    "written permission of {6} "
+)
+BSD_DISCLAIMER = (
+    "this software is provided {24} {1} or implied warranties including but not limited to the implied "
+    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {24} be liable "
+    "for any direct indirect incidental special exemplary or consequential damages including but not limited to "
+    "procurement of substitute goods or services loss of use data or profits or business interruption however caused "
+    "and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+    "arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+ISC_GRANT = "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+ISC_CONDITION = "provided that the above copyright notice and this permission notice appear in all copies "
+ISC_DISCLAIMER = (
+    "the software is provided {2} and {8} disclaims all warranties with regard to this software including all implied "
+    "warranties of merchantability and fitness in no event shall {8} be liable for any special direct indirect or "
+    "consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of "
+    "contract negligence or other tortious action arising out of or in connection with the use or performance of this software"
+)
+
+# Notices, and whole texts of short licenses, as their publishers word them, by the label they prove.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("gpl-2.0", "under the [terms of the] gnu general public license {12} version 2"),
     ("gpl-3.0", "under the [terms of the] gnu general public license {12} version 3"),
+    ("lgpl-2.0", "under the [terms of the] gnu library general public license {12} version 2"),
+    ("lgpl-2.1", "under the [terms of the] gnu lesser general public license {12} version 2 1"),
+    ("lgpl-3.0", "under the [terms of the] gnu lesser general public license {12} version 3"),
+    ("agpl-3.0", "under the [terms of the] gnu affero general public license {12} version 3"),
     ("mit-license", "under the [terms of the] mit license"),
-    (
-        "mit-license",
-        "permission is hereby granted free of charge to any person obtaining a copy of {4} software and "
-        "associated documentation files [the software] to deal in the software without restriction",
-    ),
-    (
-        "bsd",
-        "redistribution and use [of this software] in source and binary forms with or without modification "
-        "are permitted provided that the following conditions are met",
-    ),
-    (
-        "isc",
-        "permission to use copy modify and [or] distribute this software for any purpose with or without fee "
-        "is hereby granted",
-    ),
+    ("mit-license", MIT_GRANT + MIT_CONDITION + MIT_DISCLAIMER),
+    ("mit-0", MIT_GRANT + MIT_DISCLAIMER),
+    ("json", MIT_GRANT + MIT_CONDITION + "the software shall be used for good not evil " + MIT_DISCLAIMER),
+    ("bsd-2-clause", BSD_GRANT + BSD_DISCLAIMER),
+    ("bsd-3-clause", BSD_GRANT + BSD_NAMES + BSD_DISCLAIMER),
+    ("bsd-4-clause", BSD_GRANT + BSD_ADVERTISING + BSD_NAMES + BSD_DISCLAIMER),
+    ("apache-1.1", BSD_GRANT + APACHE_CONDITIONS + BSD_DISCLAIMER),
+    ("isc", ISC_GRANT + ISC_CONDITION + ISC_DISCLAIMER),
+    ("0bsd", ISC_GRANT + ISC_DISCLAIMER),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-4.0", "under [a] [the] cc by 4 0"),
     ("cc-by-nc-4.0", "under [a] [the] cc by nc 4 0"),
@@ -135,7 +189,7 @@ def scan(text: str | None) -> tuple:
         label
         for label, automaton in AUTOMATA
         for at in places(line, automaton.first_words)
-        if automaton.accepts_prefix(line[at : at + 8 * 1024].split()[: 2 * len(automaton.steps)])
+        if automaton.accepts_prefix(line[at:].split(maxsplit=len(automaton.steps)))
     }
     return (
         len(words),

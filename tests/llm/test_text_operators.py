@@ -83,6 +83,23 @@ def test_optional_words(text, matches):
     assert automaton.accepts_prefix(text.encode().split()) == bool(matches)
 
 
+def test_licenses_that_begin_alike_are_told_apart():
+    def text(*parts):
+        return re.sub(r"\{\d+\}", "x", " ".join(parts)).replace("[", "").replace("]", "")
+
+    s = license_scan
+    evil = "The Software shall be used for Good, not Evil."
+    assert s.scan(text(s.MIT_GRANT, s.MIT_CONDITION, s.MIT_DISCLAIMER))[5] == "mit-license"
+    assert s.scan(text(s.MIT_GRANT, s.MIT_DISCLAIMER))[5] == "mit-0"
+    assert s.scan(text(s.MIT_GRANT, s.MIT_CONDITION, evil, s.MIT_DISCLAIMER))[5] == "json"
+    assert s.scan(text(s.BSD_GRANT, s.BSD_DISCLAIMER))[5] == "bsd-2-clause"
+    assert s.scan(text(s.BSD_GRANT, s.BSD_NAMES, s.BSD_DISCLAIMER))[5] == "bsd-3-clause"
+    assert s.scan(text(s.BSD_GRANT, s.BSD_ADVERTISING, s.BSD_NAMES, s.BSD_DISCLAIMER))[5] == "bsd-4-clause"
+    assert s.scan(text(s.BSD_GRANT, s.APACHE_CONDITIONS, s.BSD_DISCLAIMER))[5] == "apache-1.1"
+    notice = "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1"
+    assert s.scan(notice)[5:] == ("lgpl-2.1", 1.0)
+
+
 def test_replaceable_words_are_bounded():
     automaton = license_scan.TokenAutomaton("copyright {2} owner")
     accepted = [automaton.accepts_prefix(b"copyright".split() + [b"x"] * n + [b"owner"]) for n in range(4)]
