@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labstar.llm.simhash_dedup import simhash_groups
 from labstar.session import apply_defaults
 
 CAPACITY = 1024
@@ -60,11 +61,14 @@ def cluster_of_text() -> F.Column:
     return F.xxhash64(F.lower("text"))
 
 
-def pack_documents(documents: DataFrame, capacity: int = CAPACITY, cluster: F.Column | None = None) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, capacity: int = CAPACITY, cluster: F.Column | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """One row per packed piece: bin_id, doc_id, start_word, n_words.
 
     A piece is the document's words from start_word on. `cluster` names the
     duplicate cluster of each document; without it, equal texts are one cluster.
+    `groups` names it by doc_id and component_id instead.
     """
     apply_defaults(documents.sparkSession)
     shards = max(1, -(-documents.count() // SHARD_DOCUMENTS))
@@ -77,6 +81,11 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, cluster: F.Co
         F.pmod(F.xxhash64("doc_id", "source"), F.lit(shards)).alias("shard"),
     )
 
+    if groups is not None:
+        # Joined behind the word counts, so that no text is shuffled.
+        keys = groups.groupBy(F.col("doc_id").alias("grouped_id")).agg(F.min("component_id").alias("cluster_key"))
+        sized = sized.drop("cluster_key").join(keys, F.col("doc_id").eqNullSafe(F.col("grouped_id")), "left").drop("grouped_id")
+
     def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["words", "doc_id"], ascending=[False, True], kind="stable", ignore_index=True)
         full = rows["words"] // capacity
@@ -103,5 +112,6 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, cluster: F.Co
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(spark.read.parquet(f"{base.rstrip('/')}/documents.parquet"))
+    """All documents packed into training sequences, near copies apart."""
+    documents = spark.read.parquet(f"{base.rstrip('/')}/documents.parquet")
+    return pack_documents(documents, groups=simhash_groups(documents.withColumn("text", F.lower("text"))))

@@ -125,6 +125,15 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert any(word_edits(lines[i], lines[j]) > 1 for i, j in kept_by.items())
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(300))
+    rows = [(0, f"{text} one", "a", 0), (1, f"{text} two", "b", 0), (2, "another text", "c", 0)]
+    spark.createDataFrame(rows, DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
+    bins = {r.doc_id: r.bin_id for r in packing.packed_documents(spark, str(tmp_path)).collect()}
+    assert len(bins) == 3
+    assert bins[0] != bins[1]
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = random.Random(3)
     words = [f"word{i}" for i in range(400)]
