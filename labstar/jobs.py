@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstar.operators import rules as rule_ops
+from labstar.operators.rows import once_per_id
 from labstar.plans import biological_age as age_model
 from labstar.plans import catalog
 from labstar.plans import ingest as ingest_plan
@@ -28,7 +29,7 @@ from labstar.plans import results as result_plans
 from labstar.plans import telemetry
 from labstar.plans import warehouse as wh
 from labstar.session import apply_defaults, disk_backed_state, fresh_dir, home_dir
-from labstar.sources import store
+from labstar.sources import defaults, store
 from labstar.sources.tables import Tables, read_stream
 from labstar.streaming import counters as stream_counters
 from labstar.streaming import ingest as stream_ingest
@@ -248,9 +249,7 @@ def ingest_to_report(spark: SparkSession, base: str) -> DataFrame:
         t.analysis_reports.unionByName(before["analysis_reports"]), before["patients_added"],
     )
     run = store.new_run(f"{home}/runs")
-    newcomers = ingest_plan.new_patient_rows(t.submissions, t.patients)
-    for key in ("id", "pseudonym"):
-        newcomers = newcomers.join(before["patients_added"].select(key), key, "left_anti")
+    newcomers = ingest_plan.new_patient_rows(t.submissions, t.patients.unionByName(before["patients_added"]))
     store.write_tables(run, {"patients_added": newcomers})
     ingest_plan.ingest_to_run(spark, plan, run)
     stored = added()
@@ -271,6 +270,17 @@ def report_pdf_extraction(spark: SparkSession, base: str) -> DataFrame:
     return report_files.extract_submissions(t.report_files, t.object_manifest, t.biomarker_thresholds)
 
 
+def append_with_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """Extended panel results appended twice to the stored results, without ids; a replay of the first append adds nothing."""
+    t = _tables(spark, base)
+    home, table = fresh_dir(spark, "appends"), "biomarker_results"
+    rows = once_per_id(t.extended_results).drop("id", "created_at")
+    for name in ("first", "second", "first"):
+        defaults.append_with_defaults(spark, rows, table, home, name, AS_OF)
+    first, second = (defaults.read_append(spark, table, home, name).select(F.lit(name).alias("append"), "*") for name in ("first", "second"))
+    return first.unionByName(second)
+
+
 def submission_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Every rejected submission and measurement with its reason, written as its own table."""
     t = _tables(spark, base)
@@ -480,12 +490,8 @@ PSEUDONYM_SALT = "lab-salt-01"
 def cascade_delete_patients(spark: SparkSession, base: str) -> DataFrame:
     """Erase requested patients with their reports and results into a fresh run; returns per-table counts."""
     t = _tables(spark, base)
-    kept, summary = lifecycle.cascade_delete(t.patient_updates, t.patients, t.analysis_reports, t.biomarker_results)
-    run = store.new_run(fresh_dir(spark, "erasure"))
-    store.write_tables(run, kept)
-    summary.write.parquet(f"{run}/_summary")
-    store.publish(spark, run)
-    return spark.read.parquet(f"{run}/_summary")
+    marked = lifecycle.mark_erased(t.patient_updates, t.patients, t.analysis_reports, t.biomarker_results)
+    return lifecycle.write_remaining(spark, marked, store.new_run(fresh_dir(spark, "erasure")))
 
 
 def retire_inactive_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -521,13 +527,13 @@ def update_thresholds_with_touch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retention_sweep(spark: SparkSession, base: str) -> DataFrame:
-    """Objects split into kept and expired, written as two outputs."""
+    """Objects split into kept and expired, written as two outputs; each reads only its own days."""
     t = _tables(spark, base)
-    swept = lifecycle.retention_sweep(t.object_manifest, AS_OF, days=1)
     run = fresh_dir(spark, "retention")
-    swept.where("NOT expired").write.parquet(f"{run}/kept")
-    swept.where("expired").write.parquet(f"{run}/expired")
-    return spark.read.schema(swept.schema).parquet(f"{run}/kept", f"{run}/expired")
+    manifest = lifecycle.store_by_day(t.object_manifest, f"{run}/manifest")
+    for name, objects in lifecycle.retention_sweep(manifest, AS_OF, days=1).items():
+        objects.write.parquet(f"{run}/{name}")
+    return spark.read.schema(objects.schema).parquet(f"{run}/kept", f"{run}/expired")
 
 
 def pseudonymise_patients(spark: SparkSession, base: str) -> DataFrame:
@@ -647,14 +653,14 @@ def latency_histogram_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def request_rate_stream(spark: SparkSession, base: str) -> DataFrame:
     apply_defaults(spark)
-    query = stream_requests.request_rate_stream(read_stream(spark, base, "request_log"))
-    return _updates(spark, query, "request-rate", ["window_start", "path"])
+    query = stream_requests.request_slots_stream(read_stream(spark, base, "request_log"))
+    return telemetry.rate_windows(_updates(spark, query, "request-rate", ["slot", "path"]))
 
 
 def latency_quantile_stream(spark: SparkSession, base: str) -> DataFrame:
     apply_defaults(spark)
-    query = stream_requests.latency_quantile_stream(read_stream(spark, base, "request_log"))
-    return _updates(spark, query, "latency-quantile", ["window_start", "path"])
+    query = stream_requests.latency_slots_stream(read_stream(spark, base, "request_log"))
+    return telemetry.quantile_windows(_updates(spark, query, "latency-quantile", ["slot", "path"]))
 
 
 def ingestion_counters_stream(spark: SparkSession, base: str) -> DataFrame:

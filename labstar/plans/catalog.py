@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from labstar.functions.ids import stable_id
 from labstar.functions.numeric import round4
+from labstar.sources.defaults import insert_if_absent
 
 
 def derived_id(kind: str, key: Column) -> Column:
@@ -22,15 +23,9 @@ def derived_id(kind: str, key: Column) -> Column:
     return stable_id(kind, key)
 
 
-def _first_line(sheet: DataFrame) -> DataFrame:
-    cols = ["unit", "category", "optimal_min", "optimal_max", "lab_min", "lab_max", "priority", "red_low", "red_high"]
-    first = sheet.groupBy("name").agg(F.min(F.struct("line_no", *cols)).alias("s"))
-    return first.select("name", *[F.col(f"s.{c}").alias(c) for c in ["line_no", *cols]])
-
-
 def new_threshold_rows(sheet: DataFrame, thresholds: DataFrame, now: dt.datetime) -> DataFrame:
     """Full rows for sheet names not yet in the catalogue, unless their first line breaks a constraint."""
-    first = _first_line(sheet).join(thresholds.select("name"), "name", "left_anti")
+    first = insert_if_absent(thresholds, sheet, ["name"], ["line_no"])
     ok = first.filter((F.col("priority").isNull() | F.col("priority").between(1, 5)) & (F.length("name") <= 200))
     return ok.select(
         derived_id("threshold", F.col("name")).alias("id"),
@@ -61,9 +56,7 @@ def merge_rule_sheet_thresholds(sheet: DataFrame, thresholds: DataFrame, now: dt
 def new_red_flag_rows(sheet: DataFrame, red_flags: DataFrame, now: dt.datetime) -> DataFrame:
     """Full rows for sheet names with a safety bound that have no red-flag row yet."""
     bounded = sheet.filter(F.col("red_low").isNotNull() | F.col("red_high").isNotNull())
-    first = _first_line(bounded).join(
-        red_flags.select(F.col("biomarker_name").alias("name")), "name", "left_anti"
-    )
+    first = insert_if_absent(red_flags.select(F.col("biomarker_name").alias("name")), bounded, ["name"], ["line_no"])
     return first.select(
         derived_id("red_flag", F.col("name")).alias("id"),
         F.col("name").alias("biomarker_name"),

@@ -125,8 +125,8 @@ def report_totals(results: DataFrame) -> DataFrame:
 def report_rows(accepted: DataFrame, totals: DataFrame) -> DataFrame:
     """Stored report headers; only submissions with at least one kept result.
 
-    Counts beyond the header's smallint columns are stored as NULL; the results
-    and the receipts still have them all."""
+    Counts beyond the header's smallint columns are stored as NULL there; the int
+    columns results_stored and red_flags_stored beside them always hold the exact counts."""
     return accepted.join(totals, "report_id").select(
         F.col("report_id").alias("id"),
         "patient_id",
@@ -139,6 +139,8 @@ def report_rows(accepted: DataFrame, totals: DataFrame) -> DataFrame:
         F.col("red_flags").try_cast("smallint").alias("red_flag_count"),
         "extraction_confidence",
         F.col("received_at").alias("created_at"),
+        F.col("biomarkers").cast("int").alias("results_stored"),
+        F.col("red_flags").cast("int").alias("red_flags_stored"),
     )
 
 
@@ -157,38 +159,31 @@ def receipts(accepted: DataFrame, totals: DataFrame) -> DataFrame:
 def new_patient_rows(submissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Subjects first seen in submissions, to insert into patients; existing patients win.
 
-    Per patient id the earliest submission wins. A candidate is dropped for an
-    invalid age or sex, a missing or over-long pseudonym, or a pseudonym that an
-    existing patient or an earlier candidate already holds.
+    Per patient id the earliest submission wins, on a tie the smallest subject. A
+    winner is dropped for an invalid age or sex, or for a pseudonym that is missing,
+    over-long or held by a stored patient. Of the winners left that share a
+    pseudonym only the earliest is inserted, on a tie the smallest id, so a
+    subject that is not inserted never holds a pseudonym.
     """
     known = patients.select(F.col("id").alias("patient_id"))
     candidates = submissions.filter(F.col("patient").isNotNull() & F.col("patient_id").isNotNull()).join(
         known, "patient_id", "left_anti"
     )
-    first = candidates.groupBy("patient_id").agg(F.min(F.struct("received_at", "patient")).alias("c")).select(
-        "patient_id", F.col("c.received_at").alias("received_at"), F.col("c.patient").alias("patient")
-    )
-    pseud = F.col("patient.pseudonym")
-    valid = first.filter(
-        valid_subject(F.col("patient")) & pseud.isNotNull() & (F.length(pseud) <= 40)
-    ).withColumn("pseudonym", pseud)
+    subject = F.struct(*[F.col(f"patient.{c}").alias(c) for c in ("pseudonym", "age", "sex", "segment")])
+    winners = candidates.groupBy("patient_id").agg(F.min(F.struct("received_at", subject.alias("patient"))).alias("c"))
+    pseudonym = F.col("c.patient.pseudonym")
+    valid = winners.filter(valid_subject(F.col("c.patient")) & (F.length(pseudonym) <= 40))
     taken = patients.select("pseudonym").filter(F.col("pseudonym").isNotNull())
-    earliest = candidates.groupBy(F.col("patient.pseudonym").alias("pseudonym")).agg(
-        F.min("received_at").alias("first_claim")
-    )
-    fresh = (
-        valid.join(taken, "pseudonym", "left_anti")
-        .join(earliest, "pseudonym", "left")
-        .filter(F.col("first_claim").isNull() | (F.col("first_claim") >= F.col("received_at")))
-    )
-    return fresh.select(
-        F.col("patient_id").alias("id"),
+    free = valid.withColumn("pseudonym", pseudonym).join(taken, "pseudonym", "left_anti")
+    first = free.groupBy("pseudonym").agg(F.min(F.struct("c.received_at", "patient_id", "c.patient")).alias("f"))
+    return first.select(
+        F.col("f.patient_id").alias("id"),
         "pseudonym",
-        F.col("patient.age").alias("age"),
-        F.col("patient.sex").alias("sex"),
-        F.col("patient.segment").alias("segment"),
-        F.col("received_at").alias("created_at"),
-        F.col("received_at").alias("updated_at"),
+        F.col("f.patient.age").alias("age"),
+        F.col("f.patient.sex").alias("sex"),
+        F.col("f.patient.segment").alias("segment"),
+        F.col("f.received_at").alias("created_at"),
+        F.col("f.received_at").alias("updated_at"),
     )
 
 
@@ -310,9 +305,10 @@ def write_ingest(
     totals = report_totals(results)
     report_rows(staged.accepted, totals).write.mode(mode).parquet(path_for("analysis_reports"))
     receipts(staged.accepted, totals).write.mode(mode).parquet(path_for("receipts"))
-    stored = spark.read.parquet(path_for("analysis_reports"))
-    newcomers = staged.new_patients.join(stored.select(F.col("patient_id").alias("id")), "id", "left_semi")
-    newcomers.write.mode(mode).parquet(path_for("patients"))
+    stored = spark.read.parquet(path_for("analysis_reports")).select(F.col("id").alias("report_id"))
+    # Only subjects of stored reports compete for pseudonyms.
+    reported = staged.with_accepted(staged.accepted.join(stored, "report_id", "left_semi"))
+    reported.new_patients.write.mode(mode).parquet(path_for("patients"))
     plan.quarantine.write.mode(mode).parquet(path_for("quarantine"))
     store.remove_own(spark, staging)
     return {name: spark.read.parquet(path_for(name)) for name in INGEST_TABLES}

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labstar.functions.numeric import round4
 from labstar.functions.privacy import pseudonym
 from labstar.operators.rows import broadcast_if_small, once_per_id
+from labstar.sources import store
 
 
 def erased_patient_ids(updates: DataFrame, patients: DataFrame) -> DataFrame:
@@ -22,40 +23,42 @@ def erased_patient_ids(updates: DataFrame, patients: DataFrame) -> DataFrame:
     return named.join(patients.select("id"), "id", "left_semi")
 
 
-def cascade_delete(
-    updates: DataFrame, patients: DataFrame, reports: DataFrame, results: DataFrame
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Kept rows of patients, reports and results after erasure, and per-table counts.
+def mark_erased(updates: DataFrame, patients: DataFrame, reports: DataFrame, results: DataFrame) -> dict[str, DataFrame]:
+    """The rows of patients, reports and results with ``erased``: whether the erasure takes them.
 
     Reports go with their patient and results with their report; reports with
     a NULL or unknown patient stay. Erased patient ids are broadcast when the
     request table is small enough; erased report ids come from the data and
     are left to AQE's runtime join choice.
     """
-    erased = broadcast_if_small(erased_patient_ids(updates, patients).withColumn("erased", F.lit(True)), bound_by=updates)
-    flagged_patients = patients.join(erased, "id", "left")
-    flagged_reports = reports.join(erased.withColumnRenamed("id", "patient_id"), "patient_id", "left")
-    gone_reports = (
-        flagged_reports.filter(F.col("erased").isNotNull()).select(F.col("id").alias("report_id")).distinct().withColumn("erased", F.lit(True))
-    )
-    flagged_results = results.join(gone_reports, "report_id", "left")
 
-    def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(
-            F.count_if(F.col("erased").isNotNull()).alias("deleted"), F.count_if(F.col("erased").isNull()).alias("remaining")
-        ).select(F.lit(name).alias("table_name"), "deleted", "remaining")
+    def mark(rows: DataFrame, key: str, gone: DataFrame) -> DataFrame:
+        marked = rows.join(gone.select(F.col("id").alias(key), F.lit(True).alias("erased")), key, "left")
+        return marked.select(*rows.columns, F.coalesce("erased", F.lit(False)).alias("erased"))
 
-    kept = {
-        "patients": flagged_patients.filter(F.col("erased").isNull()).select(*patients.columns),
-        "analysis_reports": flagged_reports.filter(F.col("erased").isNull()).select(*reports.columns),
-        "biomarker_results": flagged_results.filter(F.col("erased").isNull()).select(*results.columns),
+    erased = broadcast_if_small(erased_patient_ids(updates, patients), bound_by=updates)
+    marked_reports = mark(reports, "patient_id", erased)
+    return {
+        "patients": mark(patients, "id", erased),
+        "analysis_reports": marked_reports,
+        "biomarker_results": mark(results, "report_id", marked_reports.where("erased").select("id").distinct()),
     }
-    summary = (
-        counts(flagged_patients, "patients")
-        .unionByName(counts(flagged_reports, "analysis_reports"))
-        .unionByName(counts(flagged_results, "biomarker_results"))
-    )
-    return kept, summary
+
+
+def write_remaining(spark: SparkSession, marked: dict[str, DataFrame], run: str) -> DataFrame:
+    """Publish the tables without their erased rows; returns rows deleted and remaining per table.
+
+    The rows are counted while they are written, so each table's joins run once.
+    """
+    counts = []
+    for name, rows in marked.items():
+        seen = Observation(name)
+        observed = rows.observe(seen, F.count_if("erased").alias("deleted"), F.count_if(~F.col("erased")).alias("remaining"))
+        store.write_tables(run, {name: observed.where("NOT erased").drop("erased")})
+        counts.append((name, seen.get.get("deleted", 0), seen.get.get("remaining", 0)))
+    spark.createDataFrame(counts, "table_name STRING, deleted BIGINT, remaining BIGINT").write.parquet(f"{run}/_summary")
+    store.publish(spark, run)
+    return spark.read.parquet(f"{run}/_summary")
 
 
 def erasure_audit(updates: DataFrame, patients: DataFrame, reports: DataFrame, results: DataFrame) -> DataFrame:
@@ -175,11 +178,29 @@ def update_thresholds(sheet: DataFrame, thresholds: DataFrame, now: dt.datetime)
     )
 
 
-def retention_sweep(manifest: DataFrame, as_of: dt.datetime, days: int = 1) -> DataFrame:
-    """One row per object: expired when created_at + days <= as_of (exactly one day old is expired)."""
-    objects = once_per_id(manifest.select("object_id", "created_at", "size_bytes"), "object_id")
-    expired = F.col("created_at") + F.make_interval(days=F.lit(days)) <= F.lit(as_of)
-    return objects.select("object_id", "created_at", "size_bytes", expired.alias("expired"))
+def store_by_day(manifest: DataFrame, path: str) -> DataFrame:
+    """The manifest stored with one folder per day of creation, so that a sweep skips whole days."""
+    by_day = manifest.withColumn("day", F.to_date("created_at"))
+    by_day.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(path)
+    return manifest.sparkSession.read.schema(by_day.schema).parquet(path)
+
+
+def retention_sweep(manifest: DataFrame, as_of: dt.datetime, days: int = 1) -> dict[str, DataFrame]:
+    """One row per object, split into ``kept`` and ``expired``.
+
+    An object expires when created_at + days <= as_of, so one exactly that old is expired.
+    The manifest is stored by day: only objects of the last day that expires are judged by
+    their time, and neither part reads the days of the other.
+    """
+    last = as_of - dt.timedelta(days=days)
+    day, old = F.col("day"), F.col("created_at") <= F.lit(last)
+    parts = {"kept": (day >= F.lit(last.date())) & ~old, "expired": (day <= F.lit(last.date())) & old}
+    return {
+        name: once_per_id(manifest.where(part).select("object_id", "created_at", "size_bytes"), "object_id").withColumn(
+            "expired", F.lit(name == "expired")
+        )
+        for name, part in parts.items()
+    }
 
 
 def pseudonymise_patients(patients: DataFrame, salt: str) -> DataFrame:

@@ -8,6 +8,7 @@ results along.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,23 +50,35 @@ def judge_rows(rows: DataFrame, table: str, loaded_parents: DataFrame | None) ->
     return judged.select(*rows.columns, "refused")
 
 
+def _judge_all(tables: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Every table judged behind its parent; `keep` may store what it is given."""
+    judged: dict[str, DataFrame] = {}
+    for table in LOAD_ORDER:
+        parent = judged[PARENTS[table][1]].where("refused IS NULL") if table in PARENTS else None
+        judged[table] = keep(table, judge_rows(tables[table], table, parent))
+    return judged
+
+
+def _refused(judged: dict[str, DataFrame]) -> DataFrame:
+    reasons = [rows.select(F.lit(table).alias("table_name"), "id", "refused") for table, rows in judged.items()]
+    return reduce(DataFrame.unionByName, reasons).where("refused IS NOT NULL").withColumnRenamed("refused", "reason")
+
+
 def load_tables(spark: SparkSession, tables: dict[str, DataFrame], run: str, strict: bool = False) -> DataFrame:
     """Write the loadable rows of each table, and the refused ones with table, id and reason.
 
     Returns per table how many rows were loaded and refused. In strict mode a refused
-    row fails the load before any table of the run is written.
+    row fails the load before anything is written.
     """
-    judged: dict[str, DataFrame] = {}
-    for table in LOAD_ORDER:
-        parent = judged[PARENTS[table][1]].where("refused IS NULL") if table in PARENTS else None
-        path = f"{run}/_staging/{table}"
-        judge_rows(tables[table], table, parent).write.parquet(path)
-        judged[table] = spark.read.parquet(path)
-    reasons = [rows.select(F.lit(table).alias("table_name"), "id", "refused") for table, rows in judged.items()]
-    refused = reduce(DataFrame.unionByName, reasons).where("refused IS NOT NULL").withColumnRenamed("refused", "reason")
-    if strict and (row := refused.first()):
-        store.remove_own(spark, f"{run}/_staging")
+    if strict and (row := _refused(_judge_all(tables, lambda _, rows: rows)).first()):
         raise ValueError(f"{row.table_name} row {row.id} is refused: {row.reason}")
+
+    def stage(table: str, rows: DataFrame) -> DataFrame:
+        path = f"{run}/_staging/{table}"
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    judged = _judge_all(tables, stage)
     counts = [
         rows.agg(
             F.count("*").alias("rows"),
@@ -76,7 +89,7 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], run: str, str
     ]
     reduce(DataFrame.unionByName, counts).write.parquet(f"{run}/_counts")
     store.write_tables(run, {table: rows.where("refused IS NULL").drop("refused") for table, rows in judged.items()})
-    store.write_tables(run, {"refused": refused})
+    store.write_tables(run, {"refused": _refused(judged)})
     store.remove_own(spark, f"{run}/_staging")
     store.publish(spark, run)
     return spark.read.parquet(f"{run}/_counts")

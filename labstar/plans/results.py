@@ -111,7 +111,8 @@ def score_changes(reports: DataFrame, restated: DataFrame) -> DataFrame:
 def restated_headers(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """Report headers with restated totals; reports without results keep theirs.
 
-    Counts beyond a header's smallint columns are stored as NULL."""
+    Counts beyond a header's smallint columns are stored as NULL there; the int columns
+    results_stored and red_flags_stored beside them hold the exact restated counts."""
     new = changes.select(F.col("report_id").alias("id"), "results", "new_score", "new_red_flags")
     stored, has_new = reports.join(new, "id", "left"), F.col("results").isNotNull()
     values = {
@@ -120,7 +121,9 @@ def restated_headers(reports: DataFrame, changes: DataFrame) -> DataFrame:
         "red_flag_count": F.col("new_red_flags").try_cast("smallint"),
         "has_red_flags": F.col("new_red_flags") > 0,
     }
-    return stored.withColumns({c: F.when(has_new, v).otherwise(F.col(c)) for c, v in values.items()}).select(reports.columns)
+    return stored.withColumns({c: F.when(has_new, v).otherwise(F.col(c)) for c, v in values.items()}).select(
+        *reports.columns, F.col("results").cast("int").alias("results_stored"), F.col("new_red_flags").cast("int").alias("red_flags_stored")
+    )
 
 
 def classify_lab_status(results: DataFrame, thresholds: DataFrame, red_flags: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 -- Subjects first seen in submissions that can be inserted into patients.
-WITH cand AS (
-  SELECT * FROM submissions
+WITH candidate AS (
+  SELECT patient_id AS id, received_at, patient.pseudonym AS pseudonym, patient.age AS age, patient.sex AS sex, patient.segment AS segment
+  FROM submissions
   WHERE patient IS NOT NULL AND patient_id IS NOT NULL AND patient_id NOT IN (SELECT id FROM patients)
-), first AS (
-  SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY received_at) = 1
-), claims AS (
-  SELECT patient.pseudonym AS pseudonym, min(received_at) AS first_claim FROM cand GROUP BY 1
+), winner AS (
+  SELECT * FROM candidate
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, pseudonym NULLS FIRST, age NULLS FIRST, sex NULLS FIRST, segment NULLS FIRST) = 1
+), valid AS (
+  SELECT * FROM winner
+  WHERE (age IS NULL OR age BETWEEN 0 AND 120) AND (sex IS NULL OR sex IN ('M', 'F'))
+    AND pseudonym IS NOT NULL AND length(pseudonym) <= 40
+    AND pseudonym NOT IN (SELECT pseudonym FROM patients WHERE pseudonym IS NOT NULL)
 )
-SELECT f.patient_id AS id, f.patient.pseudonym AS pseudonym, f.patient.age AS age, f.patient.sex AS sex, f.patient.segment AS segment
-FROM first f JOIN claims c ON c.pseudonym = f.patient.pseudonym
-WHERE (f.patient.age IS NULL OR f.patient.age BETWEEN 0 AND 120)
-  AND (f.patient.sex IS NULL OR f.patient.sex IN ('M', 'F'))
-  AND f.patient.pseudonym IS NOT NULL AND length(f.patient.pseudonym) <= 40
-  AND f.patient.pseudonym NOT IN (SELECT pseudonym FROM patients WHERE pseudonym IS NOT NULL)
-  AND c.first_claim >= f.received_at
+SELECT id, pseudonym, age, sex, segment FROM valid
+QUALIFY row_number() OVER (PARTITION BY pseudonym ORDER BY received_at, id) = 1

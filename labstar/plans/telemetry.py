@@ -47,7 +47,7 @@ def request_counts(log: DataFrame) -> DataFrame:
     return clean_log(log).groupBy("method", "path", "status").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def _bucket_counts(duration: Column, bounds: list[float]) -> list[Column]:
+def bucket_counts(duration: Column, bounds: list[float]) -> list[Column]:
     return [F.count_if(duration <= F.lit(b)).alias(f"c{i}") for i, b in enumerate(bounds)]
 
 
@@ -55,7 +55,7 @@ def latency_histogram(log: DataFrame, bounds: list[float] = LATENCY_BOUNDS) -> D
     """Cumulative latency histogram per path (one row per bound) with sum and count."""
     timed = clean_log(log).filter(F.col("duration_s").isNotNull())
     agg = timed.groupBy("path").agg(
-        *_bucket_counts(F.col("duration_s"), bounds),
+        *bucket_counts(F.col("duration_s"), bounds),
         F.sum("duration_s").alias("sum_s"),
         F.count(F.lit(1)).alias("count"),
     )
@@ -68,13 +68,8 @@ def latency_histogram(log: DataFrame, bounds: list[float] = LATENCY_BOUNDS) -> D
     )
 
 
-def request_rate(log: DataFrame, size_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
-    """Requests per second by path over sliding windows [start, start + size), start a multiple of slide."""
-    slots = (
-        clean_log(log)
-        .groupBy(_micros_slot(F.col("ts"), slide_seconds).alias("slot"), "path")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def rate_windows(slots: DataFrame, size_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
+    """Request rates over sliding windows from the requests of each slot (slot, path, n)."""
     windows = slots.select(_fan_out(F.col("slot"), slide_seconds, size_seconds).alias("start"), "path", "n")
     counts = windows.groupBy("start", "path").agg(F.sum("n").alias("requests"))
     return counts.select(
@@ -86,6 +81,12 @@ def request_rate(log: DataFrame, size_seconds: int = 60, slide_seconds: int = 10
     )
 
 
+def request_rate(log: DataFrame, size_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
+    """Requests per second by path over sliding windows [start, start + size), start a multiple of slide."""
+    slots = clean_log(log).groupBy(_micros_slot(F.col("ts"), slide_seconds).alias("slot"), "path").agg(F.count(F.lit(1)).alias("n"))
+    return rate_windows(slots, size_seconds, slide_seconds)
+
+
 def interpolated_quantile(bounds: Column, cumulative: Column, q: float) -> Column:
     """Quantile from cumulative bucket counts, as the dashboard computes it.
 
@@ -109,29 +110,31 @@ def interpolated_quantile(bounds: Column, cumulative: Column, q: float) -> Colum
     )
 
 
-def latency_quantile(
-    log: DataFrame, q: float = 0.95, size_seconds: int = 300, slide_seconds: int = 60, bounds: list[float] = LATENCY_BOUNDS
+def quantile_windows(
+    slots: DataFrame, q: float = 0.95, size_seconds: int = 300, slide_seconds: int = 60, bounds: list[float] = LATENCY_BOUNDS
 ) -> DataFrame:
-    """Per-path bucket-interpolated latency quantile over sliding windows."""
-    timed = clean_log(log).filter(F.col("duration_s").isNotNull())
-    n = len(bounds)
-    slots = timed.groupBy(_micros_slot(F.col("ts"), slide_seconds).alias("slot"), "path").agg(
-        *_bucket_counts(F.col("duration_s"), bounds)
-    )
-    windows = slots.select(
-        _fan_out(F.col("slot"), slide_seconds, size_seconds).alias("start"), "path", *[f"c{i}" for i in range(n)]
-    ).groupBy("start", "path").agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(n)])
-    cumulative = F.array(*[F.col(f"c{i}") for i in range(n)])
-    bound_array = F.array(*[F.lit(b) for b in bounds])
-    return windows.select(
+    """Interpolated latency quantiles over sliding windows from the bucket counts of each slot (slot, path, c0, c1, ...)."""
+    counts = [f"c{i}" for i in range(len(bounds))]
+    windows = slots.select(_fan_out(F.col("slot"), slide_seconds, size_seconds).alias("start"), "path", *counts)
+    summed = windows.groupBy("start", "path").agg(*[F.sum(c).alias(c) for c in counts])
+    return summed.select(
         F.timestamp_seconds("start").alias("window_start"),
         F.timestamp_seconds(F.col("start") + size_seconds).alias("window_end"),
         "path",
-        F.col(f"c{n - 1}").cast("bigint").alias("requests"),
-        interpolated_quantile(bound_array, cumulative, q).alias(f"p{int(round(q * 100))}_s"),
+        F.col(counts[-1]).cast("bigint").alias("requests"),
+        interpolated_quantile(F.array(*[F.lit(b) for b in bounds]), F.array(*counts), q).alias(f"p{int(round(q * 100))}_s"),
     )
 
 
+def latency_quantile(
+    log: DataFrame, q: float = 0.95, size_seconds: int = 300, slide_seconds: int = 60, bounds: list[float] = LATENCY_BOUNDS
+) -> DataFrame:
+    """Per-path bucket-interpolated latency quantile over sliding windows."""
+    timed = clean_log(log).filter(F.col("duration_s").isNotNull())
+    slots = timed.groupBy(_micros_slot(F.col("ts"), slide_seconds).alias("slot"), "path").agg(*bucket_counts(F.col("duration_s"), bounds))
+    return quantile_windows(slots, q, size_seconds, slide_seconds, bounds)
+
+
 def error_rate_by_path(log: DataFrame) -> DataFrame:
     """Hourly share of server errors (status 500 and above) per path."""
     return (
@@ -175,26 +178,55 @@ def valid_samples(samples: DataFrame, metric: str | list[str]) -> DataFrame:
     return samples.filter(F.col("metric").isin(*metrics) & F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _windowed_increases(samples: DataFrame, size_seconds: int, slide_seconds: int, label_keys: list[str]) -> DataFrame:
-    """Per (window start, series): reset-corrected increase, first and last sample time, sample count.
+def _counter_slots(samples: DataFrame, size_seconds: int, slide_seconds: int, label_keys: list[str]) -> DataFrame:
+    """Each counter series summed up per time slot, within chunks of whole windows.
 
-    Each sample is copied into the few windows that contain it; ordering then
-    happens inside (series, window) partitions of a handful of samples each.
-    The requested label values ride along as grouping keys (a series fixes
-    them), so the aggregate stays hash-based.
+    A slot has its samples, first and last time, the restart-corrected increase between
+    its own samples, and the step into it from the slot `since`, the last one before it with
+    samples. Series are cut into chunks of time, so that a long one is not sorted in one task; only
+    samples next to a border go into two chunks. The requested label values ride along as
+    grouping keys (a series fixes them), so the aggregates stay hash-based.
     """
     labels = [F.col("labels")[k].alias(k) for k in label_keys]
-    keyed = samples.select(
-        series_key().alias("series"), *labels, "ts", "value", _micros_slot(F.col("ts"), slide_seconds).alias("slot")
-    ).select("series", *label_keys, "ts", "value", _fan_out(F.col("slot"), slide_seconds, size_seconds).alias("start"))
-    order = Window.partitionBy("series", "start").orderBy("ts", "value")
-    stepped = keyed.withColumn("prev", F.lag("value").over(order))
-    inc = F.when(F.col("prev").isNull(), F.lit(0.0)).otherwise(reset_corrected_increase(F.col("prev"), F.col("value")))
-    return stepped.groupBy("start", "series", *label_keys).agg(
+    slot = _micros_slot(F.col("ts"), slide_seconds)
+    keyed = samples.select(series_key().alias("series"), *labels, "ts", "value", slot.alias("slot"))
+    chunks = F.sequence(_chunk(F.col("slot") - (size_seconds - slide_seconds)), _chunk(F.col("slot")))
+    order = Window.partitionBy("series", "chunk").orderBy("ts", "value")
+    stepped = keyed.withColumn("chunk", F.explode(chunks)).withColumn("prev", F.lag(F.struct("slot", "value")).over(order))
+    step, same = reset_corrected_increase(F.col("prev.value"), F.col("value")), F.col("prev.slot") == F.col("slot")
+    return stepped.groupBy("series", "chunk", "slot", *label_keys).agg(
         F.count(F.lit(1)).alias("samples"),
-        F.sum(inc).alias("increase"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
+        F.sum(F.when(same, step).otherwise(0.0)).alias("inner"),
+        F.max(F.when(~same, F.col("prev.slot"))).alias("since"),
+        F.sum(F.when(~same, step)).alias("entry"),
+    )
+
+
+# Longer than every window, so that few samples lie next to a border.
+CHUNK_SECONDS = 3600
+
+
+def _chunk(slot: Column) -> Column:
+    return F.floor(slot / F.lit(CHUNK_SECONDS)).cast("long")
+
+
+def _windowed_increases(samples: DataFrame, size_seconds: int, slide_seconds: int, label_keys: list[str]) -> DataFrame:
+    """Per (window start, series): reset-corrected increase, first and last sample time, sample count.
+
+    Raw samples are read and sorted once; only their slots are copied into windows. A step between
+    slots belongs to the windows that hold both of them. The windows of a chunk are formed
+    where its slots are, without another shuffle.
+    """
+    slots = _counter_slots(samples, size_seconds, slide_seconds, label_keys)
+    windows = slots.withColumn("start", _fan_out(F.col("slot"), slide_seconds, size_seconds)).where(_chunk(F.col("start")) == F.col("chunk"))
+    entry = F.when(F.col("since") >= F.col("start"), F.col("entry")).otherwise(0.0)
+    return windows.groupBy("series", "chunk", "start", *label_keys).agg(
+        F.sum("samples").alias("samples"),
+        F.sum(F.col("inner") + entry).alias("increase"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     ).filter(F.col("samples") >= 2)
 
 

@@ -5,7 +5,8 @@ the stored reports and patients plus everything that earlier *committed*
 micro-batches added. Outputs go to folders keyed by batch id and a commit
 marker is written last, so a replayed micro-batch overwrites its own output
 and never sees itself as "already stored"; a report id that an earlier batch
-stored is skipped, so a late replay adds nothing.
+stored is skipped, so a late replay adds nothing. What earlier batches stored is
+read from merged keys, so a batch reads about as many folders late as early.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labstar.plans import ingest as ingest_plan
-from labstar.sources.schemas import PATIENTS
 from labstar.sources.tables import read_table
 from labstar.streaming import sink
+from labstar.streaming.keys import StoredKeys
 
 
 class StreamIngest:
@@ -26,23 +27,19 @@ class StreamIngest:
         self.rules_base = rules_base
         self.tables_base = tables_base
         self.out = out
-
-    def _stored(self, name: str, columns: list[str], batch_id: int) -> DataFrame:
-        base = read_table(self.spark, self.tables_base, name).select(*columns)
-        earlier = sink.read_committed(self.spark, self.out, name, before=batch_id)
-        if earlier is None:
-            return base
-        return base.unionByName(earlier.select(*columns))
+        self.report_ids = StoredKeys(spark, out, "analysis_reports", ["id"])
+        self.patient_keys = StoredKeys(spark, out, "patients", ["id", "pseudonym"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         thresholds = read_table(spark, self.rules_base, "biomarker_thresholds")
         red_flags = read_table(spark, self.rules_base, "red_flag_thresholds")
-        reports = self._stored("analysis_reports", ["id", "patient_id"], batch_id)
-        patients = read_table(spark, self.tables_base, "patients")
-        added = sink.read_committed(spark, self.out, "patients", before=batch_id)
-        if added is not None:
-            added = added.select([f.name for f in PATIENTS.fields])
+        reports = read_table(spark, self.tables_base, "analysis_reports").select("id")
+        patients = read_table(spark, self.tables_base, "patients").select("id", "pseudonym")
+        earlier = self.report_ids.read(batch_id)
+        if earlier is not None:
+            reports = reports.unionByName(earlier)
+        added = self.patient_keys.read(batch_id)
         batch = batch.persist()
         try:
             plan = ingest_plan.plan_ingest(batch, thresholds, red_flags, patients, reports, added)

@@ -4,16 +4,18 @@ Totals (counts, histogram) never drop late rows, so their de-duplication
 state keeps every distinct row; a state-store provider such as RocksDB keeps
 that off the heap. Windowed rates and quantiles carry a watermark on the
 request time: state older than the lateness allowance is dropped, and rows
-later than that may be ignored. They run in update mode, so a window's
-value is refreshed while it is open and final once the watermark passes it.
+later than that may be ignored. They store totals per time slot, each request
+in one slot only; sliding windows are formed when the slots are read. They run in
+update mode, so a slot is refreshed while it is open and final once the watermark
+passes it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labstar.plans.telemetry import LATENCY_BOUNDS, interpolated_quantile
+from labstar.plans.telemetry import LATENCY_BOUNDS, bucket_counts
 
 LATENESS = "10 minutes"
 
@@ -28,7 +30,7 @@ def latency_histogram_stream(log: DataFrame, bounds: list[float] = LATENCY_BOUND
     timed = log.dropDuplicates().filter(F.col("duration_s").isNotNull())
     d = F.col("duration_s")
     return timed.groupBy("path").agg(
-        *[F.count_if(d <= F.lit(b)).alias(f"c{i}") for i, b in enumerate(bounds)],
+        *bucket_counts(d, bounds),
         F.sum(d).alias("sum_s"),
         F.count(F.lit(1)).alias("count"),
     )
@@ -43,34 +45,21 @@ def explode_histogram(per_path: DataFrame, bounds: list[float] = LATENCY_BOUNDS)
     return per_path.select("path", F.inline(buckets), "sum_s", "count").select("path", "le", "cumulative_count", "sum_s", "count")
 
 
-def request_rate_stream(log: DataFrame, lateness: str = LATENESS, size: str = "60 seconds", slide: str = "10 seconds", size_seconds: int = 60) -> DataFrame:
-    """Sliding-window request rates by path with a watermark on ts."""
+def _slots(rows: DataFrame, seconds: int, *totals: Column) -> DataFrame:
+    """Totals per path and time slot; `slot` is its start in seconds since the epoch."""
+    per_slot = rows.groupBy(F.window("ts", f"{seconds} seconds").alias("w"), "path").agg(*totals)
+    return per_slot.withColumn("slot", F.unix_seconds("w.start")).drop("w")
+
+
+def request_slots_stream(log: DataFrame, lateness: str = LATENESS, seconds: int = 10) -> DataFrame:
+    """Requests n per path and slot, to be read as sliding windows by ``telemetry.rate_windows``."""
     rows = log.withWatermark("ts", lateness).dropDuplicates()
-    counts = rows.groupBy(F.window("ts", size, slide).alias("w"), "path").agg(F.count(F.lit(1)).alias("requests"))
-    return counts.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "path",
-        "requests",
-        (F.col("requests") / F.lit(float(size_seconds))).alias("rate"),
-    )
+    return _slots(rows, seconds, F.count(F.lit(1)).alias("n"))
 
 
-def latency_quantile_stream(
-    log: DataFrame, q: float = 0.95, lateness: str = LATENESS, size: str = "5 minutes", slide: str = "1 minute", bounds: list[float] = LATENCY_BOUNDS
+def latency_slots_stream(
+    log: DataFrame, lateness: str = LATENESS, seconds: int = 60, bounds: list[float] = LATENCY_BOUNDS
 ) -> DataFrame:
-    """Sliding-window bucket-interpolated latency quantile by path with a watermark on ts."""
+    """Latency bucket counts per path and slot, to be read as sliding windows by ``telemetry.quantile_windows``."""
     rows = log.withWatermark("ts", lateness).dropDuplicates().filter(F.col("duration_s").isNotNull())
-    d = F.col("duration_s")
-    n = len(bounds)
-    agg = rows.groupBy(F.window("ts", size, slide).alias("w"), "path").agg(
-        *[F.count_if(d <= F.lit(b)).alias(f"c{i}") for i, b in enumerate(bounds)]
-    )
-    cumulative = F.array(*[F.col(f"c{i}") for i in range(n)])
-    return agg.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "path",
-        F.col(f"c{n - 1}").alias("requests"),
-        interpolated_quantile(F.array(*[F.lit(b) for b in bounds]), cumulative, q).alias(f"p{int(round(q * 100))}_s"),
-    )
+    return _slots(rows, seconds, *bucket_counts(F.col("duration_s"), bounds))

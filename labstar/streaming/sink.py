@@ -28,6 +28,10 @@ def commit(spark: SparkSession, out: str, batch_id: int) -> None:
     store.write_file(spark, f"{out}/{COMMITS}/{batch_id:012d}", "")
 
 
+def is_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
+    return store.exists(spark, f"{out}/{COMMITS}/{batch_id:012d}")
+
+
 def committed_batches(spark: SparkSession, out: str) -> list[int]:
     path = f"{out}/{COMMITS}"
     if not store.exists(spark, path):

@@ -15,8 +15,9 @@ from labstar import jobs
 from labstar.functions.calendar import age_band, calendar_columns, date_key
 from labstar.plans import catalog, lifecycle, quality, reporting, results, telemetry
 from labstar.plans import warehouse as wh
-from labstar.plans.ingest import plan_ingest
-from labstar.sources.defaults import insert_if_absent, with_defaults
+from labstar.plans.ingest import ingest_to_run, plan_ingest
+from labstar.session import fresh_dir
+from labstar.sources.defaults import append_with_defaults, insert_if_absent, read_append, with_defaults
 from labstar.sources.schemas import (
     ANALYSIS_REPORTS,
     BIOMARKER_RESULTS,
@@ -29,6 +30,7 @@ from labstar.sources.schemas import (
     REQUEST_LOG,
     SUBMISSIONS,
 )
+from labstar.streaming.ingest import StreamIngest, stream_table
 
 D = Decimal
 T0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -144,8 +146,15 @@ def test_warehouse_load_rules(spark, rules):
     assert freq["Dulcose"] == (1, 0, D("0.0"), 0)
     assert reporting.red_flag_rate(reports).collect()[0][0] == pytest.approx(1 / 3)
     deletes = spark.createDataFrame([("p1", "delete", None, None, None, T0)], "patient_id string, op string, age smallint, sex string, segment string, changed_at timestamp")
-    kept, _ = lifecycle.cascade_delete(deletes, patients, reports, stored)
-    assert kept["analysis_reports"].count() == 2 and kept["biomarker_results"].count() == 3
+    run = fresh_dir(spark, "erasure")
+    summary = lifecycle.write_remaining(spark, lifecycle.mark_erased(deletes, patients, reports, stored), run)
+    left = {name: spark.read.parquet(f"{run}/{name}").count() for name in ("patients", "analysis_reports", "biomarker_results")}
+    assert left == {"patients": 2, "analysis_reports": 2, "biomarker_results": 3}
+    assert {r.table_name: r.remaining for r in summary.collect()} == left
+    # An empty table has nothing to count.
+    nobody = lifecycle.mark_erased(deletes, patients.limit(0), reports, stored)
+    counts = lifecycle.write_remaining(spark, nobody, fresh_dir(spark, "erasure")).collect()
+    assert {tuple(r) for r in counts} == {("patients", 0, 0), ("analysis_reports", 0, 3), ("biomarker_results", 0, 6)}
 
 
 def test_surrogate_keys_dense_unique_and_consistent(spark, sf001):
@@ -398,7 +407,8 @@ def test_erasure_audit_counts_rows_per_erased_patient(spark):
     results = spark.createDataFrame(rows, "report_id string")
     got = {r["patient_id"]: (r["report_rows_removed"], r["result_rows_removed"]) for r in lifecycle.erasure_audit(updates, patients, reports, results).collect()}
     assert got == {"p1": (2, 50), "p2": (0, 0)}
-    _, summary = lifecycle.cascade_delete(updates, patients, reports, results)
+    marked = lifecycle.mark_erased(updates, patients, reports, results)
+    summary = lifecycle.write_remaining(spark, marked, fresh_dir(spark, "erasure"))
     deleted = {r["table_name"]: r["deleted"] for r in summary.collect()}
     assert deleted["analysis_reports"] == sum(v[0] for v in got.values())
     assert deleted["biomarker_results"] == sum(v[1] for v in got.values())
@@ -463,6 +473,72 @@ def test_equal_rows_get_different_default_ids(spark):
     assert sorted(r.id for r in with_defaults(rows, "biomarker_results", T0).collect()) == sorted(ids)
 
 
+def test_each_append_is_stored_once_with_ids_of_its_own(spark):
+    home = fresh_dir(spark, "appends")
+    # More equal rows than are numbered at a time, and one that differs by a NULL.
+    rows = spark.range(25_000).select(F.lit("r").alias("report_id"), F.lit("Solarin").alias("biomarker_name"), F.lit("u").alias("unit"))
+    rows = rows.unionByName(spark.createDataFrame([("r", "Solarin", None)], "report_id string, biomarker_name string, unit string"))
+    stored = [append_with_defaults(spark, rows, "biomarker_results", home, name, T0) for name in ("may", "june", "may")]
+    assert stored == [True, True, False]
+    may, june = (read_append(spark, "biomarker_results", home, name) for name in ("may", "june"))
+    assert may.count() == june.count() == 25_001
+    assert may.unionByName(june).select("id").distinct().count() == 50_002
+    assert may.where("unit IS NULL").count() == 1
+    assert may.exceptAll(with_defaults(rows.repartition(3), "biomarker_results", T0, "may")).isEmpty()
+    assert read_append(spark, "biomarker_results", home, "july") is None
+
+
+def _submission(report: str, patient: str, minute: int, pseudonym: str | None, age: int = 30, biomarker: str = "Solarin"):
+    """A made-up submission with one measurement and a new subject."""
+    at = T0 + dt.timedelta(minutes=minute)
+    return (report, patient, (pseudonym, age, "F", "a"), "lab", dt.date(2026, 5, 1), at, None, None, [("m", biomarker, 40.0)])
+
+
+def test_pseudonyms_go_to_the_first_subject_that_is_inserted(spark, rules, tmp_path):
+    submissions = [
+        _submission("r1", "tie-b", 1, "tied"),  # two claims at one time: the smaller id wins
+        _submission("r2", "tie-a", 1, "tied"),
+        _submission("r3", "old", 1, "freed", age=130),  # rejected, so it holds no pseudonym
+        _submission("r4", "next", 2, "freed"),
+        _submission("r5", "moved", 1, "first"),  # its earliest submission counts, not the later claim
+        _submission("r6", "moved", 2, "later"),
+        _submission("r7", "heir", 3, "later"),
+        _submission("r8", "known", 1, "stored"),
+        _submission("r9", "copy", 1, "held"),  # held by a stored patient
+    ]
+    thresholds, flags = rules
+    tables = {
+        "submissions": spark.createDataFrame(submissions, SUBMISSIONS),
+        "biomarker_thresholds": thresholds,
+        "red_flag_thresholds": flags,
+        "patients": spark.createDataFrame([("known", "held", 40, "F", "a", T0, T0)], PATIENTS),
+        "analysis_reports": spark.createDataFrame([], ANALYSIS_REPORTS),
+        "biomarker_results": spark.createDataFrame([], BIOMARKER_RESULTS),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = {("tie-a", "tied"), ("next", "freed"), ("moved", "first"), ("heir", "later")}
+    assert {(r.id, r.pseudonym) for r in jobs.register_new_patients(spark, str(tmp_path)).collect()} == expected
+    plan = plan_ingest(tables["submissions"], thresholds, flags, tables["patients"], tables["analysis_reports"])
+    written = ingest_to_run(spark, plan, fresh_dir(spark, "ingest"))["patients"]
+    assert {(r.id, r.pseudonym) for r in written.collect()} == expected
+    out = fresh_dir(spark, "ingest-stream")
+    StreamIngest(spark, str(tmp_path), str(tmp_path), out)(tables["submissions"], 0)
+    assert {(r.id, r.pseudonym) for r in stream_table(spark, out, "patients").collect()} == expected
+    # Measurements of subjects that were not inserted are in no fact: 5 reports of 5 submissions are left.
+    assert [(r.biomarker, r.measurements) for r in jobs.ingest_to_report(spark, str(tmp_path)).collect()] == [("Solarin", 6)]
+
+
+def test_subject_without_a_stored_report_holds_no_pseudonym(spark, rules):
+    thresholds, flags = rules
+    rows = [_submission("r1", "p1", 1, "x", biomarker="Unlisted"), _submission("r2", "p2", 2, "x")]
+    plan = plan_ingest(
+        spark.createDataFrame(rows, SUBMISSIONS), thresholds, flags, spark.createDataFrame([], PATIENTS), spark.createDataFrame([], ANALYSIS_REPORTS)
+    )
+    written = ingest_to_run(spark, plan, fresh_dir(spark, "ingest"))
+    assert [r.id for r in written["patients"].collect()] == ["p2"]
+
+
 @pytest.mark.parametrize("ages", [[], [0], [9], [0, 9]])
 def test_retention_with_an_empty_side(spark, tmp_path, ages):
     created = [jobs.AS_OF - dt.timedelta(days=age) for age in ages]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from labstar import jobs
 from labstar.plans import ingest as ingest_plan
+from labstar.plans import warehouse as wh
 from labstar.sources import store
 from labstar.sources.tables import Tables
 
@@ -129,7 +130,9 @@ def test_hot_report_join_is_split_at_run_time(spark, data_root):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        df = jobs.fact_measurement_build(spark, f"{data_root}/sf0.1")
+        t = Tables(spark, f"{data_root}/sf0.1")
+        keys = wh.report_keys(t.analysis_reports, wh.dim_patient(t.patients), wh.dim_lab(t.analysis_reports))
+        df = wh.measurement_rows(t.biomarker_results, keys, wh.dim_biomarker(t.biomarker_thresholds), rules_bound=t.biomarker_thresholds)
         rows = len(df.collect())
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:

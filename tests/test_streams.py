@@ -15,6 +15,7 @@ from labstar.sources.tables import read_table
 from labstar.streaming import ingest as stream_ingest
 from labstar.streaming import requests as stream_requests
 from labstar.streaming import sink
+from labstar.streaming.keys import FANOUT, covering_runs
 from tests.oracle import assert_same_rows
 
 
@@ -80,8 +81,9 @@ def test_request_rate_stream_within_lateness_bounds(spark, sf0001):
         part.coalesce(1).write.parquet(f"{src}/part{i}")
     out, checkpoint = f"{root}/out", f"{root}/ck"
     stream = spark.readStream.schema(REQUEST_LOG).option("maxFilesPerTrigger", "1").parquet(f"{src}/*")
-    sink.run_to_completion(stream_requests.request_rate_stream(stream), checkpoint, sink.batch_writer(out), "update")
-    got = {(r["window_start"], r["path"]): r["requests"] for r in sink.read_latest_per_key(spark, out, ["window_start", "path"]).collect()}
+    sink.run_to_completion(stream_requests.request_slots_stream(stream), checkpoint, sink.batch_writer(out), "update")
+    windows = telemetry.rate_windows(sink.read_latest_per_key(spark, out, ["slot", "path"]))
+    got = {(r["window_start"], r["path"]): r["requests"] for r in windows.collect()}
     log = read_table(spark, sf0001, "request_log")
     on_time = log.filter((F.unix_micros("logged_at") - F.unix_micros("ts")) <= 600 * 1_000_000)
     everything = {(r["window_start"], r["path"]): r["requests"] for r in telemetry.request_rate(log).collect()}
@@ -148,3 +150,19 @@ def test_streamed_latency_quantiles_equal_the_batch_ones(spark, sf0001):
     batch = {(r["window_start"], r["path"]): tuple(r) for r in jobs.latency_quantile(spark, sf0001).collect()}
     assert len(batch) > 100
     assert streamed == batch
+
+
+def test_stored_keys_are_read_from_few_folders(spark, sf0001):
+    """Thirty micro-batches: each reads a level number of folders and still knows every earlier report."""
+    out = _scratch()
+    handler = stream_ingest.StreamIngest(spark, sf0001, sf0001, out)
+    reports = spark.range(30).select(F.concat(F.lit("report-"), "id").alias("id"), F.lit("p").alias("patient_id"))
+    read = []
+    for batch in range(30):
+        read.append(len(handler.report_ids.folders(batch)))
+        known = handler.report_ids.read(batch)
+        assert (known.distinct().count() if known else 0) == batch
+        sink.write_batch(reports.where(F.col("id") == f"report-{batch}"), f"{out}/analysis_reports", batch)
+        sink.commit(spark, out, batch)
+    assert max(read) <= 2 * (FANOUT - 1) and read[-1] == 3 + 5
+    assert covering_runs(FANOUT**3 + 1) == [(0, FANOUT**3), (FANOUT**3, 1)]
