@@ -142,8 +142,8 @@ def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     return _batches(documents, vocabulary, result, "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
 
 
-def encoded_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts and digests of all documents under the word-level vocabulary."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts and digests of all documents under the word-level vocabulary in TOKENIZER_DIR."""
+    folder = os.environ["TOKENIZER_DIR"]
     documents = spark.read.parquet(f"{base.rstrip('/')}/documents.parquet")
     return token_digests(documents, os.path.join(folder, VOCABULARY))
