@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from labstar.session import fresh_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Stages:
     """Tables written to the session's shared work folder, to cut lineage."""
 
@@ -17,9 +20,15 @@ class Stages:
         self.written = 0
 
     def keep(self, table: DataFrame) -> DataFrame:
+        """The table as written; shuffle files that only the write needed go at once."""
         self.written += 1
         path = f"{self.folder}/{self.written:03d}"
-        table.write.parquet(path)
+        before = self.spark.conf.get(CLEANUP)
+        self.spark.conf.set(CLEANUP, "true")
+        try:
+            table.write.parquet(path)
+        finally:
+            self.spark.conf.set(CLEANUP, before)
         return self.spark.read.schema(table.schema).parquet(path)
 
 
