@@ -5,9 +5,10 @@ keeps, without expiry, how often the text was seen and which row stays: its
 document id and where its content lies (file and row). New files can arrive
 later; a run over the same state folder then continues from what it knows.
 
-A digest seen more than once is a hit, and on a hit the full texts are compared.
-Rows whose text differs from the one that stays (a digest collision) are grouped
-again by their whole text.
+A digest seen more than once is a hit, and all its texts must be equal byte for byte. To
+check that, documents are counted by digest and whole text: copies are reduced to one before
+they are shuffled, and a digest left with more than one text is a collision. Rows with such a
+digest are grouped again by their whole text.
 
 Of equal texts the row with the largest doc_id stays. Defined results: a null
 text is empty; a null doc_id counts as the smallest; of rows that repeat a doc_id
@@ -21,18 +22,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstar.session import apply_defaults, fresh_dir
+from labstar.llm.components import Stages
+from labstar.session import apply_defaults, disk_backed_state, fresh_dir
 from labstar.sources.tables import read_files_as_stream
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-}
-
-
 def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
@@ -53,27 +46,20 @@ def update_state(spark: SparkSession, path: str, state: str, digest: Callable[[C
     Returns the whole state: digest, stays (the locator of the row that stays)
     and n (how many rows have the digest).
     """
-    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
+    with disk_backed_state(spark):
         seen = _rows(read_files_as_stream(spark, path, "doc_id BIGINT, text STRING"), digest)
         kept = seen.groupBy("digest").agg(F.max("at").alias("stays"), F.count("*").alias("n"))
         writer = kept.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
         writer.option("checkpointLocation", state).start().awaitTermination()
         stored = spark.read.format("statestore").load(state)
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
     values = stored.schema["value"].dataType.names
     return stored.select("key.digest", F.col("value")[values[0]].alias("stays"), F.col("value")[values[1]].alias("n"))
 
 
-def _regrouped(rows: DataFrame, wrong: DataFrame) -> DataFrame:
-    """Groups by whole text for every digest that different texts share."""
-    rows = rows.join(wrong.select("digest").distinct(), "digest", "left_semi")
-    groups = rows.groupBy("digest", "text").agg(F.max("at").alias("stays"), F.count("*").alias("n"))
-    return rows.drop("stays", "n").join(groups, ["digest", "text"])
+def _collisions(documents: DataFrame) -> DataFrame:
+    """Digests that different texts share."""
+    texts = documents.groupBy("digest", "text").count()
+    return texts.groupBy("digest").count().where("count > 1").select("digest")
 
 
 def deduplicate_exact(
@@ -81,21 +67,19 @@ def deduplicate_exact(
 ) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept and text_sha256."""
     apply_defaults(spark)
-    work = fresh_dir(spark, "exact_dedup")
-    known = update_state(spark, path, state or f"{work}/state", digest)
+    known = update_state(spark, path, state or fresh_dir(spark, "exact_dedup_state"), digest)
     documents = _rows(spark.read.schema("doc_id BIGINT, text STRING").parquet(path), digest)
-    hit = F.col("n") > 1
-    # Only texts of hits are stored, for the comparison of full bytes.
-    documents.join(known, "digest").select(
-        "digest", "at", "stays", "n", F.when(hit, F.col("text")).alias("text"), sha256(F.col("text")).alias("text_sha256")
-    ).write.parquet(f"{work}/rows")
-    rows = spark.read.parquet(f"{work}/rows")
-    staying = rows.where(hit & (F.col("at") == F.col("stays"))).select("digest", F.col("text").alias("stays_text"))
-    wrong = rows.where(hit).join(staying, "digest").where("text != stays_text")
+    rows = documents.withColumn("text_sha256", sha256(F.col("text"))).drop("text")
+    stages = Stages(spark, "exact_dedup")
+    # Both sides are stored rows, so a text that very many documents share can be split.
+    groups, rows, wrong = stages.keep(known), stages.keep(rows), stages.keep(_collisions(documents))
+    found = rows.join(groups, "digest")
     if not wrong.isEmpty():
-        rest = rows.join(wrong.select("digest").distinct(), "digest", "left_anti")
-        rows = rest.unionByName(_regrouped(rows, wrong))
-    return rows.select(
+        mixed = documents.join(wrong, "digest", "left_semi").withColumn("text_sha256", sha256(F.col("text")))
+        groups = mixed.groupBy("digest", "text").agg(F.max("at").alias("stays"), F.count("*").alias("n"))
+        mixed = mixed.join(groups, ["digest", "text"]).drop("text")
+        found = found.join(wrong, "digest", "left_anti").unionByName(mixed)
+    return found.select(
         F.col("at.doc_id").alias("doc_id"),
         F.col("stays.doc_id").alias("keep_id"),
         F.col("n").alias("group_size"),
