@@ -3,12 +3,16 @@
 `run` sends the documents table through the stages in order. Every stage takes what
 the one before it kept, and is written before the next one reads it, so a lost
 executor repeats no earlier stage. All stages but the last return the columns of
-documents.
+documents. The last one returns the pieces of the training sequences with their texts.
+
+Defined results: null texts are empty and fill no room; documents without an id are told apart by
+their texts; rows that share a doc_id are taken for copies of one document; of documents that tie as
+copies the smallest doc_id stays; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstar.llm.components import Stages
@@ -18,11 +22,17 @@ from labstar.llm.simhash_dedup import simhash_groups
 from labstar.llm.toxicity import score_toxicity
 
 
+def row_id() -> Column:
+    """The doc_id, or a hash of the text for documents without one."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    scores = score_toxicity(docs.withColumn("doc_id", row_id()), labels)
+    toxic = scores.where("predicted = 1").select(F.col("doc_id").alias("toxic_id")).distinct()
+    return docs.join(toxic, row_id() == F.col("toxic_id"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +48,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The remaining documents packed into training sequences."""
-    return pack_documents(docs)
+    """The remaining documents packed into training sequences: bin_id, doc_id, start_word, n_words and text.
+
+    The pieces of one bin_id make one sequence; a piece keeps the white space behind its words.
+    """
+    pieces = pack_documents(docs.withColumn("doc_id", row_id())).withColumnRenamed("doc_id", "row_id")
+    texts = docs.groupBy(row_id().alias("row_id")).agg(F.min("doc_id").alias("doc_id"), F.min("text").alias("text"))
+    words = F.regexp_extract_all("text", F.lit(r"\S+\s*"), F.lit(0))
+    piece = F.array_join(F.slice(words, F.col("start_word").cast("int") + 1, F.col("n_words").cast("int")), "")
+    return pieces.join(texts, "row_id").select("bin_id", "doc_id", "start_word", "n_words", F.coalesce(piece, F.lit("")).alias("text"))
 
 
 STAGES = [
@@ -56,4 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for _, stage in STAGES:
         docs = stages.keep(stage(spark, docs, sf_dir))
+        stages.drop_earlier()
     return docs

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstar.session import fresh_dir
+from labstar.sources.store import remove_own
 
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,6 +32,11 @@ class Stages:
             self.spark.conf.set(CLEANUP, before)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def drop_earlier(self) -> None:
+        """Delete all tables but the last one, once nothing reads them any more."""
+        for number in range(1, self.written):
+            remove_own(self.spark, f"{self.folder}/{number:03d}")
+
 
 def connected_components(links: DataFrame, stages: Stages) -> DataFrame:
     """node and component (the smallest node reachable) for every linked node.

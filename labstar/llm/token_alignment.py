@@ -26,6 +26,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Id pairs whose counts every task holds in memory, at 16 bytes each.
 COMMON_PAIRS = 1 << 20
 # Characters of the texts that are aligned together; a longer text is aligned alone.
-BLOCK_CHARACTERS = 1_000_000
+BLOCK_CHARACTERS = 250_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -86,9 +87,8 @@ class Vocabularies:
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
         """Ids of both sides for each text, or None if one of them does not give the text back."""
         spaced = [" " + text for text in texts]
-        both = zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(texts, num_threads=1), strict=True)
-        for text, a, b in both:
-            whole, a = text.encode(), a.ids
+        for text, own, a in zip(spaced, texts, self.a.encode_batch_fast(spaced, add_special_tokens=False), strict=True):
+            whole, a, b = text.encode(), a.ids, self.b.encode(own)
             same = b"".join([self.a_bytes[i] for i in a]) == whole == b"".join([self.b_bytes[i] for i in b])
             yield (a, b) if same else None
 
@@ -96,20 +96,26 @@ class Vocabularies:
 def align(both: list[tuple[list[int], list[int]]], words: Vocabularies) -> tuple[pd.DataFrame, list[np.ndarray]]:
     """Measures and links (A id * size + B id) of texts that have tokens, laid end to end."""
     n_a, n_b = (np.array([len(ids[side]) for ids in both]) for side in (0, 1))
-    a, b = (np.concatenate([np.array(ids[side]) for ids in both]) for side in (0, 1))
+    a, b = (np.fromiter(chain.from_iterable(ids[side] for ids in both), np.int64) for side in (0, 1))
     a_ends, b_ends = np.cumsum(words.a_lengths[a]), np.cumsum(words.b_lengths[b])
     text_ends = a_ends[np.cumsum(n_a) - 1]
+    # For every place in the texts, whether a token ends there.
+    a_stops, b_stops = (np.zeros(a_ends[-1] + 1, bool) for _ in range(2))
+    a_stops[a_ends], b_stops[b_ends] = True, True
+    a_before, b_before = np.cumsum(a_stops) - a_stops, np.cumsum(b_stops) - b_stops
     # Two tokens overlap in one stretch between neighbouring ends, so each stretch is one link.
-    ends = np.union1d(a_ends, b_ends)
-    links = a[np.searchsorted(a_ends, ends)] * words.size + b[np.searchsorted(b_ends, ends)]
-    borders = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    ends, borders = np.flatnonzero(a_stops | b_stops), np.flatnonzero(a_stops & b_stops)
+    links = a[a_before[ends]] * words.size + b[b_before[ends]]
     n_links = np.diff(np.searchsorted(ends, text_ends, "right"), prepend=0)
     n_groups = np.diff(np.searchsorted(borders, text_ends, "right"), prepend=0)
-    # A group lists its A ids, then its B ids.
-    a_last, b_last = np.isin(a_ends, borders), np.isin(b_ends, borders)
-    spelled = np.concatenate([a + a_last * words.size, b + 2 * b_last * words.size])
-    group = np.concatenate([2 * np.searchsorted(borders, a_ends), 2 * np.searchsorted(borders, b_ends) + 1])
-    spelled = spelled[np.argsort(group, kind="stable")].tolist()
+    # A group lists its A ids, then its B ids, behind those of all groups before it.
+    a_last, b_last = b_stops[a_ends], a_stops[b_ends]
+    a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+    b_earlier = np.append(0, b_before[borders] + 1)
+    spelled = np.empty(len(a) + len(b), np.int64)
+    spelled[np.arange(len(a)) + b_earlier[a_group]] = a + a_last * words.size
+    spelled[np.arange(len(b)) + a_before[borders][b_group] + 1] = b + 2 * b_last * words.size
+    spelled = spelled.tolist()
     digests, start = [], 0
     for end in np.cumsum(n_a + n_b).tolist():
         groups = "".join([words.spelled[code] for code in spelled[start:end]])
