@@ -281,6 +281,38 @@ def append_with_defaults(spark: SparkSession, base: str) -> DataFrame:
     return first.unionByName(second)
 
 
+def upload_to_report(spark: SparkSession, base: str) -> DataFrame:
+    """Store every uploaded report file as a classified and scored report; returns all reports stored so far.
+
+    Each run takes only files that no earlier run stored. Beside the reports it writes the lines and
+    files that it refused and the files that it stored, which may then be deleted."""
+    t = _tables(spark, base)
+    home = home_dir(spark, "uploads", base)
+
+    def stored(name: str, schema: str) -> DataFrame:
+        runs = store.published_runs(spark, home)
+        return spark.read.schema(schema).parquet(*[f"{run}/{name}" for run in runs]) if runs else spark.createDataFrame([], schema)
+
+    run = store.new_run(home)
+    new = t.report_files.join(stored("processed_files", "object_id STRING"), "object_id", "left_anti")
+    report_files.read_results(new, t.biomarker_thresholds).write.parquet(f"{run}/_read")
+    read = spark.read.parquet(f"{run}/_read")
+    nothing = t.analysis_reports.limit(0)
+    plan = ingest_plan.plan_ingest(
+        report_files.as_submissions(read), t.biomarker_thresholds, t.red_flag_thresholds, t.patients, nothing
+    )
+    receipts = ingest_plan.write_ingest(spark, plan, lambda name: f"{run}/{name}")["receipts"]
+    refused = F.size(F.filter("results", lambda r: r["reason"].isNotNull())).alias("refused")
+    heads = read.select(F.col("object_id").alias("report_id"), "report_date", refused)
+    uploads = receipts.join(heads, "report_id").select(
+        "report_id", "lab_name", "report_date", "optimality_score", "biomarkers", "red_flags", "refused"
+    )
+    processed = receipts.select(F.col("report_id").alias("object_id"))
+    store.write_tables(run, {"uploads": uploads, "processed_files": processed, "refused": report_files.refused_results(read)})
+    store.publish(spark, run)
+    return stored("uploads", "report_id STRING, lab_name STRING, report_date DATE, optimality_score DECIMAL(5,2), biomarkers INT, red_flags INT, refused INT")
+
+
 def submission_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Every rejected submission and measurement with its reason, written as its own table."""
     t = _tables(spark, base)
@@ -333,6 +365,14 @@ def reclassify_results(spark: SparkSession, base: str) -> DataFrame:
     return result_plans.reclassify_results(t.biomarker_results, t.biomarker_thresholds, t.red_flag_thresholds)
 
 
+def rule_sheet_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How many stored results and patients the rule sheet would reclassify, before it is adopted."""
+    t = _tables(spark, base)
+    updated = lifecycle.update_thresholds(t.rule_sheet, t.biomarker_thresholds, AS_OF)
+    new_rules = updated.unionByName(catalog.new_threshold_rows(t.rule_sheet, t.biomarker_thresholds, AS_OF))
+    return result_plans.rule_change_impact(t.biomarker_results, t.analysis_reports, t.biomarker_thresholds, new_rules)
+
+
 def restate_reports(spark: SparkSession, base: str) -> DataFrame:
     """Results and report headers restated under the current rules, published together; returns what moved."""
     t = _tables(spark, base)
@@ -440,6 +480,11 @@ def threshold_status(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.threshold_status(_tables(spark, base).metric_samples)
 
 
+def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """When the red-flag rate or an instance's availability left its normal state, and for how long."""
+    return telemetry.alert_episodes(_tables(spark, base).metric_samples)
+
+
 def instance_restarts(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.instance_restarts(_tables(spark, base).metric_samples)
 
@@ -526,6 +571,19 @@ def update_thresholds_with_touch(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def dim_patient_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each patient's cohort attributes, with the reports stored while it held."""
+    t = _tables(spark, base)
+    versions = _staged(spark, lifecycle.patient_versions(t.patient_updates, t.patients), "patient-history")
+    return lifecycle.reports_per_version(versions, t.analysis_reports)
+
+
+def deidentified_release(spark: SparkSession, base: str) -> DataFrame:
+    """Report scores for research, in groups of at least five patients, written as a table of their own."""
+    t = _tables(spark, base)
+    return _staged(spark, lifecycle.deidentified_release(t.patients, t.analysis_reports), "release")
+
+
 def retention_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Objects split into kept and expired, written as two outputs; each reads only its own days."""
     t = _tables(spark, base)

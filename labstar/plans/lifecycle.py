@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labstar.functions.calendar import age_band
 from labstar.functions.numeric import round4
 from labstar.functions.privacy import pseudonym
 from labstar.operators.rows import broadcast_if_small, once_per_id
@@ -120,6 +121,77 @@ def valid_sex(sex: F.Column) -> F.Column:
     return sex.isNull() | sex.isin("M", "F")
 
 
+def accepted_changes(updates: DataFrame) -> DataFrame:
+    """Changes with valid values; erasures are no changes."""
+    return updates.filter((F.upper("op") == "UPDATE") & valid_age(F.col("age")) & valid_sex(F.col("sex")))
+
+
+def patient_versions(updates: DataFrame, patients: DataFrame) -> DataFrame:
+    """One row per version of each remaining patient's cohort attributes, and when it held.
+
+    Version 1 has the stored attributes and no start. A change begins a new version
+    if it alters the age band, the sex or the segment; of several at one time the greatest counts.
+    """
+    values = ("age", "sex", "segment")
+    remaining = patients.join(erased_patient_ids(updates, patients), "id", "left_anti")
+    stored = remaining.select(F.col("id").alias("patient_id"), F.lit(None).cast("timestamp").alias("valid_from"), *values)
+    changes = accepted_changes(updates).join(stored.select("patient_id"), "patient_id", "left_semi")
+    changes = changes.groupBy("patient_id", F.col("changed_at").alias("valid_from")).agg(F.max(F.struct(*values)).alias("u"))
+    rows = stored.unionByName(changes.select("patient_id", "valid_from", "u.*"))
+    rows = rows.select("patient_id", "valid_from", age_band(F.col("age")).alias("age_band"), "sex", "segment")
+    order = Window.partitionBy("patient_id").orderBy("valid_from")
+    state = F.struct("age_band", "sex", "segment")
+    begins = F.col("valid_from").isNull() | ~state.eqNullSafe(F.lag(state).over(order))
+    versions = rows.withColumn("begins", begins).where("begins")
+    return versions.select(
+        "patient_id",
+        F.row_number().over(order).alias("version"),
+        "age_band",
+        "sex",
+        "segment",
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+    )
+
+
+def reports_per_version(versions: DataFrame, reports: DataFrame) -> DataFrame:
+    """The versions with the number of reports that were stored while each held.
+
+    Versions and report times are put in one order per patient, so each report meets its version
+    without being compared with all of them."""
+    stored = reports.groupBy("patient_id", F.col("created_at").alias("at")).agg(F.count("*").alias("n"))
+    starts = versions.select("patient_id", F.col("valid_from").alias("at"), "version", F.lit(0).alias("n"))
+    order = Window.partitionBy("patient_id").orderBy("at", F.col("version").isNull())
+    events = starts.unionByName(stored.withColumn("version", F.lit(None).cast("int")))
+    placed = events.withColumn("version", F.last("version", ignorenulls=True).over(order)).where("version IS NOT NULL")
+    counted = placed.groupBy("patient_id", "version").agg(F.sum("n").alias("reports"))
+    return versions.join(counted, ["patient_id", "version"]).select(*versions.columns, "reports")
+
+
+def deidentified_release(patients: DataFrame, reports: DataFrame, k: int = 5) -> DataFrame:
+    """Report scores by cohort and month, without groups of fewer than k patients.
+
+    A patient of a smaller group is released as 'other', and not at all if even those are
+    fewer than k."""
+    group = ["age_band", "sex", "segment"]
+    tested = patients.join(reports.select(F.col("patient_id").alias("id")).distinct(), "id", "left_semi")
+    tested = tested.select("id", F.struct(age_band(F.col("age")).alias("age_band"), "sex", "segment").alias("own"))
+    sizes = tested.groupBy("own").agg(F.count("*").alias("n"))
+    # One row per cohort, whatever the number of patients.
+    rare = sizes.agg(F.coalesce(F.sum(F.when(F.col("n") < k, F.col("n"))), F.lit(0)).alias("n_rare"))
+    other = F.struct(*[F.lit("other").alias(c) for c in group])
+    shown = sizes.crossJoin(F.broadcast(rare)).where((F.col("n") >= k) | (F.col("n_rare") >= k))
+    shown = shown.select("own", F.when(F.col("n") >= k, F.col("own")).otherwise(other).alias("shown"))
+    named = tested.join(shown, "own").select(F.col("id").alias("patient_id"), "shown")
+    return reports.join(named, "patient_id").select(
+        *[f"shown.{c}" for c in group],
+        F.date_format("report_date", "yyyy-MM").alias("month"),
+        "optimality_score",
+        "biological_age",
+        "red_flag_count",
+    )
+
+
 def update_patients(updates: DataFrame, patients: DataFrame, now: dt.datetime) -> DataFrame:
     """Patients after erasures and updates; every matched patient gets updated_at = now.
 
@@ -129,9 +201,7 @@ def update_patients(updates: DataFrame, patients: DataFrame, now: dt.datetime) -
     """
     erased = erased_patient_ids(updates, patients)
     remaining = patients.join(erased, "id", "left_anti")
-    accepted = updates.filter(
-        (F.upper("op") == "UPDATE") & valid_age(F.col("age")) & valid_sex(F.col("sex"))
-    ).join(remaining.select(F.col("id").alias("patient_id")), "patient_id", "left_semi")
+    accepted = accepted_changes(updates).join(remaining.select(F.col("id").alias("patient_id")), "patient_id", "left_semi")
     latest = accepted.groupBy(F.col("patient_id").alias("id")).agg(
         F.max(F.struct("changed_at", "age", "sex", "segment")).alias("u")
     )

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labstar.functions.classify import VALUE_LIMIT
 from labstar.functions.ids import stable_id
+from labstar.operators.rules import active_rules
+from labstar.sources.schemas import SUBMISSIONS
 
 PRINTED = r"(?m)^\((.*)\) Tj$"
 NUMBER = r"^[+-]?[0-9]+([.,][0-9]+)?$"
@@ -66,3 +69,64 @@ def extract_submissions(files: DataFrame, manifest: DataFrame, thresholds: DataF
         F.try_divide(F.size("measurements"), F.size("results")).cast("decimal(4,3)").alias("extraction_confidence"),
         "measurements",
     )
+
+
+def read_results(files: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """What each uploaded file says: the head of its report and ``results``, its result lines.
+
+    A result line has a position, the printed name and value, the measurement that can be stored and
+    the reason if there is none. A name takes the spelling of its active rule, an exactly
+    equal one first; the value must be a plain number below the limit of stored values.
+    """
+    names = active_rules(thresholds).select("name")
+    by_name = names.select(F.map_from_entries(F.collect_set(F.struct("name", "name")))).scalar()
+    by_key = names.groupBy(F.lower("name").alias("key")).agg(F.min("name").alias("name"))
+    by_key = by_key.select(F.map_from_entries(F.collect_list(F.struct("key", "name")))).scalar()
+    lines = F.transform(F.regexp_extract_all("content", F.lit(PRINTED), F.lit(1)), unescaped)
+    # Both maps have one entry per rule, a table that does not grow.
+    read = files.select("object_id", "uploaded_at", lines.alias("lines"), by_name.alias("by_name"), by_key.alias("by_key"))
+    cells = F.filter(F.transform("lines", lambda line: F.split(line, r"\|")), lambda row: F.size(row) >= 3)
+
+    def result(row: Column, position: Column) -> Column:
+        name, printed = F.trim(row[0]), F.trim(row[1])
+        rule = F.coalesce(F.element_at("by_name", name), F.element_at("by_key", F.lower(name)))
+        value = F.when(printed.rlike(r"^[0-9]+([.,][0-9]+)?$"), F.replace(printed, F.lit(","), F.lit(".")).cast("double"))
+        reason = F.when(value.isNull(), "not_a_number").when(value >= VALUE_LIMIT, "value_out_of_range").when(rule.isNull(), "unknown_biomarker")
+        return F.struct(
+            position.alias("position"),
+            name.alias("name"),
+            printed.alias("printed"),
+            F.struct(stable_id("file", F.col("object_id"), position).alias("id"), rule.alias("biomarker_name"), value.alias("value")).alias("m"),
+            reason.alias("reason"),
+        )
+
+    dated = F.regexp_extract(F.array_join("lines", "\n"), r"Report date:[ ]*([0-9-]*)", 1)
+    return read.select(
+        "object_id",
+        "uploaded_at",
+        F.trim(F.get("lines", F.lit(0))).alias("lab_name"),
+        dated.try_cast("date").alias("report_date"),
+        F.coalesce(F.transform(cells, result), F.array()).alias("results"),
+    )
+
+
+def as_submissions(read: DataFrame) -> DataFrame:
+    """The files as submissions of their storable results, each under its file's id."""
+    kept = F.filter("results", lambda r: r["reason"].isNull())
+    known = {
+        "report_id": F.col("object_id"),
+        "lab_name": F.col("lab_name"),
+        "report_date": F.col("report_date"),
+        "received_at": F.col("uploaded_at"),
+        "extraction_confidence": F.try_divide(F.size(kept), F.size("results")),
+        "measurements": F.transform(kept, lambda r: r["m"]),
+    }
+    return read.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SUBMISSIONS.fields])
+
+
+def refused_results(read: DataFrame) -> DataFrame:
+    """Result lines that cannot be stored, and files without any that can, each with the reason."""
+    lines = read.select("object_id", F.inline("results")).where("reason IS NOT NULL").select("object_id", "position", "name", "printed", "reason")
+    empty = read.where(~F.exists("results", lambda r: r["reason"].isNull()))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("position", "int"), ("name", "string"), ("printed", "string"))]
+    return lines.unionByName(empty.select("object_id", *nothing, F.lit("no_storable_result").alias("reason")))

@@ -17,6 +17,7 @@ from labstar.functions.classify import (
     ABOVE,
     BELOW,
     OPTIMAL,
+    effective_band,
     is_true,
     lab_status,
     optimality_gap,
@@ -65,6 +66,41 @@ def reclassify_results(results: DataFrame, thresholds: DataFrame, red_flags: Dat
     )
 
 
+def rule_change_impact(results: DataFrame, reports: DataFrame, old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
+    """Per active new rule with results: how their statuses and how many patients a change of rules would alter.
+
+    Results are counted per report first, so only reports with a changed status meet the reports table."""
+
+    def bands(rules: DataFrame, label: str) -> DataFrame:
+        low, high = effective_band(F.col("optimal_min"), F.col("optimal_max"))
+        return active_rules(rules).select(F.col("name").alias("biomarker_name"), F.struct(low.alias("low"), high.alias("high")).alias(label))
+
+    rules = bands(new_rules, "new").join(bands(old_rules, "old"), "biomarker_name", "left")
+    rules = rules.join(old_rules.select(F.col("name").alias("biomarker_name"), F.lit(False).alias("is_new")), "biomarker_name", "left")
+    stored = once_per_id(results.select("id", "report_id", "biomarker_name", "value"))
+    judged = stored.join(broadcast_if_small(rules, bound_by=new_rules), "biomarker_name")
+    for label in ("old", "new"):
+        status = optimality_status(F.col("value"), F.col(f"{label}.low"), F.col(f"{label}.high"))
+        judged = judged.withColumn(f"{label}_status", F.when(F.col(label).isNotNull(), status))
+    changed = ~F.col("old_status").eqNullSafe(F.col("new_status"))
+    counts = ["results", *[f"{side}_{label}" for side in ("below", "above") for label in ("old", "new")], "changed"]
+    per_report = judged.groupBy("biomarker_name", "report_id", F.coalesce("is_new", F.lit(True)).alias("is_new")).agg(
+        F.count("*").alias("results"),
+        *[
+            F.count_if(F.col(f"{label}_status") == f"{side.upper()}_OPTIMAL").alias(f"{side}_{label}")
+            for side in ("below", "above")
+            for label in ("old", "new")
+        ],
+        F.count_if(changed).alias("changed"),
+    )
+    owners = reports.where("patient_id IS NOT NULL").select(F.col("id").alias("report_id"), "patient_id")
+    patients = per_report.where("changed > 0").join(owners, "report_id").groupBy("biomarker_name").agg(F.count_distinct("patient_id").alias("patients"))
+    totals = per_report.groupBy("biomarker_name", "is_new").agg(*[F.sum(c).alias(c) for c in counts])
+    return totals.join(patients, "biomarker_name", "left").select(
+        "biomarker_name", "is_new", *counts, F.coalesce("patients", F.lit(0)).alias("patients")
+    )
+
+
 def restated_results(results: DataFrame, thresholds: DataFrame, red_flags: DataFrame) -> DataFrame:
     """Stored results, once per id, with status and red flag under the current rules.
 

@@ -299,17 +299,48 @@ def latest_gauge(samples: DataFrame, start: dt.datetime, end: dt.datetime, gauge
     )
 
 
+def colour_step(metric: Column, value: Column) -> Column:
+    """The dashboard's colour step of a red-flag rate or of an availability; NULL for a missing value."""
+    rate = F.when(value >= 0.6, "red").when(value >= 0.3, "orange").otherwise("green")
+    up = F.when(value == 0, "down").when(value == 1, "up")
+    return F.when(value.isNotNull() & ~F.isnan(value), F.when(metric == "redflag_rate", rate).otherwise(up))
+
+
+WATCHED = ["redflag_rate", "up"]
+
+
 def threshold_status(samples: DataFrame) -> DataFrame:
     """Dashboard colour step of each red-flag-rate and availability sample."""
-    rows = distinct_rows(samples.filter(F.col("metric").isin("redflag_rate", "up")))
-    v = F.col("value")
-    missing = v.isNull() | F.isnan(v)
-    rate = F.when(v >= 0.6, "red").when(v >= 0.3, "orange").otherwise("green")
-    up = F.when(v == 0, "down").when(v == 1, "up")
-    status = F.when(missing, F.lit(None).cast("string")).when(F.col("metric") == "redflag_rate", rate).otherwise(up)
+    rows = distinct_rows(samples.filter(F.col("metric").isin(*WATCHED)))
+    status = colour_step(F.col("metric"), F.col("value"))
     return rows.select("metric", F.col("labels")["instance"].alias("instance"), "ts", "value", status.alias("status"))
 
 
+def alert_episodes(samples: DataFrame) -> DataFrame:
+    """Each spell of consecutive samples of one series with the same alert status.
+
+    Samples are first joined into stretches within chunks of time, so that no long series is sorted
+    in one task; only stretches meet across chunks. An episode ends with the series' next sample.
+    """
+    labels = [F.col("labels")[k].alias(k) for k in ("instance", "job")]
+    series = ["metric", "series", "instance", "job"]
+    values = valid_samples(samples, WATCHED).groupBy("metric", series_key().alias("series"), *labels, "ts").agg(F.max("value").alias("value"))
+    judged = values.select(*series, "ts", colour_step(F.col("metric"), F.col("value")).alias("status"), F.lit(1).alias("samples"))
+
+    def joined(rows: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("ts")
+        changed = F.when(F.row_number().over(order) == 1, 0).otherwise((~F.lag("status").over(order).eqNullSafe(F.col("status"))).cast("int"))
+        runs = rows.withColumn("changed", changed).withColumn("run", F.sum("changed").over(order))
+        return runs.groupBy(*keys, "run", "status").agg(F.min("ts").alias("ts"), F.sum("samples").alias("samples"))
+
+    stretches = joined(judged.withColumn("chunk", _chunk(F.unix_seconds("ts"))), [*series, "chunk"])
+    spells = joined(stretches.drop("chunk", "run"), series)
+    spells = spells.withColumn("ended_at", F.lead("ts").over(Window.partitionBy(*series).orderBy("ts")))
+    return spells.where(F.col("status").isin("orange", "red", "down")).select(
+        "metric", "instance", "job", "status", F.col("ts").alias("started_at"), "ended_at", "samples"
+    )
+
+
 def instance_restarts(samples: DataFrame, metric: str = "ingestions_total", chunk_seconds: int = 3600) -> DataFrame:
     """Restarts per instance: consecutive samples (by ts) of its counter where the value drops."""
     rows = valid_samples(samples, metric).select(F.col("labels")["instance"].alias("instance"), "ts", "value")

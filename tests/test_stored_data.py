@@ -117,3 +117,28 @@ def test_reads_results_from_report_files(spark):
     a = found["a"]
     assert (a.lab_name, a.report_date, a.extraction_confidence) == ("Test lab", dt.date(2026, 5, 7), Decimal("0.667"))
     assert [(m.biomarker_name, m.value, m.unit) for m in a.measurements] == [("Lp(a)", 48.5, "ug/L"), ("Solarin", 7.0, None)]
+
+
+def test_uploaded_files_are_stored_once(spark, tmp_path):
+    def printed(*lines: str) -> str:
+        return "BT\n" + "\nT*\n".join(f"({line}) Tj" for line in lines) + "\nET"
+
+    rules = [{"id": i, "name": n, "unit": "u", "optimal_min": Decimal(4), "optimal_max": Decimal(8), "is_active": a} for i, n, a in (
+        ("t1", "Dulcose", True), ("t2", "dulcose", True), ("t3", "Retired", False), ("t4", "Solarin", True))]
+    files = {
+        "a": printed(" Test lab ", "Report date: 2026-05-07", "DULCOSE | 3,5 | g | 1", "dulcose|5|", "SOLARIN | 99 | u |", "Solarin | <3 | u", "Retired | 1 |", "Solarin | 123456789 | u", "Page 1 | 1"),
+        "b": printed("Test lab", "Unlisted | 5 | u"),
+        "c": None,
+    }
+    tables = {
+        "biomarker_thresholds": table(spark, "biomarker_thresholds", *rules),
+        "red_flag_thresholds": table(spark, "red_flag_thresholds", {"id": "f", "biomarker_name": "Solarin", "red_flag_high": Decimal(90)}),
+        "patients": table(spark, "patients"),
+        "analysis_reports": table(spark, "analysis_reports"),
+        "report_files": spark.createDataFrame([(i, T0, content) for i, content in files.items()], REPORT_FILES),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    stored = ("a", "Test lab", dt.date(2026, 5, 7), Decimal("33.33"), 3, 1, 3)
+    for _ in range(2):
+        assert [tuple(row) for row in jobs.upload_to_report(spark, str(tmp_path)).collect()] == [stored]
