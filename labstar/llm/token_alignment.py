@@ -31,9 +31,9 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from labstar.llm.bpe import BYTE_CHARACTERS
 from labstar.llm.components import Stages
@@ -44,6 +44,8 @@ BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 COMMON_PAIRS = 1 << 20
 # Characters of the texts that are aligned together; a longer text is aligned alone.
 BLOCK_CHARACTERS = 250_000
+# How byte-level vocabularies of this kind split a text into words before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -55,18 +57,19 @@ class Vocabularies:
     piece_model: bytes
 
     def __post_init__(self):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(self.byte_vocabulary)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
         self.b = sentencepiece.SentencePieceProcessor(model_proto=self.piece_model)
         file = json.loads(self.byte_vocabulary)
-        ids = file["model"]["vocab"] | {token["content"]: token["id"] for token in file["added_tokens"]}
+        special = {token["content"]: token["id"] for token in file["added_tokens"]}
+        ids = file["model"]["vocab"] | special
         to_byte = {character: chr(byte) for byte, character in BYTE_CHARACTERS.items()}
         self.a_bytes = [b""] * (max(ids.values()) + 1)
         for token, i in ids.items():
             self.a_bytes[i] = token.translate(to_byte).encode("latin-1", "replace")
+        merged = [ids["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in file["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level vocabulary must be in the order of its merges")
+        ranks = {self.a_bytes[i]: i for token, i in ids.items() if token not in special}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b_bytes = [self.piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.a_lengths = np.array([len(token) for token in self.a_bytes])
         self.b_lengths = np.array([len(token) for token in self.b_bytes])
@@ -86,9 +89,8 @@ class Vocabularies:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
         """Ids of both sides for each text, or None if one of them does not give the text back."""
-        spaced = [" " + text for text in texts]
-        for text, own, a in zip(spaced, texts, self.a.encode_batch_fast(spaced, add_special_tokens=False), strict=True):
-            whole, a, b = text.encode(), a.ids, self.b.encode(own)
+        for text in texts:
+            whole, a, b = f" {text}".encode(), self.a.encode_ordinary(f" {text}"), self.b.encode(text)
             same = b"".join([self.a_bytes[i] for i in a]) == whole == b"".join([self.b_bytes[i] for i in b])
             yield (a, b) if same else None
 
