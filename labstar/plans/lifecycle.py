@@ -177,10 +177,9 @@ def deidentified_release(patients: DataFrame, reports: DataFrame, k: int = 5) ->
     tested = patients.join(reports.select(F.col("patient_id").alias("id")).distinct(), "id", "left_semi")
     tested = tested.select("id", F.struct(age_band(F.col("age")).alias("age_band"), "sex", "segment").alias("own"))
     sizes = tested.groupBy("own").agg(F.count("*").alias("n"))
-    # One row per cohort, whatever the number of patients.
-    rare = sizes.agg(F.coalesce(F.sum(F.when(F.col("n") < k, F.col("n"))), F.lit(0)).alias("n_rare"))
+    n_rare = sizes.where(F.col("n") < k).agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     other = F.struct(*[F.lit("other").alias(c) for c in group])
-    shown = sizes.crossJoin(F.broadcast(rare)).where((F.col("n") >= k) | (F.col("n_rare") >= k))
+    shown = sizes.where((F.col("n") >= k) | (n_rare >= k))
     shown = shown.select("own", F.when(F.col("n") >= k, F.col("own")).otherwise(other).alias("shown"))
     named = tested.join(shown, "own").select(F.col("id").alias("patient_id"), "shown")
     return reports.join(named, "patient_id").select(
