@@ -1,12 +1,15 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
 A page is cut into blocks of text. A classifier weighs the evidence of each block
-(the innermost telling element around it by tag, class or id, links, length) and gives it two
-costs: of being called content and of being called boilerplate. These are the
-capacities of edges from the source and to the sink. Neighbouring blocks are
-joined by smoothness edges, the stronger the closer they stand in the document
-tree. The minimum cut, found by maximum flow, is the labelling with the lowest
-total cost; blocks on the source's side are content.
+(the elements around it by tag, class and id, its length, its links) and gives it the
+cost of being called content or boilerplate. These are the capacities of edges from
+the source and to the sink. Blocks that follow each other and blocks of one parent are
+joined by smoothness edges, the stronger the closer they stand in the document tree.
+Both kinds are of one size, so a block that tells little goes with its surroundings. The
+minimum cut, found by maximum flow, is the labelling with the lowest total cost; blocks
+on the source's side are content.
+
+Time and memory grow with a page's length, however deep its elements are nested.
 
 Defined results: a null or empty page has an empty text; character references are
 decoded, white space inside a block becomes one space, blocks are joined by one
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -47,93 +50,125 @@ BOILERPLATE_NAMES = set(
     "notices pagination popup promo promoted related reply replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# In front of another word these may as well name content, as in "form-guide".
+AMBIGUOUS_NAMES = set("banner form header menu notice notices related response search share widget".split())
 CONTENT_NAMES = set("article content entry main post story".split())
 
-# Costs of contradicting each kind of evidence, and of separating neighbours.
-BOILERPLATE_COST, CONTENT_COST, SMOOTHNESS = 20.0, 6.0, 1.0
+# Evidence for content (positive) and boilerplate (negative), and the cost of separating neighbours.
+BOILERPLATE, AMBIGUOUS, CONTENT, OUTSIDE = -6.0, -2.0, 3.0, -3.0
+UNMARKED, LINKED, SMOOTHNESS = -0.75, -3.0, 3.0
 
 
 @dataclass
-class Block:
-    """A run of text between block-level tags, and the elements that hold it."""
+class Element:
+    """An element of the page, the text inside it and what it tells about that text."""
 
-    path: tuple[int, ...]
+    parent: int
+    depth: int
+    tag: str
     evidence: float
+    in_content: bool
+    held: int = 0
+
+
+@dataclass
+class Block:
+    """A run of text between block-level tags, and the innermost element that holds it."""
+
+    element: int
     text: str
     linked: int
 
 
-def element_evidence(tag: str, attributes: str, inside_content: bool) -> float:
+def element_evidence(tag: str, attributes: str, in_content: bool) -> float:
     """How much an element speaks for content (positive) or boilerplate (negative)."""
     if tag in ("html", "body"):
         return 0.0
-    names = {word for found in NAMED.findall(attributes) for word in re.findall(r"[a-z]+", "".join(found).lower())}
     # An article may have a header of its own, which belongs to it.
-    if tag in BOILERPLATE_ELEMENTS and not (tag == "header" and inside_content) or names & BOILERPLATE_NAMES:
-        return -BOILERPLATE_COST
-    return CONTENT_COST if tag in CONTENT_ELEMENTS or names & CONTENT_NAMES else 0.0
+    if tag in BOILERPLATE_ELEMENTS and not (tag == "header" and in_content):
+        return BOILERPLATE
+    names = [re.findall(r"[a-z]+", name) for found in NAMED.findall(attributes) for name in "".join(found).lower().split()]
+    telling = {word for name in names for word in name if word not in AMBIGUOUS_NAMES or word == name[-1]}
+    if telling & BOILERPLATE_NAMES:
+        return BOILERPLATE
+    if tag in CONTENT_ELEMENTS or telling & CONTENT_NAMES:
+        return CONTENT
+    return AMBIGUOUS if any(word in AMBIGUOUS_NAMES for name in names for word in name) else 0.0
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The page's blocks of text in order."""
+def parse(page: str) -> tuple[list[Element], list[Block]]:
+    """The page's elements, each behind its parent, and its blocks of text in order."""
+    elements = [Element(0, 0, "", 0.0, False)]
     blocks: list[Block] = []
-    open_elements: list[tuple[str, int, float]] = []
+    opened = [0]
+    places: dict[str, list[int]] = {}
     pieces: list[str] = []
-    linked = links = number = at = 0
-    forms: dict[int, int] = {}
-    evidence: list[list[tuple[int, float]]] = []
+    linked = at = 0
+    in_link = False
 
     def finish() -> None:
         nonlocal pieces, linked
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            path = tuple(n for _, n, _ in open_elements)
-            blocks.append(Block(path, 0.0, text, linked))
-            evidence.append([(n, e) for _, n, e in reversed(open_elements) if e])
-            for n in forms.keys() & set(path):
-                forms[n] += len(text)
+            blocks.append(Block(opened[-1], text, linked))
+            elements[opened[-1]].held += len(text)
         pieces, linked = [], 0
 
+    def close_from(place: int) -> None:
+        while len(opened) > place:
+            places[elements[opened.pop()].tag].pop()
+
     for token in TOKEN.finditer(page):
         if token.start() > at:
             pieces.append(page[at : token.start()])
-            linked += (token.start() - at) * (links > 0)
+            linked += (token.start() - at) * in_link
         at = token.end()
         closing, tag, attributes = token[2], (token[3] or "").lower(), token[4]
         if tag == "a":
-            links = 0 if closing else 1
+            in_link = not closing
         if tag == "br":
             pieces.append(" ")
         if not tag or tag in INLINE:
             continue
         finish()
-        number += 1
-        same = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
         if closing:
-            if same is not None:
-                del open_elements[same:]
+            if places.get(tag):
+                close_from(places[tag][-1])
         elif tag not in VOID:
             # The first element of the body ends a head that was left open.
-            if open_elements and open_elements[-1][0] == "head":
-                open_elements.pop()
-                same = None if same == len(open_elements) else same
-            if tag == "form":
-                forms[number] = 0
-            if tag in CLOSED_BY_SAME and same == len(open_elements) - 1 and same is not None:
-                del open_elements[same:]
-            inside = any(e > 0 for _, _, e in open_elements)
-            open_elements.append((tag, number, element_evidence(tag, attributes, inside)))
+            if elements[opened[-1]].tag == "head" or tag in CLOSED_BY_SAME and elements[opened[-1]].tag == tag:
+                close_from(len(opened) - 1)
+            around = elements[opened[-1]]
+            evidence = element_evidence(tag, attributes, around.in_content)
+            elements.append(Element(opened[-1], around.depth + 1, tag, evidence, around.in_content or evidence > 0))
+            places.setdefault(tag, []).append(len(opened))
+            opened.append(len(elements) - 1)
     pieces.append(page[at:])
     finish()
-    # A form around most of the page's text is its frame and tells nothing.
-    total = sum(len(block.text) for block in blocks)
-    frames = {n for n, held in forms.items() if 2 * held > total}
-    for block, found in zip(blocks, evidence, strict=True):
-        block.evidence = next((e for n, e in found if n not in frames), 0.0)
-    return blocks
+    return elements, blocks
+
+
+def surroundings(elements: list[Element]) -> list[float]:
+    """What the elements around each place tell: the innermost clear one, and doubtful ones inside it."""
+    for element in reversed(elements[1:]):
+        elements[element.parent].held += element.held
+    total = elements[0].held
+    found = [0.0]
+    for element in elements[1:]:
+        # A form around most of the page's text is its frame and tells nothing.
+        own = 0.0 if element.tag == "form" and 2 * element.held > total else element.evidence
+        outer = found[element.parent]
+        found.append(outer + own if own == AMBIGUOUS and outer > 0 else own or outer)
+    return found
 
 
-def shared_depth(a: Block, b: Block) -> int:
-    return next((i for i, (x, y) in enumerate(zip(a.path, b.path, strict=False)) if x != y), min(len(a.path), len(b.path)))
+def steps_apart(elements: list[Element], a: int, b: int) -> int:
+    """Steps between two elements in the document tree."""
+    steps = 0
+    while a != b:
+        if elements[a].depth < elements[b].depth:
+            a, b = b, a
+        a, steps = elements[a].parent, steps + 1
+    return steps
 
 
 def minimum_cut(capacity: list[dict[int, float]], source: int, sink: int) -> set[int]:
@@ -167,28 +202,49 @@ def minimum_cut(capacity: list[dict[int, float]], source: int, sink: int) -> set
                 path.append(onward)
 
 
-def main_text(page: str | None) -> str:
-    """The page's content blocks, one per line."""
-    blocks = blocks_of(page or "")
-    source, sink = len(blocks), len(blocks) + 1
-    capacity: list[dict[int, float]] = [{} for _ in range(len(blocks) + 2)]
+def block_costs(elements: list[Element], blocks: list[Block]) -> list[float]:
+    """The classifier: what calling each block boilerplate costs, less what calling it content does."""
+    around = surroundings(elements)
     # Without any article or main element, length and links must decide.
-    marked = any(b.evidence >= CONTENT_COST for b in blocks)
+    marked = any(around[block.element] > 0 for block in blocks)
+    costs = []
+    for block in blocks:
+        prose = min(len(block.text) / 100, 2.0) + LINKED * (2 * block.linked > len(block.text))
+        told = around[block.element]
+        # Inside an article, a short or linked line is as good as a long one.
+        costs.append(told + max(prose, 0.0) if told else prose + (OUTSIDE if marked else UNMARKED))
+    return costs
+
+
+def smoothness_edges(elements: list[Element], blocks: list[Block]) -> dict[tuple[int, int], float]:
+    """What it costs to label two blocks differently, for neighbours in the page and under one parent."""
+    edges = {}
+    last_under: dict[int, int] = {}
     for i, block in enumerate(blocks):
-        evidence = block.evidence
-        if not marked:
-            evidence += min(len(block.text) / 80, 3.0) - 4.0 * (2 * block.linked > len(block.text))
-        elif not evidence:
-            evidence = -CONTENT_COST
+        parent = elements[block.element].parent
+        for other in {i - 1, last_under.get(parent, -1)} - {-1}:
+            edges[other, i] = SMOOTHNESS / (1 + steps_apart(elements, blocks[other].element, block.element))
+        last_under[parent] = i
+    return edges
+
+
+def content_blocks(costs: list[float], edges: dict[tuple[int, int], float]) -> set[int]:
+    """The blocks that the cheapest labelling calls content."""
+    source, sink = len(costs), len(costs) + 1
+    capacity: list[dict[int, float]] = [{} for _ in range(len(costs) + 2)]
+    for i, cost in enumerate(costs):
         # What both terminals would take flows through at once, so one edge is left.
-        capacity[source][i] = max(evidence, 0.0)
-        capacity[i][source] = 0.0
-        capacity[i][sink] = max(-evidence, 0.0)
-        capacity[sink][i] = 0.0
-        if i:
-            apart = len(block.path) + len(blocks[i - 1].path) - 2 * shared_depth(block, blocks[i - 1])
-            capacity[i][i - 1] = capacity[i - 1][i] = SMOOTHNESS / (1 + apart)
-    content = minimum_cut(capacity, source, sink)
+        capacity[source][i], capacity[i][source] = max(cost, 0.0), 0.0
+        capacity[i][sink], capacity[sink][i] = max(-cost, 0.0), 0.0
+    for (a, b), cost in edges.items():
+        capacity[a][b] = capacity[b][a] = cost
+    return minimum_cut(capacity, source, sink) - {source}
+
+
+def main_text(page: str | None) -> str:
+    """The page's content blocks, one per line."""
+    elements, blocks = parse(page or "")
+    content = content_blocks(block_costs(elements, blocks), smoothness_edges(elements, blocks))
     return "\n".join(block.text for i, block in enumerate(blocks) if i in content)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import struct
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -158,6 +159,51 @@ def test_the_innermost_telling_element_decides(frame):
     assert html_extract.main_text(page) == "The text"
 
 
+PROSE = "This sentence is long enough to count as a part of what the page has to say to its readers. " * 4
+MIXED_PAGES = [
+    f"<div><p>{PROSE}<p>Short.<p>{PROSE}</div><div><div><p>Log in</div></div>",
+    f"<article><p>{PROSE}<div class=form-guide>How to fill in the form</div><div class=ad-slot>Buy</div><p>End</article>",
+    f"<div class=menu-card><p>Soup</p><p>{PROSE}</p></div><ul><li><a href=/>Home</a><li><a href=/x>{PROSE}</a></ul><p>{PROSE}",
+    "<p>a<p>b<div>c<div>d</div>e</div>",
+]
+
+
+def test_surroundings_overrule_what_a_block_tells_itself():
+    elements, blocks = html_extract.parse(MIXED_PAGES[0])
+    costs = html_extract.block_costs(elements, blocks)
+    assert [cost > 0 for cost in costs] == [True, False, True, False]
+    assert html_extract.main_text(MIXED_PAGES[0]) == f"{PROSE.strip()}\nShort.\n{PROSE.strip()}"
+    assert html_extract.main_text(MIXED_PAGES[1]) == f"{PROSE.strip()}\nHow to fill in the form\nEnd"
+
+
+@pytest.mark.parametrize("page", MIXED_PAGES)
+def test_labelling_is_the_cheapest_of_all(page):
+    elements, blocks = html_extract.parse(page)
+    costs, edges = html_extract.block_costs(elements, blocks), html_extract.smoothness_edges(elements, blocks)
+
+    def total(content):
+        wrong = sum(max(-cost, 0) if i in content else max(cost, 0) for i, cost in enumerate(costs))
+        return wrong + sum(cost for (a, b), cost in edges.items() if (a in content) != (b in content))
+
+    every = [{i for i in range(len(blocks)) if n >> i & 1} for n in range(1 << len(blocks))]
+    assert total(html_extract.content_blocks(costs, edges)) == pytest.approx(min(map(total, every)))
+
+
+@pytest.mark.parametrize("piece", ["<div>word", "<p>word", "<ul><li>word", "<a href='"])
+def test_long_pages_with_unclosed_elements(piece):
+    started = time.monotonic()
+    html_extract.main_text(piece * 50_000)
+    assert time.monotonic() - started < 20
+
+
+def test_odd_page_tables(spark):
+    rows = [(1, "u", "<article>a", 5, "x"), (1, "u", "<article>a", 5, "x"), (None, None, "<article>b", None, None)]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING, n_chars INT, text STRING")
+    found = [tuple(row) for row in html_extract.extract_pages(pages).collect()]
+    assert sorted(found, key=str) == [(1, "u", "a", 1), (1, "u", "a", 1), (None, None, "b", 1)]
+    assert html_extract.extract_pages(pages.limit(0)).count() == 0
+
+
 def test_minimum_cut_on_a_known_graph():
     # Source 0, sink 3; the cut of 3 runs through the two edges behind node 1.
     capacity = [{1: 5.0, 2: 1.0}, {2: 1.0, 3: 1.0}, {3: 9.0}, {}]
