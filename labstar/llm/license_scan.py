@@ -5,13 +5,18 @@ exactly and in order; `[ ... ]` encloses words that may be missing, and `{n}`
 stands for up to n words of any kind (names, years, versions). Each template is
 compiled into a token automaton, a table of states and the words that lead on,
 which reads the words of a text from every place where the template's first
-words stand.
+words stand. It stops at the first word that leads nowhere, so time grows with the text.
+
+Short licenses are known by their whole wording, long ones by their notice or by the title
+and first clause of their text. To require the whole wording of a long license, or to add
+one, pass `templates` of your own: the published text is a template as it stands, once
+`wording` has taken its words.
 
 Besides, plain license names are found wherever their words stand consecutively.
 Both work on lower-cased words of letters, digits and non-ASCII characters.
 
-Defined results: a null or empty text has no words, no labels and score 0;
-repeated rows give repeated results; other columns are ignored.
+Defined results: a null or empty text has no words, no labels and score 0; repeated rows
+give repeated results; an empty table gives no rows; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -85,6 +90,30 @@ ISC_DISCLAIMER = (
     "contract negligence or other tortious action arising out of or in connection with the use or performance of this software"
 )
 
+ZLIB = (
+    "this software is provided {2} without any express or implied warranty in no event will {4} be held liable for any "
+    "damages arising from the use of this software permission is granted to anyone to use this software for any purpose "
+    "including commercial applications and to alter it and redistribute it freely subject to the following restrictions "
+    "{1} the origin of this software must not be misrepresented you must not claim that you wrote the original software if "
+    "you use this software in a product an acknowledgment in the product documentation would be appreciated but is not "
+    "required {1} altered source versions must be plainly marked as such and must not be misrepresented as being the "
+    "original software {1} this notice may not be removed or altered from any source distribution"
+)
+BOOST = (
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license the software to use reproduce display distribute execute and "
+    "transmit the software and to prepare derivative works of the software and to permit third parties to whom the "
+    "software is furnished to do so all subject to the following the copyright notices in the software and this entire "
+    "statement including the above license grant this restriction and the following disclaimer must be included in all "
+    "copies of the software in whole or in part and all derivative works of the software unless such copies or derivative "
+    "works are solely in the form of machine executable object code generated by a source language processor the software "
+    "is provided {2} without warranty of any kind express or implied including but not limited to the warranties of "
+    "merchantability fitness for a particular purpose title and non infringement in no event shall {12} be liable for any "
+    "damages or other liability whether in contract tort or otherwise arising from out of or in connection with the "
+    "software or the use or other dealings in the software"
+)
+FSF_COPYING = "{40} everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"
+
 # Notices, and whole texts of short licenses, as their publishers word them, by the label they prove.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
@@ -104,6 +133,18 @@ TEMPLATES = [
     ("apache-1.1", BSD_GRANT + APACHE_CONDITIONS + BSD_DISCLAIMER),
     ("isc", ISC_GRANT + ISC_CONDITION + ISC_DISCLAIMER),
     ("0bsd", ISC_GRANT + ISC_DISCLAIMER),
+    ("zlib", ZLIB),
+    ("bsl-1.0", BOOST),
+    ("bsl-1.0", "distributed under the boost software license version 1 0"),
+    ("apache-2.0", "apache license version 2 0 january 2004 {6} terms and conditions for use reproduction and distribution"),
+    ("gpl-2.0", "gnu general public license version 2 june 1991 " + FSF_COPYING),
+    ("gpl-3.0", "gnu general public license version 3 29 june 2007 " + FSF_COPYING),
+    ("lgpl-2.1", "gnu lesser general public license version 2 1 february 1999 " + FSF_COPYING),
+    ("lgpl-3.0", "gnu lesser general public license version 3 29 june 2007 " + FSF_COPYING),
+    ("agpl-3.0", "gnu affero general public license version 3 19 november 2007 " + FSF_COPYING),
+    ("mpl-2.0", "mozilla public license version 2 0 1 definitions 1 1 contributor means each individual or legal entity"),
+    ("cc0-1.0", "cc0 1 0 universal {80} statement of purpose"),
+    ("cc0-1.0", "has waived all copyright and related or neighboring rights to"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-4.0", "under [a] [the] cc by 4 0"),
     ("cc-by-nc-4.0", "under [a] [the] cc by nc 4 0"),
@@ -156,18 +197,20 @@ class TokenAutomaton:
             todo += new
         return found
 
-    def accepts_prefix(self, words: list[bytes]) -> bool:
-        """Whether the template matches a run of words that begins with the first one."""
+    def accepts_prefix(self, words: list[bytes], start: int = 0) -> bool:
+        """Whether the template matches a run of words that begins at `start`."""
         states = self._closed({0})
-        for word in words:
+        for at in range(start, len(words)):
             if self.accepts in states or not states:
                 break
-            after = (self.steps[s].get(key) for s in states for key in (word, ANY))
+            after = (self.steps[s].get(key) for s in states for key in (words[at], ANY))
             states = self._closed({s for s in after if s is not None})
         return self.accepts in states
 
 
-AUTOMATA = [(label, TokenAutomaton(template)) for label, template in TEMPLATES]
+def wording(text: str) -> str:
+    """The words of a published license, as a template that requires all of them."""
+    return b" ".join(text.encode("utf-8", "replace").translate(WORD_BYTES).split()).decode()
 
 
 def places(text: bytes, phrase: bytes) -> Iterator[int]:
@@ -178,7 +221,16 @@ def places(text: bytes, phrase: bytes) -> Iterator[int]:
         at = text.find(phrase, at + 1)
 
 
-def scan(text: str | None) -> tuple:
+def word_numbers(line: bytes, found: Iterator[int]) -> Iterator[int]:
+    """How many words stand before each of the rising places."""
+    number = before = 0
+    for at in found:
+        number += line.count(b" ", before, at)
+        before = at
+        yield number
+
+
+def scan(text: str | None, automata: list[tuple[str, TokenAutomaton]]) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
     words = (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
     line = b" " + b" ".join(words) + b" "
@@ -187,9 +239,8 @@ def scan(text: str | None) -> tuple:
     base = sorted(label for label, found in named.items() if found)
     quoted = {
         label
-        for label, automaton in AUTOMATA
-        for at in places(line, automaton.first_words)
-        if automaton.accepts_prefix(line[at:].split(maxsplit=len(automaton.steps)))
+        for label, automaton in automata
+        if any(automaton.accepts_prefix(words, n) for n in word_numbers(line, places(line, automaton.first_words)))
     }
     return (
         len(words),
@@ -213,16 +264,17 @@ COLUMNS = {
 }
 
 
-def scan_licenses(documents: DataFrame) -> DataFrame:
+def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """One row per document: its words, the places of license names, and all labels.
 
     score is 1 if a notice matches a template, 0.5 if a license is only named,
-    and 0 otherwise.
+    and 0 otherwise. `templates` are pairs of a label and the wording that proves it.
     """
+    automata = [(label, TokenAutomaton(template)) for label, template in templates]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.DataFrame([scan(text) for text in batch["text"]], columns=list(COLUMNS), dtype=object)
+            found = pd.DataFrame([scan(text, automata) for text in batch["text"]], columns=list(COLUMNS), dtype=object)
             found.insert(0, "doc_id", batch["doc_id"].to_numpy())
             for name in ("first_word", "last_word"):
                 found[name] = found[name].astype("Int64")

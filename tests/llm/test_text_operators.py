@@ -88,17 +88,60 @@ def test_licenses_that_begin_alike_are_told_apart():
     def text(*parts):
         return re.sub(r"\{\d+\}", "x", " ".join(parts)).replace("[", "").replace("]", "")
 
+    def labels(text):
+        return license_scan.scan(text, automata)[5]
+
     s = license_scan
+    automata = [(label, s.TokenAutomaton(template)) for label, template in s.TEMPLATES]
     evil = "The Software shall be used for Good, not Evil."
-    assert s.scan(text(s.MIT_GRANT, s.MIT_CONDITION, s.MIT_DISCLAIMER))[5] == "mit-license"
-    assert s.scan(text(s.MIT_GRANT, s.MIT_DISCLAIMER))[5] == "mit-0"
-    assert s.scan(text(s.MIT_GRANT, s.MIT_CONDITION, evil, s.MIT_DISCLAIMER))[5] == "json"
-    assert s.scan(text(s.BSD_GRANT, s.BSD_DISCLAIMER))[5] == "bsd-2-clause"
-    assert s.scan(text(s.BSD_GRANT, s.BSD_NAMES, s.BSD_DISCLAIMER))[5] == "bsd-3-clause"
-    assert s.scan(text(s.BSD_GRANT, s.BSD_ADVERTISING, s.BSD_NAMES, s.BSD_DISCLAIMER))[5] == "bsd-4-clause"
-    assert s.scan(text(s.BSD_GRANT, s.APACHE_CONDITIONS, s.BSD_DISCLAIMER))[5] == "apache-1.1"
+    assert labels(text(s.MIT_GRANT, s.MIT_CONDITION, s.MIT_DISCLAIMER)) == "mit-license"
+    assert labels(text(s.MIT_GRANT, s.MIT_DISCLAIMER)) == "mit-0"
+    assert labels(text(s.MIT_GRANT, s.MIT_CONDITION, evil, s.MIT_DISCLAIMER)) == "json"
+    assert labels(text(s.BSD_GRANT, s.BSD_DISCLAIMER)) == "bsd-2-clause"
+    assert labels(text(s.BSD_GRANT, s.BSD_NAMES, s.BSD_DISCLAIMER)) == "bsd-3-clause"
+    assert labels(text(s.BSD_GRANT, s.BSD_ADVERTISING, s.BSD_NAMES, s.BSD_DISCLAIMER)) == "bsd-4-clause"
+    assert labels(text(s.BSD_GRANT, s.APACHE_CONDITIONS, s.BSD_DISCLAIMER)) == "apache-1.1"
+    assert labels(text(s.ZLIB)) == "zlib"
+    assert labels(text(s.BOOST)) == "bsl-1.0"
+    assert labels(text(s.BOOST).replace("and all derivative works", "and some derivative works")) == ""
     notice = "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1"
-    assert s.scan(notice)[5:] == ("lgpl-2.1", 1.0)
+    assert s.scan(notice, automata)[5:] == ("lgpl-2.1", 1.0)
+
+
+@pytest.mark.parametrize(
+    ("opening", "label"),
+    [
+        ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, "
+         "REPRODUCTION, AND DISTRIBUTION", "apache,apache-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.,\n"
+         "Everyone is permitted to copy and distribute verbatim copies\nof this license document, but changing it is not "
+         "allowed.", "gpl,gpl-2.0"),
+        ("Mozilla Public License Version 2.0\n=====\n\n1. Definitions\n-----\n\n1.1. \"Contributor\"\n"
+         "    means each individual or legal entity that creates", "mpl-2.0"),
+    ],
+)
+def test_long_licenses_are_known_by_their_opening(spark, opening, label):
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, f"{opening} and more")], "doc_id BIGINT, text STRING"))
+    assert found.first().labels == label
+
+
+def test_own_templates_require_the_whole_wording(spark):
+    # Made-up license.
+    text = "You may use this [thing], if you {really} want to. " * 50
+    documents = spark.createDataFrame([(1, f"x {text} y"), (2, text[:-9])], "doc_id BIGINT, text STRING")
+    found = license_scan.scan_licenses(documents, [("own", license_scan.wording(text))])
+    assert {row.doc_id: row.labels for row in found.collect()} == {1: "own", 2: ""}
+
+
+def test_scan_time_grows_with_the_text():
+    automata = [(label, license_scan.TokenAutomaton(template)) for label, template in license_scan.TEMPLATES]
+
+    def seconds(n):
+        started = time.process_time()
+        license_scan.scan("under the " * n, automata)
+        return time.process_time() - started
+
+    assert seconds(160_000) < 3 * seconds(80_000)
 
 
 def test_replaceable_words_are_bounded():
