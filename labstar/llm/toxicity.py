@@ -4,17 +4,18 @@ Writers hide insults by swapping letters for digits and signs (leetspeak), by
 spacing letters out and by repeating them. That is a noisy channel: every disguised
 word spans a lattice of the letters it may stand for, accented ones included. A
 character language model, counted over the words of all documents in any script, picks the likeliest path through the lattice by
-Viterbi decoding, and the restored text is what gets scored.
+Viterbi decoding, and the restored text is what gets scored. A sign that stands for no letter
+is nothing or the end of a word, as in "such-a-m0r0n"; the model decides.
 
-The score is a logistic regression over stems of restored words: whether they occur
-and how densely. Its stems and weights are learned from at most `TRAINING_ROWS`
+The score is a logistic regression over restored words and their stems: whether they occur
+and how densely. Its words and weights are learned from at most `TRAINING_ROWS`
 labelled documents, picked by a hash of their id; documents whose crc32 of the id
 leaves 0 modulo 5 are held out and never learned from. Only the text enters a score.
 
 Defined results: null and empty texts get the score of a text without any telling
 word; if all known labels are equal, every score is that label (0 if there are none);
 null labels are ignored and repeated labels count once (toxic if any says so); repeated documents give repeated results; other
-columns are ignored.
+columns are ignored; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -36,13 +37,13 @@ from labstar.llm.components import Stages
 from labstar.session import apply_defaults
 
 TRAINING_ROWS = 20_000
+# A word counts as it stands and by its first letters, which hold through inflection.
 STEM_LETTERS = 5
-# Word stems the regression may weigh, and how many toxic documents must hold one.
-TELLING_STEMS = 300
+# How many toxic documents must hold a word that the regression weighs.
 LEAST_DOCUMENTS = 3
 HELD_OUT = "crc32(cast(cast(doc_id AS STRING) AS BINARY)) % 5 = 0"
 
-# What each sign may stand for; other signs inside a word stand for nothing.
+# What each sign may stand for.
 STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c", "*": "abcdefghijklmnopqrstuvwxyz",
@@ -50,10 +51,9 @@ STANDS_FOR = {
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "@$!|+") + "…“”‘’«»"
 REPEATED = re.compile(r"(.)\1\1")
 SPACED = re.compile(r"(?<!\S)(?:[^\s.,_-][ .,_-]){2,}[^\s.,_-](?![^\s.,;:?!])")
-GAPS = " .,_-"
 TWICE = re.compile(r"([^ .,_-])(?:[ .,_-]\1)+(?![^ .,_-])")
-# No word is longer once its repetitions are gone; longer strings are codes or addresses.
-LONGEST_WORD = 40
+# Readings this many times (as a power of e) less likely than the best so far are given up.
+HOPELESS = 15.0
 REMEMBERED = 400_000
 
 # Letters that the model sees together, the last one included.
@@ -136,30 +136,36 @@ class Restorer:
         return self.costs[before, letter]
 
     def decode(self, word: str, spaced: bool = False) -> str:
-        """The likeliest letters behind a disguised word, or words behind spaced-out letters.
+        """The likeliest words behind a disguised word or behind spaced-out letters.
 
-        Each gap between spaced-out letters is either nothing or the end of a word.
+        Each sign that stands for no letter, and each gap between spaced-out letters, is
+        either nothing or the end of a word.
         """
-        paths = {" ": (0.0, "")}
+        # Per context the score of its best path, and that path as a chain of readings.
+        paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
         for sign, run in groupby(word):
             letters = sign if sign.isalpha() else self.stands_for.get(sign, "")
             times = (1, 2) if len(list(run)) > 1 else (1,)
-            readings = [x * n for x in letters for n in times]
-            if spaced and sign in GAPS:
-                readings = ["", " "]
-            elif spaced and len(times) > 1:
+            readings = [x * n for x in letters for n in times] or ["", " "]
+            if spaced and len(times) > 1:
                 readings += [f"{x} {x}" for x in letters]
-            after: dict[str, tuple[float, str]] = {}
-            for context, (score, text) in paths.items():
-                for reading in readings or [""]:
+            after: dict[str, tuple[float, tuple]] = {}
+            for context, (score, chain) in paths.items():
+                for reading in readings:
                     before, total = context, score
                     for letter in reading:
                         total += self.gain(before, letter) + self.bonus * (letter != " ")
                         before = " " if letter == " " else (before + letter)[1 - ORDER :]
                     if before not in after or after[before][0] < total:
-                        after[before] = (total, text + reading)
-            paths = after
-        return max((score + self.gain(before, " "), text) for before, (score, text) in paths.items())[1]
+                        after[before] = (total, (chain, reading))
+            least = max(score for score, _ in after.values()) - HOPELESS
+            paths = {context: path for context, path in after.items() if path[0] >= least}
+        _, chain = max(((score + self.gain(before, " "), chain) for before, (score, chain) in paths.items()), key=lambda x: x[0])
+        found = []
+        while chain:
+            chain, reading = chain
+            found.append(reading)
+        return "".join(reversed(found))
 
     def words_of(self, token: str) -> tuple[str, ...]:
         """The words of a lower-case token: a string without white space or spaced-out letters."""
@@ -172,9 +178,9 @@ class Restorer:
         trimmed = REPEATED.sub(r"\1\1", plain.rstrip("!|+$@"))
         while REPEATED.search(trimmed):
             trimmed = REPEATED.sub(r"\1\1", trimmed)
-        if not any(map(str.isalpha, trimmed)) or len(trimmed) > LONGEST_WORD:
+        if not any(map(str.isalpha, trimmed)):
             return parts
-        return (*parts, self.decode(trimmed))
+        return (*parts, *self.decode(trimmed).split())
 
     def tokens(self, text: str | None) -> list[str]:
         """The lower-case tokens of a text, and its runs of spaced-out letters."""
@@ -182,8 +188,8 @@ class Restorer:
         return text.split() + [run[0] for run in SPACED.finditer(text)]
 
     def stems(self, token: str) -> tuple[str, ...]:
-        """The first letters of the restored words in a token, which hold through inflection."""
-        return tuple({word[:STEM_LETTERS] for word in self.words_of(token)})
+        """The restored words in a token and their first letters."""
+        return tuple({stem for word in self.words_of(token) for stem in (word, word[:STEM_LETTERS])})
 
 
 def training_rows(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
@@ -220,7 +226,8 @@ def learn(documents: DataFrame, labels: DataFrame, model: LetterModel) -> tuple[
 
     schema = "toxic INT, n_words INT, stems ARRAY<STRUCT<stem: STRING, n: INT>>"
     stages = Stages(documents.sparkSession, "toxicity")
-    rows = stages.keep(training_rows(documents, labels).mapInPandas(count, schema))
+    counted = training_rows(documents, labels).mapInPandas(count, schema)
+    rows = stages.keep(counted.withColumn("row", F.monotonically_increasing_id()))
     totals = rows.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = totals.n, totals.toxic or 0
     share = toxic / n if n else 0.0
@@ -231,27 +238,37 @@ def learn(documents: DataFrame, labels: DataFrame, model: LetterModel) -> tuple[
     )
     excess = (F.col("with_toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     telling = counts.where(F.col("with_toxic") >= min(LEAST_DOCUMENTS, toxic)).withColumn("excess", excess).where("excess > 3")
-    chosen = [row.stem for row in telling.orderBy(F.desc("excess"), "stem").limit(TELLING_STEMS).collect()]
-    place = {stem: i for i, stem in enumerate(chosen)}
-    known = F.lit(chosen) if chosen else F.array().cast("array<string>")
-    hits = rows.select("toxic", "n_words", F.filter("stems", lambda s: F.array_contains(known, s.stem)).alias("stems")).collect()
-    x = np.zeros((len(hits), 2 * len(chosen)), np.float32)
-    for i, row in enumerate(hits):
-        for at, value in evidence({s.stem: s.n for s in row.stems}, row.n_words, place).items():
-            x[i, at] = value
-    base, weights = fit(x, np.array([row.toxic for row in hits], np.float32))
+    telling = stages.keep(telling.select("stem"))
+    place = {row.stem: i for i, row in enumerate(telling.orderBy("stem").collect())}
+    toxic = {row.row: row.toxic for row in rows.select("row", "toxic").collect()}
+    number = {row: i for i, row in enumerate(sorted(toxic))}
+    found = rows.select("row", "n_words", F.explode("stems").alias("s")).select("row", "n_words", "s.*").join(telling, "stem")
+    inputs = [
+        (number[hit.row], at, value)
+        for hit in found.collect()
+        for at, value in evidence({hit.stem: hit.n}, hit.n_words, place).items()
+    ]
+    base, weights = fit(inputs, 2 * len(place), np.array([toxic[row] for row in number], np.float64))
     return base, place, weights
 
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 600) -> tuple[float, np.ndarray]:
-    """Logistic regression with non-negative weights and a small absolute penalty."""
-    if not x.size:
-        return -5.0, np.zeros(x.shape[1])
-    base, weights = float(np.log(y.mean() / (1 - y.mean()))), np.zeros(x.shape[1], np.float32)
-    slope_base, slopes = 0.0, np.zeros_like(weights)
+def fit(
+    inputs: list[tuple[int, int, float]], width: int, y: np.ndarray, penalty: float = 1e-4, steps: int = 600
+) -> tuple[float, np.ndarray]:
+    """Logistic regression with non-negative weights and a small absolute penalty.
+
+    `inputs` are the row, column and value of every input that is not zero.
+    """
+    if not inputs:
+        return -5.0, np.zeros(width)
+    # In one order, so that the sums do not depend on how the rows arrived.
+    row, column, value = (np.array(x) for x in zip(*sorted(inputs), strict=True))
+    base, weights = float(np.log(y.mean() / (1 - y.mean()))), np.zeros(width)
+    slope_base, slopes = 0.0, np.zeros(width)
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ weights + base, -30, 30))) - y
-        gradient = x.T @ error / len(y)
+        logits = np.bincount(row, value * weights[column], len(y)) + base
+        error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y
+        gradient = np.bincount(column, value * error[row], width) / len(y)
         # Each weight moves by its own scale, so that rare words are learned as fast.
         slopes += gradient**2
         slope_base += float(error.mean()) ** 2

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
 import re
 import struct
@@ -295,6 +297,45 @@ def test_spaced_out_words_are_told_apart(spark):
     assert "fool" in found("the f o o l")
     assert "mop" in found("take the m o p")
     assert "idiot" in found("i d i i i 0 t")
+    assert "moron" in found("you-are-a-m0r0n")
+    assert "moron" in found("i-think-that-you-are-all-on-the-road-to-a-big-m0r0n-today")
+
+
+def test_decoding_finds_the_likeliest_of_all_readings(spark):
+    # Made-up texts.
+    rows = [("the cat sat on a mat",), ("a bat ate the oats and the tea",)] * 5
+    model = toxicity.letter_model(spark.createDataFrame(rows, "text STRING"))
+    restorer = toxicity.Restorer(model)
+
+    def score(text):
+        total, before = 0.0, " "
+        for letter in text + " ":
+            total += math.log(model.probability(before, letter)) + restorer.bonus * (letter != " ")
+            before = " " if letter == " " else (before + letter)[1 - toxicity.ORDER :]
+        return total
+
+    for word in ("c4t", "8a7", "the-c@t", "0a7$", "4-m47", "t3a#6"):
+        signs = [[x] if x.isalpha() else [*restorer.stands_for.get(x, "")] or ["", " "] for x in word]
+        best = max(score("".join(reading)) for reading in itertools.product(*signs))
+        assert score(restorer.decode(word)) == pytest.approx(best)
+
+
+def test_very_long_disguised_words(spark):
+    restorer = toxicity.Restorer(toxicity.letter_model(spark.createDataFrame([("a moron on the road",)], "text STRING")))
+    started = time.monotonic()
+    assert "moron" in restorer.words_of("the-road-" * 5_000 + "m0r0n")
+    assert time.monotonic() - started < 30
+
+
+def test_odd_tables_for_toxicity(spark):
+    # Made-up texts: repeated rows, a missing id, and extra columns named like the results.
+    rows = [(i, "such a moron" if i % 2 else "so be it", 7, "x") for i in range(40)] * 2 + [(None, "such a moron", 7, "x")]
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, score INT, toxic STRING")
+    labels = spark.createDataFrame([(i, i % 2, None) for i in range(40)] * 2, "doc_id BIGINT, toxic INT, text STRING")
+    found = toxicity.score_toxicity(documents, labels).collect()
+    assert len(found) == len(rows)
+    assert all(row.predicted == (1 if row.doc_id is None else row.doc_id % 2) for row in found)
+    assert toxicity.score_toxicity(documents.limit(0), labels).count() == 0
 
 
 def test_empty_tables(documents):
