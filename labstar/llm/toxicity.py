@@ -76,7 +76,7 @@ class LetterModel:
 
     def count(self, run: str) -> float:
         key = np.int64(self.key(run))
-        at = int(np.searchsorted(self.keys, key))
+        at = int(self.keys.searchsorted(key))
         return float(self.counts[at]) if at < len(self.keys) and self.keys[at] == key else 0.0
 
     def probability(self, before: str, letter: str) -> float:
