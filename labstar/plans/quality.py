@@ -9,6 +9,9 @@ raises before anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,24 +108,32 @@ UNIQUE_KEYS = [
 ]
 
 
+def repeated_values(df: DataFrame, column: str, digest: Callable[[str], Column] = F.xxhash64) -> DataFrame:
+    """Values of a column held by more than one row, with their occurrences; NULL is skipped.
+
+    Rows are counted by a short digest first. Only values whose digest repeats are compared
+    themselves, so a table of unique keys never shuffles their text.
+    """
+    values = df.filter(F.col(column).isNotNull()).select(F.col(column).alias("key_value"), digest(column).alias("digest"))
+    repeated = values.groupBy("digest").count().filter("count > 1").select("digest")
+    return (
+        values.join(broadcast_if_small(repeated), "digest", "left_semi")
+        .groupBy("key_value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .filter(F.col("occurrences") > 1)
+    )
+
+
 def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by more than one row (exact repeats included); NULL is skipped."""
-    frames = []
-    for table, column in UNIQUE_KEYS:
-        if table not in tables:
-            continue
-        frames.append(
-            tables[table]
-            .filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .filter(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("key_column"), "key_value", "occurrences")
+    frames = [
+        repeated_values(tables[table], column).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("key_column"), "key_value", "occurrences"
         )
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        for table, column in UNIQUE_KEYS
+        if table in tables
+    ]
+    return reduce(DataFrame.unionByName, frames)
 
 
 FOREIGN_KEYS = [

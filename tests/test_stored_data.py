@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labstar import jobs
-from labstar.plans import report_files
+from labstar.plans import quality, report_files
 from labstar.plans import warehouse as wh
 from labstar.plans.biological_age import biological_age
 from labstar.plans.loading import load_tables
@@ -142,3 +142,11 @@ def test_uploaded_files_are_stored_once(spark, tmp_path):
     stored = ("a", "Test lab", dt.date(2026, 5, 7), Decimal("33.33"), 3, 1, 3)
     for _ in range(2):
         assert [tuple(row) for row in jobs.upload_to_report(spark, str(tmp_path)).collect()] == [stored]
+
+
+def test_repeated_values_with_one_digest_are_told_apart(spark):
+    rows = spark.createDataFrame([("ab",), ("cd",), ("cd",), ("é",), (None,), (None,), ("efg",)], "id STRING")
+    for digest in (F.xxhash64, F.length):
+        assert [tuple(row) for row in quality.repeated_values(rows, "id", digest).collect()] == [("cd", 2)]
+    plan = quality.repeated_values(rows.distinct(), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "broadcast" in plan
