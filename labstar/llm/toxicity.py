@@ -238,37 +238,38 @@ def learn(documents: DataFrame, labels: DataFrame, model: LetterModel) -> tuple[
     )
     excess = (F.col("with_toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     telling = counts.where(F.col("with_toxic") >= min(LEAST_DOCUMENTS, toxic)).withColumn("excess", excess).where("excess > 3")
-    telling = stages.keep(telling.select("stem"))
-    place = {row.stem: i for i, row in enumerate(telling.orderBy("stem").collect())}
-    toxic = {row.row: row.toxic for row in rows.select("row", "toxic").collect()}
-    number = {row: i for i, row in enumerate(sorted(toxic))}
-    found = rows.select("row", "n_words", F.explode("stems").alias("s")).select("row", "n_words", "s.*").join(telling, "stem")
-    inputs = [
-        (number[hit.row], at, value)
-        for hit in found.collect()
-        for at, value in evidence({hit.stem: hit.n}, hit.n_words, place).items()
-    ]
-    base, weights = fit(inputs, 2 * len(place), np.array([toxic[row] for row in number], np.float64))
+    place = {row.stem: i for i, row in enumerate(telling.select("stem").orderBy("stem").collect())}
+    places = documents.sparkSession.createDataFrame(list(place.items()), "stem STRING, place INT")
+    toxic = rows.select("row", "toxic").toPandas().set_index("row")["toxic"].sort_index()
+    hits = rows.select("row", "n_words", F.explode("stems").alias("s")).select("row", "n_words", "s.*").join(places, "stem")
+    # Numbers only, as the driver holds them all.
+    hits = hits.select("row", "place", F.log1p(100 * F.col("n") / F.col("n_words")).cast("float").alias("density")).toPandas()
+    row, at, density = toxic.index.get_indexer(hits["row"]).astype(np.int32), hits["place"].to_numpy(), hits["density"].to_numpy()
+    del hits
+    # In one order, so that the sums do not depend on how the rows arrived.
+    order = np.lexsort((at, row))
+    base, weights = fit(row[order], at[order], density[order], len(place), toxic.to_numpy(np.float64))
     return base, place, weights
 
 
 def fit(
-    inputs: list[tuple[int, int, float]], width: int, y: np.ndarray, penalty: float = 1e-4, steps: int = 600
+    row: np.ndarray, place: np.ndarray, density: np.ndarray, n: int, y: np.ndarray, penalty: float = 1e-4, steps: int = 600
 ) -> tuple[float, np.ndarray]:
     """Logistic regression with non-negative weights and a small absolute penalty.
 
-    `inputs` are the row, column and value of every input that is not zero.
+    Each hit has a row, the place of its stem among `n`, and a density. Weights alternate
+    between those of a stem's occurrence and of its density.
     """
-    if not inputs:
+    width = 2 * n
+    if not len(row):
         return -5.0, np.zeros(width)
-    # In one order, so that the sums do not depend on how the rows arrived.
-    row, column, value = (np.array(x) for x in zip(*sorted(inputs), strict=True))
     base, weights = float(np.log(y.mean() / (1 - y.mean()))), np.zeros(width)
     slope_base, slopes = 0.0, np.zeros(width)
     for _ in range(steps):
-        logits = np.bincount(row, value * weights[column], len(y)) + base
+        logits = np.bincount(row, weights[::2][place] + density * weights[1::2][place], len(y)) + base
         error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y
-        gradient = np.bincount(column, value * error[row], width) / len(y)
+        found = error[row]
+        gradient = np.column_stack([np.bincount(place, found, n), np.bincount(place, density * found, n)]).ravel() / len(y)
         # Each weight moves by its own scale, so that rare words are learned as fast.
         slopes += gradient**2
         slope_base += float(error.mean()) ** 2
