@@ -18,12 +18,13 @@ words, up to a length fixed by the line's own. So a line leaves out only words b
 the first ones it shares, or before the last ones; lines that share neither with any
 other line emit nothing.
 
-Longer lines that are near share most of their runs of `RUN_WORDS` words. Each keeps the
-`SKETCH_RUNS` runs with the smallest hashes, of which near lines share some (with as many edits
-as allowed, all far apart, one pair in ten thousand does not). Every line is compared
-with the first `LEADERS` lines of each run it shares, so the work grows with the lines, not with
-the square of a group. That finds every near line of runs that no more lines share; in a
-larger group, a line goes if it is near one of the group's first lines.
+Longer lines are found by parts of their words. A line's words, of which repeated ones are
+told apart by their number, are dealt to more parts by hash than the allowed edits can change,
+so near lines agree in the whole of at least one part. Each line is first compared with the
+earliest one that has a part in common with it. What this leaves open is compared with all the
+others that do, up to the earliest near line found so far. So no near line is missed, and lines that
+are near the first of a large group never form its pairs. Lengths and signatures, which
+cannot be far apart for near lines, rule out most other pairs before any text is read.
 
 Defined results: null texts stay null; lines without words always stay; documents without
 an id stay unchanged; rows that share a doc_id are read as one document and keep the
@@ -50,7 +51,6 @@ MIN_WORDS = 5
 WORDS_PER_EDIT = 20
 # From this length on more than one edit is allowed.
 LONG_WORDS = 2 * WORDS_PER_EDIT
-RUN_WORDS, SKETCH_RUNS, LEADERS = 5, 10, 16
 # Documents whose lines are read together; it bounds a task's memory, not a text's length.
 READ_TOGETHER = 200
 WHOLE, SHORTENED, CHANGED = 0, 1, 2
@@ -70,23 +70,41 @@ def shared_ends(words: list[bytes]) -> list[int]:
     return keys
 
 
-def run_sketches(lines: list[list[bytes]]) -> list[np.ndarray]:
-    """For each line the smallest hashes of its runs of words."""
+def word_parts(lines: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each line the hashes of its parts, one of which near lines share, and its signature.
+
+    An edit takes one numbered word away, adds one, or both. So it changes two parts and
+    two bits of the signature at most.
+    """
     lengths = np.array([len(words) for words in lines])
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, lengths.sum())
-    n = len(hashes) - RUN_WORDS + 1
-    runs = np.zeros(n, np.uint64)
-    for i in range(RUN_WORDS):
-        runs = runs * np.uint64(BASE) + hashes[i : i + n]
     line = np.repeat(np.arange(len(lines)), lengths)
-    inside = line[:n] == line[RUN_WORDS - 1 :]
-    runs, line = runs[inside], line[:n][inside]
-    order = np.lexsort((runs, line))
-    runs, line = runs[order], line[order]
-    new = np.append(True, (runs[1:] != runs[:-1]) | (line[1:] != line[:-1]))
-    runs, line = runs[new], line[new]
-    borders = np.searchsorted(line, np.arange(len(lines) + 1))
-    return [runs[a : min(a + SKETCH_RUNS, b)].view(np.int64) for a, b in zip(borders, borders[1:], strict=False)]
+    words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, lengths.sum())
+    in_line = words + line.astype(np.uint64) * np.uint64(BASE)
+    order = np.argsort(in_line)
+    at = np.arange(len(order))
+    new = np.append(True, in_line[order][1:] != in_line[order][:-1])
+    number = np.empty_like(words)
+    number[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    words = (words ^ number * np.uint64(BASE)) * np.uint64(INVERSE)
+    words ^= words >> np.uint64(32)
+    signatures = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), np.cumsum(lengths) - lengths)
+
+    # The shorter of two near lines sets the edits, so a line prepares for the shortest it may be near to.
+    most = lengths // WORDS_PER_EDIT
+    least = np.maximum(-((WORDS_PER_EDIT - 1 - lengths) // (WORDS_PER_EDIT + 1)), LONG_WORDS // WORDS_PER_EDIT)
+    found = []
+    for edits in (most, least):
+        # Rounded up to three binary digits, so that these two stand for all between them.
+        step = np.maximum(np.log2(edits).astype(int) - 2, 0)
+        parts = 2 * (-(-edits >> step) << step) + 1
+        start = np.cumsum(parts) - parts
+        part = np.arange(parts.sum()) - np.repeat(start, parts)
+        sums = ((np.repeat(parts, parts) << 32) + part).astype(np.uint64) * np.uint64(BASE)
+        np.add.at(sums, start[line] + (words % parts.astype(np.uint64)[line]).astype(int), words)
+        found.append((parts, np.split(sums.view(np.int64), start[1:])))
+    (counts, own), (other_counts, other) = found
+    same = counts == other_counts
+    return [a if equal else np.append(a, b) for a, b, equal in zip(own, other, same, strict=True)], signatures.view(np.int64)
 
 
 def neighbourhood(line: str, head: bool = True, tail: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -158,15 +176,18 @@ def _lines(documents: DataFrame) -> DataFrame:
                         ends = shared_ends(words) if MIN_WORDS <= len(words) <= LONG_WORDS else None
                         if len(words) >= LONG_WORDS:
                             long_lines.append((len(found), words))
-                        found.append([doc_id, number, len(words), xxhash.xxh3_128_digest(b" ".join(words)), ends, None])
+                        found.append([doc_id, number, len(words), xxhash.xxh3_128_digest(b" ".join(words)), ends, None, None])
                 if long_lines:
-                    sketches = run_sketches([words for _, words in long_lines])
-                    for (at, _), sketch in zip(long_lines, sketches, strict=True):
-                        found[at][-1] = sketch
-                yield pd.DataFrame(found, columns=["doc_id", "line", "n_words", "digest", "ends", "runs"])
+                    parts, signatures = word_parts([words for _, words in long_lines])
+                    for (at, _), *own in zip(long_lines, parts, signatures.tolist(), strict=True):
+                        found[at][-2:] = own
+                table = pd.DataFrame(found, columns=["doc_id", "line", "n_words", "digest", "ends", "parts", "signature"])
+                yield table.astype({"signature": "Int64"})
 
     known = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    return known.mapInPandas(run, "doc_id BIGINT, line INT, n_words INT, digest BINARY, ends ARRAY<BIGINT>, runs ARRAY<BIGINT>")
+    return known.mapInPandas(
+        run, "doc_id BIGINT, line INT, n_words INT, digest BINARY, ends ARRAY<BIGINT>, parts ARRAY<BIGINT>, signature BIGINT"
+    )
 
 
 def _line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -191,18 +212,39 @@ def _line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _long_pairs(firsts: DataFrame, stages: Stages) -> DataFrame:
-    """Long lines that may be near: digest, and the digest and place of an earlier line."""
-    runs = firsts.select(F.struct("first.doc_id", "first.line", "digest").alias("place"), "n_words", F.explode("runs").alias("run"))
-    shared = stages.keep(runs.groupBy("run").count().where("count > 1").select("run"))
-    met = stages.keep(runs.join(shared, "run"))
-    # Spark keeps the first lines of each run before it shuffles them.
-    rank = F.row_number().over(Window.partitionBy("run").orderBy("place"))
-    leaders = met.withColumn("rank", rank).where(F.col("rank") <= LEADERS)
-    leaders = stages.keep(leaders.select("run", F.col("place").alias("earlier"), F.col("n_words").alias("earlier_words")))
-    most = F.floor(F.least("n_words", "earlier_words") / WORDS_PER_EDIT)
-    pairs = met.join(leaders, "run").where("earlier < place").where(F.abs(F.col("n_words") - F.col("earlier_words")) <= most)
-    return stages.keep(pairs.select("place", "earlier").distinct())
+def _may_be_near(pairs: DataFrame) -> DataFrame:
+    """The pairs (line, earlier) whose lengths and signatures near lines can have, as place and earlier."""
+    most = F.floor(F.least("line.n_words", "earlier.n_words") / WORDS_PER_EDIT)
+    bits = F.bit_count(F.col("line.signature").bitwiseXOR(F.col("earlier.signature")))
+    near = pairs.where(F.abs(F.col("line.n_words") - F.col("earlier.n_words")) <= most).where(bits <= 2 * most)
+    return near.select(F.col("line.place").alias("place"), F.col("earlier.place").alias("earlier")).distinct()
+
+
+def _sharing_lines(firsts: DataFrame, stages: Stages) -> DataFrame:
+    """Long lines by each part that others have too, with the earliest line that has it and their number."""
+    place = F.struct("first.doc_id", "first.line", "digest").alias("place")
+    lines = firsts.select(F.explode("parts").alias("part"), F.struct(place, "n_words", "signature").alias("line"))
+    shared = stages.keep(lines.groupBy("part").count().where("count > 1"))
+    sharing = stages.keep(lines.join(shared, "part"))
+    earliest = stages.keep(sharing.groupBy("part").agg(F.min("line").alias("earliest")))
+    return stages.keep(sharing.join(earliest, "part").where("line.place != earliest.place"))
+
+
+def _open_pairs(sharing: DataFrame, near: DataFrame, stages: Stages) -> DataFrame:
+    """Pairs behind the earliest line of each part, as far as they may lead to an earlier near line than found."""
+    crowded = stages.keep(sharing.where("count > 2"))
+    keepers = near.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("keeper"))
+    until = F.coalesce("keeper", F.struct("line.place.doc_id", "line.place.line"))
+    left = crowded.join(keepers, F.col("line.place.digest") == F.col("digest"), "left").withColumn("until", until)
+    left = stages.keep(left.where("until > struct(earliest.place.doc_id, earliest.place.line)").select("part", "line", "until"))
+    pairs = left.join(crowded.select("part", F.col("line").alias("earlier")), "part")
+    return stages.keep(_may_be_near(pairs.where("struct(earlier.place.doc_id, earlier.place.line) < until")))
+
+
+def _lines_of(pairs: DataFrame) -> DataFrame:
+    """The lines of both sides of the pairs, as `_line_texts` takes them."""
+    sides = [pairs.select(f"{side}.*", F.lit(False).alias("head"), F.lit(False).alias("tail")) for side in ("place", "earlier")]
+    return sides[0].unionByName(sides[1])
 
 
 def _near_long_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -227,10 +269,9 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, stages: Stages) -> Data
     shared = stages.keep(ends.groupBy("end").count().where("count > 1").select("end"))
     is_tail = F.col("end").bitwiseAND(F.lit(1)) == 1
     wanted = ends.join(shared, "end").select("digest", "first.*", (~is_tail).alias("head"), is_tail.alias("tail"))
-    long_pairs = _long_pairs(firsts, stages)
-    for side in ("place", "earlier"):
-        wanted = wanted.unionByName(long_pairs.select(f"{side}.*", F.lit(False).alias("head"), F.lit(False).alias("tail")))
-    wanted = wanted.groupBy("digest", "doc_id", "line").agg(F.bool_or("head").alias("head"), F.bool_or("tail").alias("tail"))
+    sharing = _sharing_lines(firsts, stages)
+    long_pairs = stages.keep(_may_be_near(sharing.withColumnRenamed("earliest", "earlier")))
+    wanted = wanted.unionByName(_lines_of(long_pairs)).groupBy("digest", "doc_id", "line").agg(F.bool_or("head").alias("head"), F.bool_or("tail").alias("tail"))
     wanted = stages.keep(wanted)
     texts = stages.keep(_line_texts(documents, wanted).dropDuplicates(["digest"]))
 
@@ -249,7 +290,10 @@ def _near_lines(documents: DataFrame, firsts: DataFrame, stages: Stages) -> Data
                     }
                 )
 
-    near_long = _near_long_lines(long_pairs, texts)
+    near_long = stages.keep(_near_long_lines(long_pairs, texts))
+    open_pairs = _open_pairs(sharing, near_long, stages)
+    open_texts = stages.keep(_line_texts(documents, stages.keep(_lines_of(open_pairs).distinct())).dropDuplicates(["digest"]))
+    near_long = near_long.unionByName(_near_long_lines(open_pairs, open_texts))
     texts = texts.where("head OR tail")
     # Places are small numbers, which shuffle in far fewer bytes than digests.
     variants = texts.drop("digest").mapInPandas(emit, "hash BIGINT, kind INT, doc_id BIGINT, line INT")
@@ -284,7 +328,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line")
     firsts = stages.keep(
         lines.groupBy("digest").agg(
-            F.min(place).alias("first"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("n_words", "ends", "runs")]
+            F.min(place).alias("first"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("n_words", "ends", "parts", "signature")]
         )
     )
     near = _near_lines(documents, firsts, stages)

@@ -125,6 +125,39 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert any(word_edits(lines[i], lines[j]) > 1 for i, j in kept_by.items())
 
 
+def test_long_lines_of_common_phrases_lose_no_near_line(spark):
+    rng = random.Random(3)
+    phrases = [[f"p{i}w{k}" for k in range(10)] for i in range(7)]
+    lines = [[word for phrase in rng.choices(phrases, k=6) for word in phrase] for _ in range(250)]
+    for line in rng.sample(lines[60:], 40):
+        copy = list(line)
+        for _ in range(rng.randint(1, 4)):
+            copy[rng.randrange(60)] = f"new{rng.randrange(9999)}"
+        lines.append(copy)
+    lines += [[word] * n + ["end"] for n in range(60, 70) for word in ("so", "on")]
+    documents = spark.createDataFrame([(i, " ".join(line), "s", 0) for i, line in enumerate(lines)], DOCUMENT)
+    kept_by = {r.doc_id: r.keep_doc_id for r in line_dedup.repeated_lines(documents).collect()}
+    expected = {}
+    for i, line in enumerate(lines):
+        near = (j for j in range(i) if line_dedup.within_edits(lines[j], line, min(len(lines[j]), len(line)) // 20))
+        if (first := next(near, None)) is not None:
+            expected[i] = first
+    assert kept_by == expected
+
+
+def test_near_long_lines_share_a_part():
+    rng = random.Random(4)
+    for _ in range(1500):
+        a = [b"%d" % rng.randrange(30) for _ in range(rng.choice([40, 41, 59, 60, 61, 80, 99, 420, 700]))]
+        b, edits, replace = list(a), len(a) // 20, rng.random() < 0.5
+        for _ in range(edits):
+            at = rng.randrange(len(b))
+            b[at : at + replace] = [b"%d" % rng.randrange(60)]
+        (x, y), signatures = line_dedup.word_parts([a, b])
+        assert set(x.tolist()) & set(y.tolist())
+        assert ((int(signatures[0]) ^ int(signatures[1])) & (1 << 64) - 1).bit_count() <= 2 * edits
+
+
 def test_near_copies_are_packed_apart(spark, tmp_path):
     text = " ".join(f"word{i}" for i in range(300))
     rows = [(0, f"{text} one", "a", 0), (1, f"{text} two", "b", 0), (2, "another text", "c", 0)]
