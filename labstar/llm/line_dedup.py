@@ -176,13 +176,13 @@ def _lines(documents: DataFrame) -> DataFrame:
                         ends = shared_ends(words) if MIN_WORDS <= len(words) <= LONG_WORDS else None
                         if len(words) >= LONG_WORDS:
                             long_lines.append((len(found), words))
-                        found.append([doc_id, number, len(words), xxhash.xxh3_128_digest(b" ".join(words)), ends, None, None])
+                        found.append([doc_id, number, len(words), xxhash.xxh3_128_digest(b" ".join(words)), ends, None, 0])
                 if long_lines:
                     parts, signatures = word_parts([words for _, words in long_lines])
                     for (at, _), *own in zip(long_lines, parts, signatures.tolist(), strict=True):
                         found[at][-2:] = own
-                table = pd.DataFrame(found, columns=["doc_id", "line", "n_words", "digest", "ends", "parts", "signature"])
-                yield table.astype({"signature": "Int64"})
+                # Short lines have signature 0, not none, which would turn the others into floats.
+                yield pd.DataFrame(found, columns=["doc_id", "line", "n_words", "digest", "ends", "parts", "signature"])
 
     known = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     return known.mapInPandas(

@@ -135,7 +135,7 @@ def test_long_lines_of_common_phrases_lose_no_near_line(spark):
             copy[rng.randrange(60)] = f"new{rng.randrange(9999)}"
         lines.append(copy)
     lines += [[word] * n + ["end"] for n in range(60, 70) for word in ("so", "on")]
-    documents = spark.createDataFrame([(i, " ".join(line), "s", 0) for i, line in enumerate(lines)], DOCUMENT)
+    documents = spark.createDataFrame([(i, " ".join(line) + f"\nshort {i}", "s", 0) for i, line in enumerate(lines)], DOCUMENT)
     kept_by = {r.doc_id: r.keep_doc_id for r in line_dedup.repeated_lines(documents).collect()}
     expected = {}
     for i, line in enumerate(lines):
