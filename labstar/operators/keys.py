@@ -44,6 +44,20 @@ def surrogate_keys(
     )
 
 
+def stored_row_keys(stored: DataFrame, key_name: str, key_type: str = "bigint") -> DataFrame:
+    """Adds ``key_name`` numbering the rows of written Parquet files 1..N, by file, then place in it.
+
+    The files hold the order, so no row is shuffled or sorted; only the row counts per
+    file are collected into offsets.
+    """
+    tagged = stored.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("__file").agg(F.count("*").alias("__rows"))
+    offsets = counts.select("__file", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    keyed = tagged.join(F.broadcast(offsets), "__file")
+    return keyed.withColumn(key_name, (F.col("__offset") + F.col("__row") + 1).cast(key_type)).drop("__file", "__row", "__offset")
+
+
 def positions(df: DataFrame, group: str, order: list[str], id_col: str, name: str) -> DataFrame:
     """Adds ``name``, numbering each group's rows from 1 by ``order`` (ascending), then by id.
 

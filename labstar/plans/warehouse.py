@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from labstar.functions.calendar import age_band, calendar_columns, date_key, month_start
 from labstar.functions.classify import ABOVE, BELOW, OPTIMAL, flag01, optimality_gap
-from labstar.operators.keys import FACT_BUCKETS, surrogate_keys
+from labstar.operators.keys import FACT_BUCKETS, stored_row_keys, surrogate_keys
 from labstar.operators.rows import broadcast_if_small, once_per_id
 from labstar.sources import store
 
@@ -88,7 +88,10 @@ def report_keys(reports: DataFrame, dim_patient_df: DataFrame, dim_lab_df: DataF
 
 
 def fact_analysis(report_rows: DataFrame) -> DataFrame:
-    keyed = surrogate_keys(report_rows, ["analysis_uuid"], "analysis_key", "bigint", FACT_BUCKETS)
+    return analysis_columns(surrogate_keys(report_rows, ["analysis_uuid"], "analysis_key", "bigint", FACT_BUCKETS))
+
+
+def analysis_columns(keyed: DataFrame) -> DataFrame:
     return keyed.select(
         "analysis_key",
         "analysis_uuid",
@@ -166,7 +169,10 @@ def measurement_fact_counts(results: DataFrame, reports: DataFrame, patients: Da
 
 
 def fact_measurement(rows: DataFrame) -> DataFrame:
-    keyed = surrogate_keys(rows, ["result_id"], "measurement_key", "bigint", FACT_BUCKETS)
+    return measurement_columns(surrogate_keys(rows, ["result_id"], "measurement_key", "bigint", FACT_BUCKETS))
+
+
+def measurement_columns(keyed: DataFrame) -> DataFrame:
     return keyed.select(
         "measurement_key",
         "date_key",
@@ -299,8 +305,8 @@ def full_refresh(
     Order: dimensions; report-grain fact rows keyed against the *written*
     dimensions; measurement rows keyed against the written report fact and
     biomarker dimension; then the publish marker. Fact rows are staged once
-    before key assignment, so the two passes of the dense-key build read
-    stored rows instead of re-running the joins. In strict mode a run with a
+    and numbered by their place in the staged files, so the dense keys cost
+    no shuffle of the facts. In strict mode a run with a
     repeated or dangling key is not published. Returns (run folder, audit).
     """
     run = store.new_run(base)
@@ -317,16 +323,16 @@ def full_refresh(
     report_rows = report_keys(reports, d["dim_patient"], d["dim_lab"])
     report_rows.write.parquet(f"{staging}/fact_analysis")
     staged_reports = spark.read.parquet(f"{staging}/fact_analysis")
-    store.write_tables(run, {"fact_analysis": _by_month(fact_analysis(staged_reports))}, FACT_PARTITIONS)
+    store.write_tables(run, {"fact_analysis": _by_month(analysis_columns(stored_row_keys(staged_reports, "analysis_key")))}, FACT_PARTITIONS)
 
     keys = store.read_run_table(spark, run, "fact_analysis").select(
         "analysis_uuid", "date_key", "patient_key", "lab_key", "report_month"
     )
-    measurement_rows(results, keys, d["dim_biomarker"], rules_bound=thresholds).write.parquet(
-        f"{staging}/fact_biomarker_measurement"
-    )
+    measured = measurement_rows(results, keys, d["dim_biomarker"], rules_bound=thresholds).drop("result_id")
+    measured.write.parquet(f"{staging}/fact_biomarker_measurement")
     staged = spark.read.parquet(f"{staging}/fact_biomarker_measurement")
-    store.write_tables(run, {"fact_biomarker_measurement": _by_month(fact_measurement(staged))}, FACT_PARTITIONS)
+    facts = measurement_columns(stored_row_keys(staged, "measurement_key"))
+    store.write_tables(run, {"fact_biomarker_measurement": _by_month(facts)}, FACT_PARTITIONS)
     store.remove_own(spark, staging)
 
     if strict:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labstar import jobs
 from labstar.functions.calendar import age_band, calendar_columns, date_key
+from labstar.operators.keys import stored_row_keys
 from labstar.plans import catalog, lifecycle, quality, reporting, results, telemetry
 from labstar.plans import warehouse as wh
 from labstar.plans.ingest import ingest_to_run, plan_ingest
@@ -546,3 +547,9 @@ def test_retention_with_an_empty_side(spark, tmp_path, ages):
     spark.createDataFrame(rows, OBJECT_MANIFEST).write.parquet(f"{tmp_path}/object_manifest.parquet")
     got = {r.object_id: r.expired for r in jobs.retention_sweep(spark, str(tmp_path)).collect()}
     assert got == {f"o{i}": age == 9 for i, age in enumerate(ages)}
+
+
+def test_stored_rows_are_numbered_over_all_files(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "concat('row', id) AS name").repartition(5).write.parquet(f"{tmp_path}/rows")
+    keyed = stored_row_keys(spark.read.parquet(f"{tmp_path}/rows"), "key")
+    assert sorted(r.key for r in keyed.collect()) == list(range(1, 1001))
