@@ -107,8 +107,11 @@ def letter_model(documents: DataFrame) -> LetterModel:
 
     words = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word")).where("word != ''")
     runs = words.groupBy("word").agg(F.count("*").alias("n")).mapInPandas(cut, "key BIGINT, letter STRING, n BIGINT")
-    table = runs.groupBy("key").agg(F.max("letter").alias("letter"), F.sum("n").alias("n")).toPandas().sort_values("key")
-    return LetterModel(table["key"].to_numpy(np.int64), table["n"].to_numpy(np.int64), sorted(table["letter"].dropna()))
+    # As Arrow columns, since a Python object for each run would take many times the memory.
+    table = runs.groupBy("key").agg(F.max("letter").alias("letter"), F.sum("n").alias("n")).toArrow()
+    keys, counts = table["key"].to_numpy(), table["n"].to_numpy()
+    order = np.argsort(keys)
+    return LetterModel(keys[order], counts[order], sorted(table["letter"].drop_null().to_pylist()))
 
 
 class Restorer:
@@ -240,11 +243,12 @@ def learn(documents: DataFrame, labels: DataFrame, model: LetterModel) -> tuple[
     telling = counts.where(F.col("with_toxic") >= min(LEAST_DOCUMENTS, toxic)).withColumn("excess", excess).where("excess > 3")
     place = {row.stem: i for i, row in enumerate(telling.select("stem").orderBy("stem").collect())}
     places = documents.sparkSession.createDataFrame(list(place.items()), "stem STRING, place INT")
-    toxic = rows.select("row", "toxic").toPandas().set_index("row")["toxic"].sort_index()
+    toxic = rows.select("row", "toxic").toArrow().to_pandas().set_index("row")["toxic"].sort_index()
     hits = rows.select("row", "n_words", F.explode("stems").alias("s")).select("row", "n_words", "s.*").join(places, "stem")
     # Numbers only, as the driver holds them all.
-    hits = hits.select("row", "place", F.log1p(100 * F.col("n") / F.col("n_words")).cast("float").alias("density")).toPandas()
-    row, at, density = toxic.index.get_indexer(hits["row"]).astype(np.int32), hits["place"].to_numpy(), hits["density"].to_numpy()
+    hits = hits.select("row", "place", F.log1p(100 * F.col("n") / F.col("n_words")).cast("float").alias("density")).toArrow()
+    row = toxic.index.get_indexer(hits["row"].to_numpy()).astype(np.int32)
+    at, density = hits["place"].to_numpy(), hits["density"].to_numpy()
     del hits
     # In one order, so that the sums do not depend on how the rows arrived.
     order = np.lexsort((at, row))

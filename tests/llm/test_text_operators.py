@@ -9,8 +9,11 @@ import os
 import re
 import struct
 import time
+import tracemalloc
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labstar.llm import bpe, chat_format, html_extract, license_scan, toxicity
@@ -343,3 +346,18 @@ def test_empty_tables(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     assert bpe.encode_documents(none, path).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
+
+
+def test_letter_model_takes_few_bytes_for_each_run(spark):
+    # Made-up words of random letters, so that most runs are new.
+    word = F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijklmnop")
+    documents = spark.range(3000).select(word.alias("text"))
+    tracemalloc.start()
+    try:
+        model = toxicity.letter_model(documents)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(model.keys) > 150_000
+    assert (np.diff(model.keys) > 0).all()
+    assert peak < 60 * len(model.keys)
